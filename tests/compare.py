@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -23,6 +25,10 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, decimal.Decimal):
+        return float(value)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, float):
         if math.isnan(value):
             return None
