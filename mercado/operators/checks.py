@@ -48,3 +48,23 @@ def enforce(results: DataFrame, where: str) -> list[tuple[str, int, bool]]:
         detail = ", ".join(f"{c} (observed {o})" for c, o, _ in failed)
         raise CheckFailed(f"{where}: check failed: {detail}")
     return rows
+
+
+def count_reconciliation(name: str, expected: DataFrame, observed: DataFrame, col: str) -> DataFrame:
+    """One row ``(check, expected, observed, passed)``: rows of ``expected`` against the sum of ``observed[col]``.
+
+    Both sides are reduced in a single aggregate, so the check costs one pass
+    over the fact table and the (small) summary.
+    """
+    facts = expected.select(F.lit(1).cast("long").alias("e"), F.lit(0).cast("long").alias("o"))
+    groups = observed.select(F.lit(0).cast("long").alias("e"), F.col(col).cast("long").alias("o"))
+    both = facts.unionByName(groups).agg(
+        F.coalesce(F.sum("e"), F.lit(0)).cast("long").alias("expected"),
+        F.coalesce(F.sum("o"), F.lit(0)).cast("long").alias("observed"),
+    )
+    return both.select(
+        F.lit(name).alias("check"),
+        "expected",
+        "observed",
+        (F.col("expected") == F.col("observed")).alias("passed"),
+    )

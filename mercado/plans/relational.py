@@ -212,19 +212,3 @@ def approx_distinct_customers_by_city(spark: SparkSession, source_dir: str) -> D
         read_source(spark, source_dir, "shop_orders"),
         read_source(spark, source_dir, "shop_customers"),
     )
-
-
-def summary_counts_check(name: str, expected: DataFrame, observed: DataFrame, col: str) -> DataFrame:
-    """One reconciliation row: fact rows against the summary's summed counts, in one pass."""
-    facts = expected.select(F.lit(1).cast("long").alias("e"), F.lit(0).cast("long").alias("o"))
-    groups = observed.select(F.lit(0).cast("long").alias("e"), F.col(col).cast("long").alias("o"))
-    both = facts.unionByName(groups).agg(
-        F.coalesce(F.sum("e"), F.lit(0)).cast("long").alias("expected"),
-        F.coalesce(F.sum("o"), F.lit(0)).cast("long").alias("observed"),
-    )
-    return both.select(
-        F.lit(name).alias("check"),
-        "expected",
-        "observed",
-        (F.col("expected") == F.col("observed")).alias("passed"),
-    )
