@@ -9,8 +9,11 @@ lost executor never forces the whole chain to recompute:
 3. load: replace ``orders_clean``, ``summary_by_category`` and
    ``summary_by_city``; read ``orders_clean`` back and check it again.
 
-The module also holds the report queries over the job's outputs; each takes
-``(spark, source_dir)`` and returns a DataFrame.
+The module also holds the report queries; each takes ``(spark, source_dir)``
+and returns a DataFrame.  Queries about the job's run (its checks, counts and
+published tables) run the job; queries that only aggregate ``orders_clean``
+plan it lazily over the sources (:func:`clean_plan`), one job and one
+shuffle each.
 """
 
 from __future__ import annotations
@@ -126,14 +129,22 @@ def relational_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, run.stage_path("extract"), schemas.ORDER_DETAIL)
 
 
+def clean_plan(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """The ``orders_clean`` rows as one lazy plan over the sources, for queries that only aggregate them.
+
+    Nothing is staged: Catalyst prunes each scan to the columns the query
+    uses, pushes the join-key filters into the scans, and plans the star
+    join and the partial aggregation in one job.
+    """
+    return orders.build_orders_clean(*read_relations(spark, source_dir), now or read_clock())
+
+
 def relational_summary_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir)
-    return read_table(spark, run.path(SUMMARY_BY_CATEGORY), schemas.SUMMARY_BY_CATEGORY)
+    return summaries.summary_by_category(clean_plan(spark, source_dir))
 
 
 def relational_summary_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir)
-    return read_table(spark, run.path(SUMMARY_BY_CITY), schemas.SUMMARY_BY_CITY)
+    return summaries.summary_by_city(clean_plan(spark, source_dir))
 
 
 def relational_validate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,13 +154,11 @@ def relational_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def relational_negative_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The optional no-negative-total check, reported without failing the job."""
-    run = fresh_run(spark, source_dir)
-    return checks.run_checks(read_orders_clean(spark, run), [checks.NO_NEGATIVE_TOTAL])
+    return checks.run_checks(clean_plan(spark, source_dir), [checks.NO_NEGATIVE_TOTAL])
 
 
 def relational_negative_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir)
-    return orders.filter_negative_total(read_orders_clean(spark, run)).select(
+    return orders.filter_negative_total(clean_plan(spark, source_dir)).select(
         "order_id", "quantity", "price", "discount_pct", "total"
     )
 
@@ -165,7 +174,7 @@ def relational_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def relational_control_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.control_total(read_orders_clean(spark, fresh_run(spark, source_dir)))
+    return summaries.control_total(clean_plan(spark, source_dir))
 
 
 def relational_snapshot_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,17 +185,15 @@ def relational_snapshot_round_trip(spark: SparkSession, source_dir: str) -> Data
 
 
 def relational_city_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.city_category_revenue(read_orders_clean(spark, fresh_run(spark, source_dir)))
+    return summaries.city_category_revenue(clean_plan(spark, source_dir))
 
 
 def relational_revenue_by_segment_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.revenue_by_segment_quarter(read_orders_clean(spark, fresh_run(spark, source_dir)))
+    return summaries.revenue_by_segment_quarter(clean_plan(spark, source_dir))
 
 
 def relational_revenue_by_year_month_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.revenue_by_year_month_category(
-        read_orders_clean(spark, fresh_run(spark, source_dir))
-    )
+    return summaries.revenue_by_year_month_category(clean_plan(spark, source_dir))
 
 
 def order_calendar_fields(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,7 +211,7 @@ def total_formula_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_ticket_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.approx_ticket_quantiles(read_orders_clean(spark, fresh_run(spark, source_dir)))
+    return summaries.approx_ticket_quantiles(clean_plan(spark, source_dir))
 
 
 def approx_distinct_customers_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
