@@ -13,13 +13,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that the jobs rely on at scale: adaptive execution re-plans joins
-# from measured sizes, splits skewed join partitions (one customer places a
-# tenth of all orders) and coalesces small shuffle partitions.
+# from measured sizes, splits skewed join partitions (one customer can place
+# a large share of all orders) and coalesces small shuffle partitions; the
+# RocksDB state store keeps streaming state (seen change numbers, running
+# totals) on local disk instead of the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
