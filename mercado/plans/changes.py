@@ -60,10 +60,23 @@ def _read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFra
     return spark.read.parquet(path).where(F.col("bucket").isin(buckets))
 
 
+def _bucket_markers(state: DataFrame, like: DataFrame) -> DataFrame:
+    """One all-NULL row per bucket of ``state``, shaped as ``like``.
+
+    Dynamic partition overwrite replaces only the buckets that receive rows;
+    the marker makes every rewritten bucket receive one, so a bucket whose
+    orders were all deleted is emptied instead of keeping stale rows.
+    Readers skip markers (their key is NULL).
+    """
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields if f.name != "bucket"]
+    return state.select("bucket").distinct().select(*nulls, "bucket")
+
+
 def _clean_rows(state: DataFrame, customers: DataFrame, products: DataFrame, now: dt.datetime) -> DataFrame:
     live = state.where(~F.col("deleted")).select(*changes.ORDER_COLUMNS, "bucket")
     clean = orders.build_orders_clean(live.drop("bucket"), customers, products, now)
-    return clean.withColumn("bucket", changes.bucket_of(F.col("order_id"), _buckets_of(state)))
+    rows = clean.withColumn("bucket", changes.bucket_of(F.col("order_id"), _buckets_of(state)))
+    return rows.unionByName(_bucket_markers(state, rows))
 
 
 def _buckets_of(df: DataFrame) -> int:
@@ -71,11 +84,14 @@ def _buckets_of(df: DataFrame) -> int:
 
 
 def _partials(clean: DataFrame, key: str) -> DataFrame:
+    # Marker rows (NULL order_id) keep every rewritten bucket present, with a
+    # NULL key and zero orders, which the summary readers drop.
+    is_order = F.col("order_id").isNotNull()
     return (
-        clean.where(F.col(key).isNotNull())
-        .groupBy("bucket", key)
+        clean.where(F.col(key).isNotNull() | ~is_order)
+        .groupBy("bucket", F.when(is_order, F.col(key)).alias(key))
         .agg(
-            F.count(F.lit(1)).alias("total_orders"),
+            F.count_if(is_order).cast("long").alias("total_orders"),
             mf.sum_cents(F.col("total")).alias("cents"),
             F.count("total").alias("n_totals"),
         )
@@ -89,9 +105,17 @@ def _rebuild_derived(
     customers: DataFrame,
     products: DataFrame,
     now: dt.datetime,
+    buckets: list[int] | None = None,
 ) -> None:
-    clean = _clean_rows(state, customers, products, now).checkpoint()
-    _write_buckets(clean, store.path("orders_clean"))
+    """Rewrite ``orders_clean`` of the buckets in ``state``, then their summary partials.
+
+    The partials are computed from ``orders_clean`` as written, so the priced
+    rows are computed once and the written table cuts the lineage.
+    """
+    _write_buckets(_clean_rows(state, customers, products, now), store.path("orders_clean"))
+    clean = spark.read.parquet(store.path("orders_clean"))
+    if buckets is not None:
+        clean = clean.where(F.col("bucket").isin(buckets))
     _write_buckets(_partials(clean, "category"), store.path("partials_by_category"))
     _write_buckets(_partials(clean, "city"), store.path("partials_by_city"))
 
@@ -106,8 +130,8 @@ def bootstrap(
 ) -> None:
     """Create the store from the orders relation (a full load, done once)."""
     spark.conf.set("mercado.order_store.buckets", str(store.buckets))
-    state = changes.initial_state(orders_df, store.buckets).checkpoint()
-    _write_buckets(state, store.path("orders_state"))
+    _write_buckets(changes.initial_state(orders_df, store.buckets), store.path("orders_state"))
+    state = spark.read.parquet(store.path("orders_state"))
     _rebuild_derived(spark, store, state, customers, products, now or read_clock())
 
 
@@ -134,7 +158,8 @@ def apply_changes(
     merged = changes.merge_state(current, latest).checkpoint()
     _write_buckets(merged, store.path("orders_state"))
     if customers is not None and products is not None:
-        _rebuild_derived(spark, store, merged, customers, products, now or read_clock())
+        merged = _read_buckets(spark, store.path("orders_state"), touched)
+        _rebuild_derived(spark, store, merged, customers, products, now or read_clock(), touched)
     return len(touched)
 
 
@@ -147,7 +172,7 @@ def read_orders(spark: SparkSession, store: OrderStore) -> DataFrame:
 
 
 def read_orders_clean(spark: SparkSession, store: OrderStore) -> DataFrame:
-    clean = spark.read.parquet(store.path("orders_clean"))
+    clean = spark.read.parquet(store.path("orders_clean")).where(F.col("order_id").isNotNull())
     return clean.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ORDERS_CLEAN.fields])
 
 
@@ -204,7 +229,7 @@ def _merged_store(spark: SparkSession, source_dir: str, derived: bool) -> OrderS
     if derived:
         return run_incremental(spark, source_dir, store)
     spark.conf.set("mercado.order_store.buckets", str(store.buckets))
-    _write_buckets(changes.initial_state(orders_df, store.buckets).checkpoint(), store.path("orders_state"))
+    _write_buckets(changes.initial_state(orders_df, store.buckets), store.path("orders_state"))
     apply_changes(spark, store, read_source(spark, source_dir, "order_changes"))
     return store
 
@@ -227,7 +252,7 @@ def stream_ready_store(spark: SparkSession, source_dir: str, derived: bool) -> O
         bootstrap(spark, store, orders_df, customers, products)
     else:
         spark.conf.set("mercado.order_store.buckets", str(store.buckets))
-        _write_buckets(changes.initial_state(orders_df, store.buckets).checkpoint(), store.path("orders_state"))
+        _write_buckets(changes.initial_state(orders_df, store.buckets), store.path("orders_state"))
     return store
 
 

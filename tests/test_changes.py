@@ -79,3 +79,26 @@ def test_incremental_clean_rows_equal_a_full_rebuild(spark, odd_dir):
     got = change_plan.read_orders_clean(spark, store).drop("processed_at").toPandas()
     want = change_plan.relational_orders_from_log(spark, odd_dir).drop("processed_at").toPandas()
     assert_same_rows(got, want)
+
+
+def test_deleting_every_order_of_a_bucket_empties_its_derived_rows(spark):
+    customers = spark.createDataFrame(
+        [(1, "Ana", "ana@example.com", "Cali")], "customer_id bigint, name string, email string, city string"
+    )
+    products = spark.createDataFrame(
+        [(1, "Mouse", "Periféricos", decimal.Decimal("10.00"))],
+        "product_id bigint, name string, category string, price decimal(10,2)",
+    )
+    store = change_plan.OrderStore(new_run_dir(spark, "test-store"), 64)
+    orders_df = spark.createDataFrame([(1, 1, 1, 2, P, D, "entregado"), (2, 1, 1, 1, P, D, "entregado")], schemas.SHOP_ORDERS)
+    change_plan.bootstrap(spark, store, orders_df, customers, products)
+    log = spark.createDataFrame([change(5, "delete", 1)], schemas.ORDER_CHANGES)
+    change_plan.apply_changes(spark, store, log, customers, products)
+    assert [r["order_id"] for r in change_plan.read_orders_clean(spark, store).collect()] == [2]
+    by_city = [tuple(r) for r in change_plan.read_summary_by_city(spark, store).collect()]
+    assert by_city == [("Cali", 1, 9.5)]
+    by_category = [tuple(r) for r in change_plan.read_summary_by_category(spark, store).collect()]
+    assert by_category == [("Periféricos", 1, 9.5, 9.5)]
+    change_plan.apply_changes(spark, store, spark.createDataFrame([change(6, "delete", 2)], schemas.ORDER_CHANGES), customers, products)
+    assert change_plan.read_orders_clean(spark, store).count() == 0
+    assert change_plan.read_summary_by_city(spark, store).count() == 0
