@@ -58,21 +58,28 @@ def latest_changes(changes: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def merge_state(current: DataFrame, latest: DataFrame) -> DataFrame:
+def merge_state(current: DataFrame, latest: DataFrame, buckets: int) -> DataFrame:
     """State after applying ``latest`` changes to ``current`` state rows.
 
-    A delete keeps a tombstone with its image cleared.
+    A delete keeps a tombstone with its image cleared.  Each order has at most
+    one row on either side, so there is nothing to combine map-side; the rows
+    are shuffled once by bucket, which also satisfies the grouping by order
+    and lets each task write whole buckets (one file per bucket).
     """
     both = current.select(*STATE_COLUMNS).unionByName(latest.select(*STATE_COLUMNS))
-    row = F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "order_id"])
-    winner = both.groupBy("order_id").agg(F.max_by(row, F.col("applied_seq")).alias("s"))
+    row = F.struct(*[F.col(c) for c in STATE_COLUMNS if c not in ("order_id", "bucket")])
+    winner = (
+        both.repartition(buckets, "bucket")
+        .groupBy("bucket", "order_id")
+        .agg(F.max_by(row, F.col("applied_seq")).alias("s"))
+    )
     cleared = {c: F.when(~F.col("s.deleted"), F.col(f"s.{c}")).alias(c) for c in IMAGE_COLUMNS}
     return winner.select(
         "order_id",
         *[cleared[c] for c in IMAGE_COLUMNS],
         F.col("s.applied_seq").alias("applied_seq"),
         F.col("s.deleted").alias("deleted"),
-        F.col("s.bucket").alias("bucket"),
+        "bucket",
     )
 
 

@@ -155,7 +155,7 @@ def apply_changes(
     if not touched:
         return 0
     current = _read_buckets(spark, store.path("orders_state"), touched)
-    merged = changes.merge_state(current, latest).checkpoint()
+    merged = changes.merge_state(current, latest, store.buckets).checkpoint()
     _write_buckets(merged, store.path("orders_state"))
     if customers is not None and products is not None:
         merged = _read_buckets(spark, store.path("orders_state"), touched)
