@@ -28,7 +28,7 @@ from mercado import schemas
 from mercado.functions import read_clock
 from mercado.operators import checks, orders, summaries
 from mercado.runtime import new_run_dir
-from mercado.sources import snapshot
+from mercado.sources import jdbc, snapshot
 from mercado.sources.tables import read_source, read_table, replace_table
 
 ORDERS_CLEAN = "orders_clean"
@@ -68,12 +68,15 @@ def run_relational_job(
     now: dt.datetime | None = None,
     check_negative: bool = False,
     orders_df: DataFrame | None = None,
+    database: tuple[str, dict[str, str]] | None = None,
 ) -> RelationalRun:
     """Run extract, transform, load and validate; return the run's locations and counts.
 
     ``now`` is read once from the clock unless given, so every row of a run
     carries the same ``processed_at``.  ``orders_df`` replaces the
     ``shop_orders`` relation (the incremental job passes the merged orders).
+    With ``database`` given as ``(jdbc_url, options)``, the load also
+    replaces the three tables of the same names in that database.
     """
     run = RelationalRun(target_dir, now or read_clock())
     src_orders, customers, products = read_relations(spark, source_dir)
@@ -99,6 +102,18 @@ def run_relational_job(
     replace_table(summaries.summary_by_category(staged), run.path(SUMMARY_BY_CATEGORY))
     replace_table(summaries.summary_by_city(staged), run.path(SUMMARY_BY_CITY))
 
+    if database is not None:
+        url, options = database
+        jdbc.load_relational_outputs(
+            {
+                ORDERS_CLEAN: read_orders_clean(spark, run),
+                SUMMARY_BY_CATEGORY: read_table(spark, run.path(SUMMARY_BY_CATEGORY), schemas.SUMMARY_BY_CATEGORY),
+                SUMMARY_BY_CITY: read_table(spark, run.path(SUMMARY_BY_CITY), schemas.SUMMARY_BY_CITY),
+            },
+            url,
+            options,
+        )
+
     # validate the table as read back
     loaded = read_orders_clean(spark, run)
     run.checks = checks.enforce(checks.run_checks(loaded, names), "relational load")
