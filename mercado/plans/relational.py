@@ -113,6 +113,8 @@ def run_relational_job(
             url,
             options,
         )
+        from_db = jdbc.read_db_table(spark, url, ORDERS_CLEAN, options)
+        checks.enforce(checks.run_checks(from_db, [checks.NOT_EMPTY]), "relational database load")
 
     # validate the table as read back
     loaded = read_orders_clean(spark, run)
