@@ -79,9 +79,12 @@ def run_feed_job(
     if variant not in ("daily", "full"):
         raise ValueError(f"unknown feed job variant: {variant}")
     run = FeedRun(target_dir, variant)
-    run.counts["posts_extracted"] = posts.count()
+    post_counts = posts.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("id").isNull()).alias("rejected")
+    ).first()
+    run.counts["posts_extracted"] = post_counts["rows"]
+    run.counts["posts_rejected"] = post_counts["rejected"]
     run.counts["users_extracted"] = users.count()
-    run.counts["posts_rejected"] = posts.where(F.col("id").isNull()).count()
 
     pedidos = orders.build_pedidos(posts, users, seed)
     if variant == "full":
@@ -90,8 +93,8 @@ def run_feed_job(
     staged = read_table(spark, run.stage_path("transform"), run.pedidos_schema)
 
     names = [checks.NOT_EMPTY] + ([checks.NO_NEGATIVE_TOTAL] if variant == "full" else [])
-    checks.enforce(checks.run_checks(staged, names), f"feed {variant} transform")
-    run.counts["transformed"] = staged.count()
+    # The not-empty check observes the row count, so one pass gives both.
+    run.counts["transformed"] = checks.enforce(checks.run_checks(staged, names), f"feed {variant} transform")[0][1]
 
     summary = (
         summaries.feed_category_ticket(staged)

@@ -94,8 +94,8 @@ def run_relational_job(
     replace_table(clean, run.stage_path("transform"))
     staged = read_table(spark, run.stage_path("transform"), schemas.ORDERS_CLEAN)
     names = [checks.NOT_EMPTY] + ([checks.NO_NEGATIVE_TOTAL] if check_negative else [])
-    checks.enforce(checks.run_checks(staged, names), "relational transform")
-    run.counts["transformed"] = staged.count()
+    # The not-empty check observes the row count, so one pass gives both.
+    run.counts["transformed"] = checks.enforce(checks.run_checks(staged, names), "relational transform")[0][1]
 
     # load
     replace_table(staged, run.path(ORDERS_CLEAN))
