@@ -35,9 +35,25 @@ from mercado.sources.tables import read_source
 DEFAULT_BUCKETS = 32
 
 
+def session_buckets(spark: SparkSession) -> int:
+    """Bucket count for a new store: the session's shuffle partition count.
+
+    A session sized for its data (``spark.sql.shuffle.partitions`` set so a
+    shuffle partition fits a task) gives buckets of the same size.
+    """
+    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @dataclass
 class OrderStore:
-    """Locations of the incrementally maintained tables."""
+    """Locations of the incrementally maintained tables.
+
+    The bucket count is fixed when the store is created and recorded in its
+    ``_layout``; :meth:`open` reads it back, so a store is never merged with
+    another count (orders would land in the wrong buckets).  Choose it so a
+    bucket holds about a gigabyte of state: the merge runs one task per
+    touched bucket.
+    """
 
     root: str
     buckets: int = DEFAULT_BUCKETS
@@ -45,6 +61,15 @@ class OrderStore:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def record_layout(self, spark: SparkSession) -> None:
+        spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").json(self.path("_layout"))
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> OrderStore:
+        """An existing store, with the bucket count it was created with."""
+        layout = spark.read.schema("buckets int").json(f"{root.rstrip('/')}/_layout").first()
+        return cls(root, layout["buckets"])
+
 
 def _write_buckets(df: DataFrame, path: str) -> None:
     # Only the bucket partitions present in df are replaced.
@@ -72,17 +97,15 @@ def _bucket_markers(state: DataFrame, like: DataFrame) -> DataFrame:
     return state.select("bucket").distinct().select(*nulls, "bucket")
 
 
-def _clean_rows(state: DataFrame, customers: DataFrame, products: DataFrame, now: dt.datetime) -> DataFrame:
+def _clean_rows(
+    state: DataFrame, customers: DataFrame, products: DataFrame, now: dt.datetime, buckets: int
+) -> DataFrame:
     live = state.where(~F.col("deleted")).select(*changes.ORDER_COLUMNS, "bucket")
     clean = orders.build_orders_clean(live.drop("bucket"), customers, products, now)
-    rows = clean.withColumn("bucket", changes.bucket_of(F.col("order_id"), _buckets_of(state)))
+    rows = clean.withColumn("bucket", changes.bucket_of(F.col("order_id"), buckets))
     return rows.unionByName(_bucket_markers(state, rows))
 
 
-def _buckets_of(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("mercado.order_store.buckets"))
-
-
 def _partials(clean: DataFrame, key: str) -> DataFrame:
     # Marker rows (NULL order_id) keep every rewritten bucket present, with a
     # NULL key and zero orders, which the summary readers drop.
@@ -112,7 +135,7 @@ def _rebuild_derived(
     The partials are computed from ``orders_clean`` as written, so the priced
     rows are computed once and the written table cuts the lineage.
     """
-    _write_buckets(_clean_rows(state, customers, products, now), store.path("orders_clean"))
+    _write_buckets(_clean_rows(state, customers, products, now, store.buckets), store.path("orders_clean"))
     clean = spark.read.parquet(store.path("orders_clean"))
     if buckets is not None:
         clean = clean.where(F.col("bucket").isin(buckets))
@@ -129,7 +152,7 @@ def bootstrap(
     now: dt.datetime | None = None,
 ) -> None:
     """Create the store from the orders relation (a full load, done once)."""
-    spark.conf.set("mercado.order_store.buckets", str(store.buckets))
+    store.record_layout(spark)
     _write_buckets(changes.initial_state(orders_df, store.buckets), store.path("orders_state"))
     state = spark.read.parquet(store.path("orders_state"))
     _rebuild_derived(spark, store, state, customers, products, now or read_clock())
@@ -148,7 +171,6 @@ def apply_changes(
     With ``customers`` and ``products`` given, ``orders_clean`` and the summary
     partials of the touched buckets are rebuilt too.
     """
-    spark.conf.set("mercado.order_store.buckets", str(store.buckets))
     latest = changes.latest_changes(change_rows, store.buckets).checkpoint()
     # At most store.buckets small integers reach the driver.
     touched = sorted(r["bucket"] for r in latest.select("bucket").distinct().collect())
@@ -224,11 +246,11 @@ def run_incremental(
 
 
 def _merged_store(spark: SparkSession, source_dir: str, derived: bool) -> OrderStore:
-    store = OrderStore(new_run_dir(spark, "order-store"))
+    store = OrderStore(new_run_dir(spark, "order-store"), session_buckets(spark))
     orders_df = read_source(spark, source_dir, "shop_orders")
     if derived:
         return run_incremental(spark, source_dir, store)
-    spark.conf.set("mercado.order_store.buckets", str(store.buckets))
+    store.record_layout(spark)
     _write_buckets(changes.initial_state(orders_df, store.buckets), store.path("orders_state"))
     apply_changes(spark, store, read_source(spark, source_dir, "order_changes"))
     return store
@@ -244,14 +266,14 @@ def relational_etl_incremental(spark: SparkSession, source_dir: str) -> DataFram
 
 def stream_ready_store(spark: SparkSession, source_dir: str, derived: bool) -> OrderStore:
     """A store bootstrapped from the source orders, ready to take a change stream."""
-    store = OrderStore(new_run_dir(spark, "order-store"))
+    store = OrderStore(new_run_dir(spark, "order-store"), session_buckets(spark))
     customers = read_source(spark, source_dir, "shop_customers")
     products = read_source(spark, source_dir, "shop_products")
     orders_df = read_source(spark, source_dir, "shop_orders")
     if derived:
         bootstrap(spark, store, orders_df, customers, products)
     else:
-        spark.conf.set("mercado.order_store.buckets", str(store.buckets))
+        store.record_layout(spark)
         _write_buckets(changes.initial_state(orders_df, store.buckets), store.path("orders_state"))
     return store
 

@@ -28,7 +28,7 @@ def change(seq, op, order_id, qty=1, status="pendiente"):
 def store_with(spark, orders_rows, buckets=4):
     store = change_plan.OrderStore(new_run_dir(spark, "test-store"), buckets)
     orders_df = spark.createDataFrame(orders_rows, schemas.SHOP_ORDERS)
-    spark.conf.set("mercado.order_store.buckets", str(buckets))
+    store.record_layout(spark)
     changes.initial_state(orders_df, buckets).write.partitionBy("bucket").parquet(store.path("orders_state"))
     return store
 
@@ -55,7 +55,9 @@ def test_reinsert_after_delete_and_repeated_batches(spark):
     )
     change_plan.apply_changes(spark, store, log)
     first = live(spark, store)
-    change_plan.apply_changes(spark, store, log)
+    reopened = change_plan.OrderStore.open(spark, store.root)
+    assert reopened.buckets == store.buckets
+    change_plan.apply_changes(spark, reopened, log)
     assert live(spark, store) == first == [(1, 1, 1, 4, P, D, "pendiente"), (9, 1, 1, 1, P, D, "pendiente")]
 
 
@@ -63,7 +65,7 @@ def test_batches_in_any_order_equal_the_whole_log(spark, odd_dir):
     orders_df = read_source(spark, odd_dir, "shop_orders")
     log = read_source(spark, odd_dir, "order_changes")
     store = change_plan.OrderStore(new_run_dir(spark, "test-store"), 8)
-    spark.conf.set("mercado.order_store.buckets", "8")
+    store.record_layout(spark)
     changes.initial_state(orders_df, 8).write.partitionBy("bucket").parquet(store.path("orders_state"))
     part = F.pmod(F.xxhash64("change_seq", F.lit(3)), F.lit(3))
     for i in (2, 0, 1):
