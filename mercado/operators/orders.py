@@ -88,6 +88,14 @@ def build_orders_clean(
     return price_orders(extract_order_detail(orders, customers, products), now)
 
 
+def price_orders_with_customer(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """``customer_id, customer, city, total`` of every ``orders_clean`` row, priced by the same rule."""
+    joined = join_products(join_customers(orders, customers), products)
+    sub = mf.subtotal(F.col("quantity"), F.col("price"))
+    total = mf.total_less_discount(sub, mf.discount_value(sub, F.col("discount_pct")))
+    return joined.select("customer_id", "customer", "city", total.alias("total"))
+
+
 def filter_negative_total(table: DataFrame) -> DataFrame:
     """Rows whose total is below zero; zero and NULL do not match."""
     return table.where(F.col("total") < 0)

@@ -69,6 +69,51 @@ def revenue_by_segment_quarter(orders_clean: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_status(orders_clean: DataFrame) -> DataFrame:
+    """Per status (a NULL status being its own group): count, exact revenue and its share of all revenue.
+
+    The summaries count every status as revenue, cancelled and pending
+    orders included; this split shows how much of it is not delivered.  The
+    share divides by the grand total, taken over the (few) status groups.
+    """
+    by_status = orders_clean.groupBy("status").agg(
+        F.count(F.lit(1)).alias("total_orders"), _cents().alias("_cents")
+    )
+    grand = F.sum(F.coalesce(F.col("_cents"), F.lit(0))).over(Window.partitionBy(F.lit(1)))
+    return by_status.select(
+        "status",
+        "total_orders",
+        _revenue(F.col("_cents")).alias("revenue"),
+        F.when(grand != 0, F.coalesce(F.col("_cents"), F.lit(0)) / grand).alias("revenue_share"),
+    )
+
+
+def top_customers_by_revenue(priced: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the most revenue (ties by customer id), ranked from 1.
+
+    ``priced`` has ``customer_id, customer, city, total``.  Revenue is summed
+    per customer with partial aggregation; ``orderBy(...).limit(k)`` is
+    planned as a take-ordered: each partition keeps its best ``k`` rows and
+    only those are merged.
+    """
+    per_customer = priced.groupBy("customer_id").agg(
+        F.first("customer").alias("customer"),
+        F.first("city").alias("city"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.coalesce(_cents(), F.lit(0).cast("long")).alias("_cents"),
+    )
+    top = per_customer.orderBy(F.col("_cents").desc(), F.col("customer_id").asc()).limit(k)
+    rank = F.row_number().over(Window.orderBy(F.col("_cents").desc(), F.col("customer_id").asc()))
+    return top.select(
+        rank.cast("int").alias("rank"),
+        "customer_id",
+        "customer",
+        "city",
+        "total_orders",
+        _revenue(F.col("_cents")).alias("revenue"),
+    )
+
+
 def revenue_by_year_month_category(orders_clean: DataFrame) -> DataFrame:
     """Monthly count, revenue and mean total per category, rounded half even."""
     return (

@@ -213,6 +213,17 @@ def relational_revenue_by_year_month_category(spark: SparkSession, source_dir: s
     return summaries.revenue_by_year_month_category(clean_plan(spark, source_dir))
 
 
+def relational_revenue_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.revenue_by_status(clean_plan(spark, source_dir))
+
+
+def relational_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the most revenue in orders_clean."""
+    src_orders, customers, products = read_relations(spark, source_dir)
+    priced = orders.price_orders_with_customer(src_orders, customers, products)
+    return summaries.top_customers_by_revenue(priced, 10)
+
+
 def order_calendar_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.calendar_fields(read_source(spark, source_dir, "shop_orders"))
 

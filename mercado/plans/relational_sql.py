@@ -186,3 +186,35 @@ SELECT order_id, total_by_subtraction, total_by_factor,
 FROM both_totals
 """
 )
+
+REVENUE_BY_STATUS = (
+    _PRICED
+    + """
+SELECT status, count(*)::BIGINT AS total_orders,
+       coalesce(sum(total_cents), 0)::DOUBLE / 100 AS revenue,
+       CASE WHEN sum(coalesce(sum(total_cents), 0)) OVER () <> 0
+            THEN coalesce(sum(total_cents), 0)::DOUBLE / sum(coalesce(sum(total_cents), 0)) OVER () END
+         AS revenue_share
+FROM rows GROUP BY status
+"""
+)
+
+# Ten customers with the most revenue; ties go to the smaller customer id.
+TOP_CUSTOMERS = """
+WITH priced AS (
+  SELECT o.customer_id, c.name AS customer, c.city,
+         round_even((o.quantity * p.price::DOUBLE - o.quantity * p.price::DOUBLE * (o.discount_pct::DOUBLE / 100)) * 100, 0)
+           / 100 AS total
+  FROM shop_orders o
+  JOIN shop_customers c ON o.customer_id = c.customer_id
+  JOIN shop_products p ON o.product_id = p.product_id
+),
+per_customer AS (
+  SELECT customer_id, any_value(customer) AS customer, any_value(city) AS city, count(*)::BIGINT AS total_orders,
+         coalesce(sum(round_even(total * 100, 0)::BIGINT), 0) AS cents
+  FROM priced GROUP BY customer_id
+)
+SELECT (row_number() OVER (ORDER BY cents DESC, customer_id))::INT AS rank, customer_id, customer, city,
+       total_orders, cents::DOUBLE / 100 AS revenue
+FROM per_customer ORDER BY cents DESC, customer_id LIMIT 10
+"""

@@ -62,6 +62,8 @@ CASES = {
         relational.relational_revenue_by_year_month_category,
         relational_sql.REVENUE_BY_YEAR_MONTH_CATEGORY,
     ),
+    "revenue_by_status": (relational.relational_revenue_by_status, relational_sql.REVENUE_BY_STATUS),
+    "top_customers": (relational.relational_top_customers, relational_sql.TOP_CUSTOMERS),
     "calendar_fields": (relational.order_calendar_fields, relational_sql.ORDER_CALENDAR_FIELDS),
     "rounding_rules": (relational.rounding_rules, relational_sql.ROUNDING_RULES),
     "total_formulas": (relational.total_formula_comparison, relational_sql.TOTAL_FORMULA_COMPARISON),
