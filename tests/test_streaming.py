@@ -7,6 +7,8 @@ must equal the batch jobs' results, with nothing lost or repeated.
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -143,3 +145,42 @@ def test_daily_revenue_closes_days_behind_the_watermark(spark, odd_dir, tmp_path
     bound = dict(zip(per_day["commit_day"].dt.date, per_day["n"]))
     for day, n in zip(got["commit_day"], got["changes"]):
         assert n <= bound[day]
+
+
+def test_watermark_drops_changes_older_than_the_closed_days(spark, tmp_path):
+    import datetime as dt
+    import decimal
+
+    landing = tmp_path / "late"
+    landing.mkdir()
+    price = decimal.Decimal("10.00")
+
+    def row(seq, day, hour=12, op="insert", product=1):
+        at = dt.datetime(2024, 1, day, hour)
+        return (seq, op, at, at, seq, 1, product, 2, decimal.Decimal("0.00"), at.date(), "entregado")
+
+    # Made-up change files, landing in this order: day 10; day 12; a change
+    # from day 1, older than the watermark by then (late rows are judged by
+    # the watermark of the batch before); day 20, which closes days 10 and 12.
+    files = [
+        [row(1, 10), row(2, 10, 13), row(2, 10, 13), row(3, 10, 14, "delete")],
+        [row(5, 12, product=9)],
+        [row(4, 1)],
+        [row(6, 20)],
+    ]
+    for i, rows in enumerate(files):
+        df = spark.createDataFrame(rows, schemas.ORDER_CHANGES)
+        path = landing / f"part-{i}.parquet"
+        pq.write_table(df.toArrow(), str(path))
+        # The file source takes files in modification-time order.
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    customers = spark.createDataFrame([(1, "Ana", "a@example.com", "Cali")], schemas.SHOP_CUSTOMERS)
+    products = spark.createDataFrame([(1, "Mouse", "Periféricos", price)], schemas.SHOP_PRODUCTS)
+    out = str(tmp_path / "daily")
+    stream_changes.start_daily_revenue(
+        read_stream(spark, str(landing), schemas.ORDER_CHANGES, 1), customers, products, out, str(tmp_path / "cp")
+    )
+    got = sorted(tuple(r) for r in read_table(spark, out).collect())
+    # Day 10: three distinct changes, two priced at 2 x 10.00; day 12: an unknown
+    # product, so not priced; day 1 came too late; day 20 is still open.
+    assert got == [(dt.date(2024, 1, 10), 3, 2, 40.0), (dt.date(2024, 1, 12), 1, 0, 0.0)]
