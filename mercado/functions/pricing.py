@@ -39,12 +39,15 @@ def total_by_factor(quantity: Column, price: Column, discount_pct: Column) -> Co
     return round_half_even_exact(subtotal(quantity, price) * factor)
 
 
-def segment(total: Column) -> Column:
-    """'premium', 'medium' or 'basic'; NULL, NaN and negative totals are 'basic'."""
+def segment(total: Column, premium_from: float = PREMIUM_FROM, medium_from: float = MEDIUM_FROM) -> Column:
+    """'premium' from ``premium_from``, 'medium' from ``medium_from``, else 'basic'.
+
+    Both thresholds are inclusive; NULL, NaN and negative totals are 'basic'.
+    """
     t = F.nanvl(total, F.lit(None).cast("double"))
     return (
-        F.when(t >= F.lit(PREMIUM_FROM), F.lit("premium"))
-        .when(t >= F.lit(MEDIUM_FROM), F.lit("medium"))
+        F.when(t >= F.lit(premium_from), F.lit("premium"))
+        .when(t >= F.lit(medium_from), F.lit("medium"))
         .otherwise(F.lit("basic"))
     )
 

@@ -160,7 +160,7 @@ def test_watermark_drops_changes_older_than_the_closed_days(spark, tmp_path):
         return (seq, op, at, at, seq, 1, product, 2, decimal.Decimal("0.00"), at.date(), "entregado")
 
     # Made-up change files, landing in this order: day 10; day 12; a change
-    # from day 1, older than the watermark by then (late rows are judged by
+    # from day 1, older than the watermark by then (late rows are compared with
     # the watermark of the batch before); day 20, which closes days 10 and 12.
     files = [
         [row(1, 10), row(2, 10, 13), row(2, 10, 13), row(3, 10, 14, "delete")],
