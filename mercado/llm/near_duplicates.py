@@ -14,11 +14,13 @@ read as a-z) overlap by at least three quarters: 100 * intersection >= 75 * unio
 5. The whole sets of the others decide.
 
 A band that thousands of near copies share is not expanded into all pairs.  Its
-members are compared with one of them, then, those still apart, with another, and
-only what then still lies in different components is compared with the rest.
+members are compared with one of them.  What then still lies in different components
+is joined by its rarest shingles: sets that overlap enough to be linked have one of
+those in common (prefix filtering), while copies that have been changed too much
+share only what all have.
 
 Rows without words have an empty set and no links.  Rows without ``doc_id`` are left
-out; of rows that share a ``doc_id`` the one with the largest set counts.
+out.  Rows that share a ``doc_id`` are judged each by its own text.
 """
 
 from __future__ import annotations
@@ -102,8 +104,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(np.array([shingles.sum(), np.bitwise_xor.reduce(mix(shingles))], np.uint64).tobytes())
             values.append(registers(shingles).tobytes() if len(shingles) else b"")
         yield pa.record_batch(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(values, pa.binary())],
-            ["doc_id", "n_shingles", "set_key", "registers"],
+            [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(values, pa.binary())],
+            ["doc_id", "text_key", "n_shingles", "set_key", "registers"],
         )
 
 
@@ -138,6 +140,36 @@ def _with_both(pairs: DataFrame, values: DataFrame, columns: dict[str, str]) ->
     return pairs
 
 
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(s.as_buffer(), np.int64) for s in batch["shingles"]]
+        for i in range(0, len(sets), 100):
+            part = sets[i : i + 100]
+            sizes = np.array([len(s) for s in part])
+            ids, components = (np.repeat(batch[c].to_numpy()[i : i + 100], sizes) for c in ("id", "component"))
+            yield pa.record_batch([ids, components, np.repeat(sizes, sizes), np.concatenate(part)], ["id", "component", "size", "shingle"])
+
+
+def _joined_by_rare_shingles(sets: DataFrame) -> DataFrame:
+    """All pairs of different components that could reach PERCENT.
+
+    A pair needs ``least`` common shingles.  Sorted from rare to common, the first of
+    them stands early enough in both sets to leave room for the others.
+    """
+    rows = written(sets.mapInArrow(_exploded, "id long, component long, size long, shingle long"), "open-shingles")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("n"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("n", "shingle")))
+    ranked = written(rows.join(common, "shingle").groupBy("id", "component", "size").agg(by_rarity.alias("all")), "ranked-shingles")
+
+    early = (F.col("size") - F.ceil(F.col("size") * PERCENT / 100 - 1e-6) + 1).cast("int")
+    ranked = ranked.select("id", "component", "size", F.posexplode(F.slice("all", 1, early)).alias("rank", "at"))
+    ranked = ranked.filter("at.n > 1").withColumn("shingle", F.col("at.shingle"))
+    least = f"ceil({PERCENT} * (x.size + y.size) / {100 + PERCENT} - 1e-6)"
+    fits = f"x.component <> y.component and (x.size, x.id) < (y.size, y.id) and x.size - x.rank >= {least} and y.size - y.rank >= {least}"
+    pairs = ranked.alias("x").join(ranked.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & F.expr(fits))
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def similar_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Components of classes (``id``, ``n_shingles``, ``registers``) linked directly or through others."""
     n_bands = REGISTERS // BAND_REGISTERS
@@ -156,35 +188,18 @@ def similar_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
         possible = sketched.mapInArrow(_possible, "a long, b long")
         return written(_with_both(possible, sets, {"shingles": "shingles"}).mapInArrow(_confirmed, "a long, b long"), "links")
 
-    def placed() -> DataFrame:
-        """Members of bands that still span several components."""
-        labels = connected_components(links)
-        now = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        split = now.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "component"), F.xxhash64("id", "band")).alias("other"),
-        ).filter("low < high")
-        return written(now.filter("size > 2").join(split, "band"), "open-bands")
-
-    ordered = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
-    first = members.filter("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = confirmed(first)
-    second = placed().filter("component <> other.component").select(F.col("other.id").alias("x"), F.col("id").alias("y"))
-    links = links.union(confirmed(second.select(ordered).distinct()))
-    open_bands = placed()
-    # Whoever is outside the component of its band's hub meets every member of the others.
-    hubs = open_bands.filter("id = hub").select("band", F.col("component").alias("main"))
-    outside = open_bands.join(hubs, "band").filter("component <> main").select("band", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    rest = outside.join(open_bands.select("band", "hub", F.col("id").alias("y"), "component"), "band")
-    rest = rest.filter("of_x <> component and y <> hub").select(ordered).distinct()
-    links = links.union(confirmed(rest))
+    links = confirmed(members.filter("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
+    placed = members.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = placed.filter("size > 2").groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    still_open = placed.join(apart.filter("low < high"), "band").select("id", "component").distinct()
+    links = links.union(confirmed(_joined_by_rare_shingles(sets.join(still_open, "id"))))
     return connected_components(links)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (smallest linked doc_id) and ``kept`` per document."""
-    docs = docs.select("doc_id", "text").filter("doc_id is not null")
-    sketches = written(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, set_key binary, registers binary"), "sketches")
+    """``doc_id``, ``n_shingles``, ``component_id`` (smallest linked doc_id), ``kept`` and ``text_key`` per document."""
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).filter("doc_id is not null")
+    sketches = written(docs.mapInArrow(_sketches, "doc_id long, text_key long, n_shingles long, set_key binary, registers binary"), "sketches")
     filled = sketches.filter("n_shingles > 0")
     classes = filled.groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")
@@ -193,9 +208,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = classes.select("set_key", "id").join(similar_classes(docs, classes), "id", "left")
     groups = groups.select("set_key", F.coalesce("component", "id").alias("component_id"))
     labelled = sketches.join(groups, "set_key", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return labelled.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return labelled.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"), "text_key")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
-    return near_duplicate_groups(read_table(spark, table_path(sf_dir, "documents")))
+    return near_duplicate_groups(read_table(spark, table_path(sf_dir, "documents"))).drop("text_key")
