@@ -45,7 +45,7 @@ from mercado.sources.tables import read_table, table_path
 LAST_ID = 2**63 - 1
 
 PACKED = "bucket int, settled boolean, keys binary, docs binary, places binary, repeated binary"
-MARKS = "doc long, places binary"
+REPLIES = "bucket int, docs binary, places binary"
 
 
 @dataclass(frozen=True)
@@ -59,19 +59,24 @@ class DifferenceCover:
     """
 
     width: int
-    period: int = 7
-    cover: tuple[int, ...] = (0, 1, 3)
+    period: int = 13
+    cover: tuple[int, ...] = (0, 1, 3, 9)
+
+    key_numbers = 1
 
     @property
     def anchor_words(self) -> int:
         return self.width - self.period + 1
 
     def anchors(self, block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(row in the block, word position in its row, key columns) of each anchor."""
+        """(row in the block, word position in its row, key) of each anchor.
+
+        Two different anchors may share a key: that costs a look at their windows.
+        """
         rows, places = word_places(block, self.anchor_words)
         keep = np.isin(np.arange(self.period), self.cover)[places % self.period]
         rows, places = rows[keep], places[keep]
-        return rows, places, window_hashes(block.hashes, block.first[rows] + places, self.anchor_words)[:, None]
+        return rows, places, halves(window_hashes(block.hashes, block.first[rows] + places, self.anchor_words))
 
     def candidates(self, n_words: int, anchors: np.ndarray) -> np.ndarray:
         """Starts of the windows that hold a repeated anchor."""
@@ -93,15 +98,19 @@ class SparseSuffixes:
     suffix_words: int = 12
     lead_words: int = 4
 
+    @property
+    def key_numbers(self) -> int:
+        return 1 + self.suffix_words
+
     def anchors(self, block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(row in the block, word position in its row, key columns) of each retained suffix.
+        """(row in the block, word position in its row, key) of each retained suffix.
 
-        The keys are the hash of the leading words, by which suffixes are sorted
-        first, then the suffix's words, two to a number.
+        The key is the hash of the leading words, by which suffixes are dealt out
+        and sorted first, then the suffix word by word.
         """
         rows, places = word_places(block, self.width)
         if not len(rows):
-            return rows, places, np.zeros((0, 1 + self.suffix_words // 2), dtype=np.uint64)
+            return rows, places, np.zeros((0, 2 + self.suffix_words), dtype=np.uint32)
         n = len(block.hashes)
         lead = np.full(n, np.iinfo(np.uint64).max, dtype=np.uint64)
         lead[: n - self.lead_words + 1] = window_hashes(block.hashes, np.arange(n - self.lead_words + 1), self.lead_words)
@@ -110,11 +119,8 @@ class SparseSuffixes:
         starts = block.first[rows] + places
         chosen = np.unique(starts + _argmin_rows(lowest, starts))
         rows = np.searchsorted(block.first, chosen, side="right") - 1
-        short = (block.hashes >> np.uint64(32)).astype(np.uint64)
-        words = [
-            (short[chosen + i] << np.uint64(32)) | short[chosen + i + 1] for i in range(0, self.suffix_words, 2)
-        ]
-        return rows, chosen - block.first[rows], np.stack([lead[chosen], *words], axis=1)
+        words = halves(block.hashes)[:, 1][chosen[:, None] + np.arange(self.suffix_words)]
+        return rows, chosen - block.first[rows], np.hstack([halves(lead[chosen]), words])
 
     def candidates(self, n_words: int, anchors: np.ndarray) -> np.ndarray:
         """Starts of the windows that hold a repeated suffix's retained words."""
@@ -133,6 +139,11 @@ def _argmin_rows(view: np.ndarray, rows: np.ndarray, step: int = 1 << 14) -> np.
     return np.concatenate([view[rows[i : i + step]].argmin(axis=1) for i in range(0, len(rows), step)])
 
 
+def halves(hashes: np.ndarray) -> np.ndarray:
+    """64-bit hashes as rows of two 32-bit numbers."""
+    return np.ascontiguousarray(hashes).view(np.uint32).reshape(-1, 2)
+
+
 def word_places(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(row in the block, position) of every place from which width words of one text follow."""
     counts = np.maximum(np.diff(block.first) - width + 1, 0)
@@ -160,46 +171,67 @@ def _packed(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int
 
     Of equal keys in the batch one, the earliest, goes to the key's bucket.  The
     others are settled here: they repeat it.  So is the earliest itself when all
-    places of a repeated key count.
+    places of a repeated key count.  A key's first number only names its bucket.
+    Rows stay in the order of the text, which compresses documents and places well.
     """
     order, begins = _groups(keys, docs, places)
     sizes = np.diff(np.append(begins, len(order)))
     firsts = order[begins]
+    repeated = np.zeros(len(order), dtype=bool)
+    repeated[firsts] = sizes > 1
+    firsts.sort()
     if keep_first:
         settled = order[_later(order, begins, docs, places)]
     else:
         settled = order[np.repeat(sizes > 1, sizes)]
+    settled.sort()
     columns: dict[str, list] = {name.split()[0]: [] for name in PACKED.split(", ")}
 
-    def emit(rows: np.ndarray, numbers: np.ndarray, is_settled: bool, repeated: np.ndarray | None) -> None:
-        by_bucket = np.argsort(numbers, kind="stable")
-        edges = np.flatnonzero(np.diff(numbers[by_bucket], prepend=-1))
-        for part in np.split(by_bucket, edges[1:]) if len(rows) else []:
+    def emit(rows: np.ndarray, numbers: np.ndarray, is_settled: bool) -> None:
+        for part in _by_bucket(numbers):
             columns["bucket"].append(int(numbers[part[0]]))
             columns["settled"].append(is_settled)
-            columns["keys"].append(b"" if is_settled else keys[rows[part]].tobytes())
+            columns["keys"].append(b"" if is_settled else keys[rows[part], 1:].tobytes())
             columns["docs"].append(docs[rows[part]].tobytes())
             columns["places"].append(places[rows[part]].astype(np.int32).tobytes())
-            columns["repeated"].append(b"" if is_settled else repeated[part].tobytes())
+            columns["repeated"].append(b"" if is_settled else repeated[rows[part]].tobytes())
 
-    emit(firsts, (keys[firsts, 0] % np.uint64(buckets)).astype(np.int64), False, sizes > 1)
-    emit(settled, docs[settled] % buckets, True, None)
+    emit(firsts, keys[firsts, 0].astype(np.int64) % buckets, False)
+    emit(settled, docs[settled] % buckets, True)
     types = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
     return pa.record_batch([pa.array(v, t) for v, t in zip(columns.values(), types, strict=True)], list(columns))
 
 
-def _marks(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its places."""
-    order = np.argsort(docs, kind="stable")
-    docs, places = docs[order], places[order]
-    new = np.ones(len(docs), dtype=bool)
-    new[1:] = docs[1:] != docs[:-1]
-    begins = np.flatnonzero(new)
-    parts = np.split(places, begins[1:]) if len(docs) else []
-    return pa.record_batch([pa.array(docs[begins], pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())], ["doc", "places"])
+def _by_bucket(numbers: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of each bucket that occurs."""
+    order = np.argsort(numbers, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1) if len(order) else []
+
+
+def _replies(docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Places on their way back to their documents, a row for each bucket of documents."""
+    parts = _by_bucket(docs % buckets)
+    return pa.record_batch(
+        [
+            pa.array([int(docs[p[0]] % buckets) for p in parts], pa.int32()),
+            pa.array([docs[p].tobytes() for p in parts], pa.binary()),
+            pa.array([places[p].tobytes() for p in parts], pa.binary()),
+        ],
+        ["bucket", "docs", "places"],
+    )
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with all its places; a partition holds all of a document's replies."""
+    parts = [(np.frombuffer(r["docs"], np.int64), np.frombuffer(r["places"], np.int32)) for batch in batches for r in batch.to_pylist()]
+    if parts:
+        docs, places = (np.concatenate(x) for x in zip(*parts, strict=True))
+        ids, numbers = np.unique(docs, return_inverse=True)
+        rows = [places[p].tobytes() for p in _by_bucket(numbers)]
+        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(rows, pa.binary())], ["doc", "places"])
 
 
-def _repeats(packed: DataFrame, buckets: int, key_columns: int, keep_first: bool) -> DataFrame:
+def _repeats(packed: DataFrame, buckets: int, key_numbers: int, keep_first: bool) -> DataFrame:
     """The places of keys that occur more than once, by document.
 
     With keep_first the earliest place of each key stays out.
@@ -211,9 +243,9 @@ def _repeats(packed: DataFrame, buckets: int, key_columns: int, keep_first: bool
             for row in batch.to_pylist():
                 docs, places = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["places"], np.int32)
                 if row["settled"]:
-                    yield _marks(docs, places)
+                    yield _replies(docs, places, buckets)
                 else:
-                    keys = np.frombuffer(row["keys"], np.uint64).reshape(-1, key_columns)
+                    keys = np.frombuffer(row["keys"], np.uint32).reshape(-1, key_numbers)
                     parts.append((keys, docs, places, np.frombuffer(row["repeated"], bool)))
         if parts:
             keys, docs, places, repeated = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -224,14 +256,14 @@ def _repeats(packed: DataFrame, buckets: int, key_columns: int, keep_first: bool
                 hit = _later(order, begins, docs, places)
             else:  # places repeated within their own batch have been settled there
                 hit = np.repeat(sizes > 1, sizes) & ~repeated[order]
-            yield _marks(docs[order[hit]], places[order[hit]])
+            yield _replies(docs[order[hit]], places[order[hit]], buckets)
 
-    found = packed.repartitionById(buckets, F.col("bucket")).mapInArrow(settle, MARKS)
-    return found.groupBy("doc").agg(F.collect_list("places").alias("places"))
+    found = packed.repartitionById(buckets, F.col("bucket")).mapInArrow(settle, REPLIES)
+    return found.repartitionById(buckets, F.col("bucket")).mapInArrow(_by_document, "doc long, places binary")
 
 
-def _joined_places(parts: list[bytes] | None) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(parts or []), np.int32)).astype(np.int64)
+def _places(packed: bytes | None) -> np.ndarray:
+    return np.unique(np.frombuffer(packed or b"", np.int32)).astype(np.int64)
 
 
 def remove_repeated_passages(docs: DataFrame, rule: DifferenceCover | SparseSuffixes) -> DataFrame:
@@ -242,7 +274,7 @@ def remove_repeated_passages(docs: DataFrame, rule: DifferenceCover | SparseSuff
     that stay, joined by one space) and ``kept_sha256``.
     """
     width = rule.width
-    texts = docs.select(F.col("doc_id"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), F.col("text"))
+    texts = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), F.col("text"))
     buckets = bucket_count(texts, "text")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,10 +293,10 @@ def remove_repeated_passages(docs: DataFrame, rule: DifferenceCover | SparseSuff
                 for row in range(block.lo, block.hi):
                     a, b = block.first[row - block.lo : row - block.lo + 2]
                     if b - a >= width:
-                        anchored = _joined_places(marks[row])
+                        anchored = _places(marks[row])
                         starts = rule.candidates(b - a, anchored[anchored < b - a])
                         words = block.hashes[a:b]
-                        keys = np.stack([window_hashes(words, starts, width, base) for base in (0, 1)], axis=1)
+                        keys = np.hstack([halves(window_hashes(words, starts, width, base)) for base in (0, 1)])
                         found.append((np.full(len(starts), ids[row]), starts, keys))
             if found:
                 ids, places, keys = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -274,22 +306,21 @@ def remove_repeated_passages(docs: DataFrame, rule: DifferenceCover | SparseSuff
         for batch in batches:
             marks, rows = batch["places"].to_pylist(), []
             for text, later in zip(batch["text"].to_pylist(), marks, strict=True):
-                rows.append(_without(text, _joined_places(later), width))
+                rows.append(_without(text, _places(later), width))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             types = [pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.string(), pa.string()]
             yield pa.record_batch(
-                [batch["doc_id"], *[pa.array(list(c), t) for c, t in zip(columns, types, strict=True)]],
-                ["doc_id", "n_words", "n_removed", "removed", "kept_text", "kept_sha256"],
+                [batch["doc"], *[pa.array(list(c), t) for c, t in zip(columns, types, strict=True)]],
+                ["doc", "n_words", "n_removed", "removed", "kept_text", "kept_sha256"],
             )
 
-    width_keys = 1 if isinstance(rule, DifferenceCover) else 1 + rule.suffix_words // 2
-    anchored = _repeats(texts.mapInArrow(anchors, PACKED), buckets, width_keys, keep_first=False)
+    anchored = _repeats(texts.mapInArrow(anchors, PACKED), buckets, rule.key_numbers, keep_first=False)
     full = texts.join(anchored.hint("shuffle_hash"), "doc").select("doc", "text", "places")
-    later = _repeats(full.mapInArrow(windows, PACKED), buckets, 2, keep_first=True)
-    return texts.join(later.hint("shuffle_hash"), "doc", "left").select("doc_id", "text", "places").mapInArrow(
-        cut,
-        "doc_id long, n_words long, n_removed long, removed array<array<long>>, kept_text string, kept_sha256 string",
+    later = _repeats(full.mapInArrow(windows, PACKED), buckets, 3, keep_first=True)
+    done = texts.join(later.hint("shuffle_hash"), "doc", "left").select("doc", "text", "places").mapInArrow(
+        cut, "doc long, n_words long, n_removed long, removed array<array<long>>, kept_text string, kept_sha256 string"
     )
+    return done.select(F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), *done.columns[1:])
 
 
 def _without(text: str | None, starts: np.ndarray, width: int) -> tuple[int, int, list[list[int]], str, str]:
