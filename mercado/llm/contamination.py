@@ -124,7 +124,7 @@ def _covered(spans: str) -> Column:
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_hit`` (words inside a phrase), ``items`` (sorted) and ``contaminated`` per document."""
+    """``doc_id``, ``n_words``, ``n_hit`` (words inside a phrase), ``items`` (sorted), ``contaminated`` and ``text_key`` per document."""
     docs = docs.select("doc_id", "text")
     wanted = phrases(items)
     anchored = anchors(docs, wanted)
@@ -138,7 +138,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return sizes.join(written(hits, "hits"), same, "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        ((n_hit > 0) & (CONTAMINATED_ONE_IN * n_hit >= F.col("n_words"))).alias("contaminated"),
+        ((n_hit > 0) & (CONTAMINATED_ONE_IN * n_hit >= F.col("n_words"))).alias("contaminated"), "text_key",
     )
 
 

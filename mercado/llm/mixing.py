@@ -36,7 +36,7 @@ MOST_COPIES = 3
 BLOCK_ROWS = 20_000
 SEED = 4
 
-ROWS = "doc_id long, size long, source string, chance double, copies int, fallback long"
+ROWS = "doc_id long, text_key long, size long, source string, chance double, copies int, fallback long"
 
 
 def source_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
@@ -86,9 +86,9 @@ def _balance_block(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` (how often the mix takes it)."""
+    """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` (how often the mix takes it) and ``text_key``."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    rows = written(docs.select("doc_id", size.alias("size"), "source", F.xxhash64("doc_id", "text", F.lit(SEED)).alias("fallback")), "sizes")
+    rows = written(docs.select("doc_id", F.xxhash64("text").alias("text_key"), size.alias("size"), "source", F.xxhash64("doc_id", "text", F.lit(SEED)).alias("fallback")), "sizes")
     found = {r["source"]: (r["size"], r["n"]) for r in rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     targets = source_targets({name: words for name, (words, _) in found.items()})
     plan = []
@@ -99,7 +99,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     sources = docs.sparkSession.createDataFrame(plan, schema)
     same = F.col("source").eqNullSafe(F.col("name"))
 
-    waiting = rows.join(sources, same).select("doc_id", "size", "source", F.col("part").alias("chance"), F.col("whole").alias("copies"), "fallback")
+    waiting = rows.join(sources, same).select("doc_id", "text_key", "size", "source", F.col("part").alias("chance"), F.col("whole").alias("copies"), "fallback")
     waiting = waiting.withColumn("chance", F.when(F.col("size") > 0, F.col("chance")).otherwise(0.0))
     most = max([n for _, n in found.values()], default=0)
     settled = []
@@ -119,7 +119,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     last = F.when(F.pmod("fallback", F.lit(1 << 20)) / (1 << 20) < F.col("chance"), 1.0).otherwise(0.0)
     done = reduce(DataFrame.union, [*settled, waiting.withColumn("chance", last)])
     return done.join(sources, same).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("copies") + F.col("chance")).cast("int").alias("copies")
+        "doc_id", "source", "size", "source_size", "target", (F.col("copies") + F.col("chance")).cast("int").alias("copies"), "text_key"
     )
 
 

@@ -160,6 +160,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, predicted int")
 
 
+def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents, with all their columns, that the model takes for good ones."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scores(model, batch["text"]) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document, learned from the labelled ones that are not held out."""
     docs = read_table(spark, table_path(sf_dir, "documents"))

@@ -37,7 +37,7 @@ def test_matches_every_phrase_at_every_place(spark):
     table = spark.createDataFrame([("", i, t, "") for i, t in docs], DOCS).repartition(4)
     got = c.contamination(table, spark.createDataFrame(items, "item_id long, text string")).collect()
     key = lambda r: (r[0] is None, r[0] or 0, *map(str, r[1:]))
-    assert sorted(map(tuple, got), key=key) == sorted([(i, *brute_force(t, items)) for i, t in docs], key=key)
+    assert sorted((tuple(r[:5]) for r in got), key=key) == sorted([(i, *brute_force(t, items)) for i, t in docs], key=key)
 
 
 def test_proximity(spark):
