@@ -1,7 +1,8 @@
 """Decoding of saved endpoint responses, each a JSON array of records.
 
-A response body is parsed once into a VARIANT, which keeps every JSON type, so
-the decoder can tell an integer id from a quoted or fractional one.  Typed
+Each record of a response is parsed into a VARIANT of its own, which keeps every
+JSON type, so the decoder can tell an integer id from a quoted or fractional one,
+and a response may be as long as a string can be.  Typed
 fields are taken only when their JSON type is right.  Responses that cannot
 be used, and records without a usable id, go to a quarantine with the reason
 instead of disappearing.  All of it is native expressions over the payload
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 _INTEGER = "BIGINT"
 _TEXT = "STRING"
+# The parser's own limit for one string is 20 million characters.
+_WHOLE = {"maxStringLen": str(2**31 - 1)}
 
 
 def _json_type(value: Column) -> Column:
@@ -38,6 +41,18 @@ def _has_integer_id(record: Column) -> Column:
     return F.coalesce(_json_type(_field(record, "$.id")) == F.lit(_INTEGER), F.lit(False))
 
 
+def _array_items(body: Column) -> Column:
+    """The elements of a body that is one JSON array and nothing else, or NULL.
+
+    The parser stops after the first array, whatever follows.  Inside brackets, further
+    values become further elements; inside an object, other trailing text breaks it.
+    """
+    inside_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<variant>>", _WHOLE)
+    inside_object = F.from_json(F.concat(F.lit('{"r":'), body, F.lit("}")), "r array<variant>", _WHOLE)
+    alone = (F.size(inside_array) == 1) & inside_object["r"].isNotNull() & F.ltrim(body, F.lit(" \t\r\n")).startswith("[")
+    return F.when(alone, F.from_json(body, "array<variant>", _WHOLE))
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``records`` (array of variants, NULL when unusable) and ``reason`` to each payload.
 
@@ -45,8 +60,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     body that is missing or not a JSON array of objects, 'bad_id' when some
     record lacks an integer id, and NULL for a clean payload.
     """
-    doc = F.try_parse_json(F.col("body"))
-    items = F.try_variant_get(doc, "$", "array<variant>")
+    items = F.when(F.col("http_status") == 200, _array_items(F.col("body")))
     staged = F.col("_items")
     all_objects = F.forall(staged, _is_object)
     usable = (F.col("http_status") == 200) & staged.isNotNull() & F.coalesce(all_objects, F.lit(False))

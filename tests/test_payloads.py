@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from mercado import schemas
 from mercado.sources import http, payloads
 
@@ -58,6 +60,29 @@ def test_quarantine_names_each_failure(spark):
     ]
 
 
+def test_bodies_are_loaded_whole_or_not_at_all(spark):
+    # Made-up bodies: arrays with something after them, other values, and a very long string.
+    broken = [
+        '[{"id":1}][{"id":2}]', '[{"id":1}]<html>oops', '[{"id":1}],[{"id":2}]', '[{"id":1}] x', '[{"id":1}]}', '[{"id":1}],"a":[2]',
+        '{"id":1}', "[null]", "[1]", "null", "", '[{"id":1}', '"[]"', '[{"id":1}]]',
+    ]
+    rows = [(i, "posts", T, 200, "application/json", body) for i, body in enumerate(broken)]
+    rows += [(100, "posts", T, 200, "application/json", ' \n[{"id":5}]\r\n'), (101, "posts", T, 200, "application/json", "[]")]
+    table = spark.createDataFrame(rows, schemas.FEED_PAYLOADS)
+    found = payloads.parse_payloads(table)
+    assert {(r.payload_id, r.reason) for r in payloads.quarantine(found).collect()} == {(i, "unparsable") for i in range(len(broken))}
+    assert [(r.payload_id, r.id) for r in payloads.decode_posts(found).collect()] == [(100, 5)]
+
+
+def test_very_long_strings_are_loaded(spark):
+    body = F.concat(F.lit('[{"id":6,"title":"'), F.repeat(F.lit("x"), F.lit(20_000_001)), F.lit('"}]'))
+    table = spark.range(1).select(
+        F.col("id").alias("payload_id"), F.lit("posts").alias("endpoint"), F.lit(T).alias("fetched_at"), F.lit(200).alias("http_status"), body.alias("body")
+    )
+    posts = payloads.decode_posts(payloads.parse_payloads(table))
+    assert [tuple(r) for r in posts.select("id", F.length("title")).collect()] == [(6, 20_000_001)]
+
+
 def test_fetch_keeps_every_response_as_delivered(spark, tmp_path):
     good = tmp_path / "posts.json"
     good.write_text(POSTS_OK, encoding="utf-8")
