@@ -24,7 +24,7 @@ from functools import reduce
 from math import floor
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,11 +78,11 @@ def balance(sizes: list[int], chances: list[float], rng: np.random.Generator) ->
     return chances
 
 
-def _balance_block(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["fallback", "doc_id", "size"], kind="stable").reset_index(drop=True)
-    rng = np.random.default_rng([SEED, len(rows), int(rows["fallback"].iloc[0]) & (2**63 - 1)])
-    rows["chance"] = balance(rows["size"].tolist(), rows["chance"].tolist(), rng)
-    return rows.drop(columns="block")
+def _balance_block(rows: pa.Table) -> pa.Table:
+    rows = rows.drop_columns("block").sort_by([(c, "ascending") for c in ("fallback", "doc_id", "size")])
+    rng = np.random.default_rng([SEED, len(rows), rows["fallback"][0].as_py() & (2**63 - 1)])
+    chances = balance(rows["size"].to_pylist(), rows["chance"].to_pylist(), rng)
+    return rows.set_column(rows.column_names.index("chance"), "chance", pa.array(chances, pa.float64()))
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         counts = written(counts, "source-counts")
         own = F.ceil(F.col("count") / BLOCK_ROWS)
         dealt = waiting.filter("chance > 0").join(counts, same).withColumn("block", F.pmod("fallback", own)).drop("name", "count")
-        moved = written(dealt.groupBy("source", "block").applyInPandas(_balance_block, ROWS), "balanced")
+        moved = written(dealt.groupBy("source", "block").applyInArrow(_balance_block, ROWS), "balanced")
         settled += [waiting.filter("chance = 0"), moved.filter("chance in (0, 1)")]
         waiting = moved.filter("chance > 0 and chance < 1").withColumn("fallback", F.xxhash64("fallback"))
         if blocks == 1:

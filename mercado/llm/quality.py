@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 from mercado.llm.word_arrays import WordBlock, mix, word_blocks
 from mercado.sources.tables import read_table, table_path
 
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 3000
 BUCKETS = 1 << 15
 VECTOR = 8
-EPOCHS = 5
+EPOCHS = 8
 RATE = 0.25
 BYTE_RUNS = (3, 4, 5)
+# Shares are kept in half precision, scaled so that the smallest ones count.
+SHARE_SCALE = 1024
 
 _BYTE_FACTORS = np.random.default_rng(8).integers(1, 2**32, max(BYTE_RUNS), dtype=np.uint32) | np.uint32(1)
 
@@ -74,7 +76,7 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[tuple[np.ndarray, np.nd
 
 
 def ngram_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's buckets and their shares; every kind of n-gram weighs the same."""
+    """Each text's buckets and their scaled shares; every kind of n-gram weighs the same."""
     for rows, kinds in _blocks(texts):
         for row in range(rows):
             total = np.zeros(BUCKETS, dtype=np.float64)
@@ -83,7 +85,7 @@ def ngram_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 if len(part):
                     total += np.bincount(part, minlength=BUCKETS) / len(part) / len(kinds)
             used = np.flatnonzero(total)
-            yield used.astype(np.int32), total[used].astype(np.float32)
+            yield used.astype(np.uint16), (total[used] * SHARE_SCALE).astype(np.float16)
 
 
 def scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
@@ -108,7 +110,8 @@ def train(rows: list[tuple[np.ndarray, np.ndarray, int]]) -> QualityModel:
         return QualityModel(np.zeros(BUCKETS), 0.0)
     for _ in range(EPOCHS):
         for i in rng.permutation(len(rows)):
-            buckets, shares, label = rows[i]
+            buckets, scaled, label = rows[i]
+            shares = scaled.astype(np.float64) / SHARE_SCALE
             hidden = shares @ vectors[buckets]
             logits = out @ hidden + bias
             chance = np.exp(logits - logits.max())
@@ -132,7 +135,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from up to TRAINING_ROWS labelled documents outside the held-out third.
 
     The rows are chosen by a hash of their id, so every run learns from the same ones.
-    A text reaches the session as its n-gram shares, 256 KB at most.
+    A text reaches the session as its n-gram shares, 128 KB at most.
     """
     known = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1) & ~held_out())
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(TRAINING_ROWS)
@@ -144,9 +147,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
             yield pa.record_batch([*columns, batch["quality"], batch["doc_id"]], ["buckets", "shares", "quality", "doc_id"])
 
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", F.col("quality").cast("int").alias("quality"), "doc_id")
-    rows = texts.mapInArrow(shares, "buckets binary, shares binary, quality int, doc_id long").toArrow().to_pylist()
+    rows = texts.mapInArrow(shares, "buckets binary, shares binary, quality int, doc_id long").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["buckets"], r["shares"]))
-    return train([(np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32), r["quality"]) for r in rows])
+    return train([(np.frombuffer(r["buckets"], np.uint16), np.frombuffer(r["shares"], np.float16), r["quality"]) for r in rows])
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -23,7 +23,6 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -125,9 +124,9 @@ def write_token_shards(docs: DataFrame, ranks: bytes, folder: str, tokens: int =
     for part in sorted(counts):
         before[part + 1 :] += counts[part]
 
-    @F.pandas_udf("long")
-    def slot(part: pd.Series, number: pd.Series) -> pd.Series:
-        return pd.Series(slots(before[part.to_numpy()] + number.to_numpy(), total, key))
+    @F.arrow_udf("long")
+    def slot(part: pa.Array, number: pa.Array) -> pa.Array:
+        return pa.array(slots(before[part.to_numpy()] + number.to_numpy(), total, key))
 
     stride = 2 * tokens + 1
     per_shard = max(1, SHARD_BYTES // stride)

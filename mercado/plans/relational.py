@@ -69,6 +69,7 @@ def run_relational_job(
     check_negative: bool = False,
     orders_df: DataFrame | None = None,
     database: tuple[str, dict[str, str]] | None = None,
+    database_writers: int | None = None,
 ) -> RelationalRun:
     """Run extract, transform, load and validate; return the run's locations and counts.
 
@@ -76,7 +77,8 @@ def run_relational_job(
     carries the same ``processed_at``.  ``orders_df`` replaces the
     ``shop_orders`` relation (the incremental job passes the merged orders).
     With ``database`` given as ``(jdbc_url, options)``, the load also
-    replaces the three tables of the same names in that database.
+    replaces the three tables of the same names in that database, over at most
+    ``database_writers`` connections at once.
     """
     run = RelationalRun(target_dir, now or read_clock())
     src_orders, customers, products = read_relations(spark, source_dir)

@@ -12,39 +12,6 @@ arguments, never constants.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    DataType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructType,
-    TimestampNTZType,
-)
-
-# Declared column types of the published tables, in Spark SQL type names that
-# the JDBC dialect maps to the database's types.  Text columns take the
-# dialect's unbounded text type, so no value is ever truncated.
-_SQL_TYPES = {
-    LongType(): "BIGINT",
-    IntegerType(): "INT",
-    DoubleType(): "DOUBLE",
-    TimestampNTZType(): "TIMESTAMP",
-}
-
-
-def column_types(schema: StructType) -> str:
-    """``createTableColumnTypes`` text for the non-text columns of ``schema``."""
-
-    def sql_type(t: DataType) -> str:
-        if t not in _SQL_TYPES:
-            raise ValueError(f"no database type for {t.simpleString()}")
-        return _SQL_TYPES[t]
-
-    return ", ".join(
-        f"{f.name} {sql_type(f.dataType)}" for f in schema.fields if f.dataType != StringType()
-    )
-
 
 def read_query(
     spark: SparkSession,
@@ -75,18 +42,20 @@ def replace_db_table(
     url: str,
     table: str,
     options: dict[str, str],
-    writers: int = 8,
+    writers: int | None = None,
     batch_size: int = 10000,
 ) -> None:
-    """Drop and recreate ``table`` with ``df``'s declared types, then insert from ``writers`` tasks."""
+    """Drop and recreate ``table``, then insert from every partition of ``df``.
+
+    ``writers`` bounds the number of connections at once, where the database needs that.
+    """
     (
-        df.coalesce(writers)
+        (df.coalesce(writers) if writers else df)
         .write.format("jdbc")
         .mode("overwrite")
         .option("url", url)
         .option("dbtable", table)
         .option("truncate", "false")
-        .option("createTableColumnTypes", column_types(df.schema))
         .option("batchsize", str(batch_size))
         .option("isolationLevel", "READ_COMMITTED")
         .options(**options)
@@ -95,7 +64,7 @@ def replace_db_table(
 
 
 def load_relational_outputs(
-    tables: dict[str, DataFrame], url: str, options: dict[str, str], writers: int = 8
+    tables: dict[str, DataFrame], url: str, options: dict[str, str], writers: int | None = None
 ) -> None:
     """Replace each named destination table (``orders_clean`` and the summaries)."""
     for name, df in tables.items():
@@ -103,4 +72,5 @@ def load_relational_outputs(
 
 
 def read_db_table(spark: SparkSession, url: str, table: str, options: dict[str, str]) -> DataFrame:
-    return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**options).load()
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    return reader.option("preferTimestampNTZ", "true").options(**options).load()

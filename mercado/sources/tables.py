@@ -31,15 +31,6 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name), schemas.SOURCES[name])
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` at ``path``, replacing rows and schema of any earlier table there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def register_views(spark: SparkSession, folder: str, names: list[str]) -> None:
-    """Expose source relations as temporary views for SQL."""
-    for name in names:
-        read_source(spark, folder, name).createOrReplaceTempView(name)
+    df.write.mode("overwrite").parquet(path)
