@@ -6,10 +6,8 @@ stored state of its order only when its sequence number is greater than the
 one already applied, so late and re-delivered rows never undo a newer change
 and applying a batch twice changes nothing.
 
-State rows keep ``applied_seq`` and a ``deleted`` tombstone, so a late update
-that is older than a delete cannot bring the order back.  Rows are spread over
-a fixed number of hash buckets of ``order_id``; a batch of changes rewrites
-only the buckets it touches.
+Versions keep ``applied_seq`` and a ``deleted`` tombstone, so a late update
+that is older than a delete cannot bring the order back.
 """
 
 from __future__ import annotations
@@ -19,29 +17,22 @@ from pyspark.sql import functions as F
 
 IMAGE_COLUMNS = ["customer_id", "product_id", "quantity", "discount_pct", "order_date", "status"]
 ORDER_COLUMNS = ["order_id", *IMAGE_COLUMNS]
-STATE_COLUMNS = [*ORDER_COLUMNS, "applied_seq", "deleted", "bucket"]
 
 # Sequence number of rows loaded from the orders relation: older than any change.
 BASE_SEQ = -(2**63)
 
 
-def bucket_of(order_id: Column, buckets: int) -> Column:
-    """Stable hash bucket of an order id, ``0..buckets-1``."""
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
-
-
-def initial_state(orders: DataFrame, buckets: int) -> DataFrame:
-    """State rows for the orders relation, before any change is applied."""
+def initial_state(orders: DataFrame) -> DataFrame:
+    """Versions for the orders relation, before any change is applied."""
     return orders.select(
         *ORDER_COLUMNS,
         F.lit(BASE_SEQ).cast("long").alias("applied_seq"),
         F.lit(False).alias("deleted"),
-        bucket_of(F.col("order_id"), buckets).alias("bucket"),
     )
 
 
-def latest_changes(changes: DataFrame, buckets: int) -> DataFrame:
-    """The change with the greatest sequence number of each order, as a state row.
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The change with the greatest sequence number of each order, as a version.
 
     ``max_by`` is a partial aggregate, so an order with very many changes is
     reduced map-side before the shuffle.  Rows sharing a sequence number are
@@ -54,40 +45,18 @@ def latest_changes(changes: DataFrame, buckets: int) -> DataFrame:
         *[F.col(f"c.{c}").alias(c) for c in IMAGE_COLUMNS],
         F.col("c.change_seq").alias("applied_seq"),
         (F.col("c.op") == F.lit("delete")).alias("deleted"),
-        bucket_of(F.col("order_id"), buckets).alias("bucket"),
     )
 
 
-def merge_state(current: DataFrame, latest: DataFrame, buckets: int) -> DataFrame:
-    """State after applying ``latest`` changes to ``current`` state rows.
+def newest_versions(versions: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """The given columns of each order's version with the greatest sequence number.
 
-    A delete keeps a tombstone with its image cleared.  Each order has at most
-    one row on either side, so there is nothing to combine map-side; the rows
-    are shuffled once by bucket, which also satisfies the grouping by order
-    and lets each task write whole buckets (one file per bucket).
+    Versions of one order are reduced map-side, like its changes.
     """
-    both = current.select(*STATE_COLUMNS).unionByName(latest.select(*STATE_COLUMNS))
-    row = F.struct(*[F.col(c) for c in STATE_COLUMNS if c not in ("order_id", "bucket")])
-    winner = (
-        both.repartition(buckets, "bucket")
-        .groupBy("bucket", "order_id")
-        .agg(F.max_by(row, F.col("applied_seq")).alias("s"))
-    )
-    cleared = {c: F.when(~F.col("s.deleted"), F.col(f"s.{c}")).alias(c) for c in IMAGE_COLUMNS}
-    return winner.select(
-        "order_id",
-        *[cleared[c] for c in IMAGE_COLUMNS],
-        F.col("s.applied_seq").alias("applied_seq"),
-        F.col("s.deleted").alias("deleted"),
-        "bucket",
-    )
+    row = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return versions.groupBy("order_id").agg(F.max_by(row, F.col("applied_seq")).alias("v")).select("v.*")
 
 
 def live_orders(state: DataFrame) -> DataFrame:
-    """The orders table: state rows that are not deleted, order columns only."""
+    """The orders table: versions that are not deleted, order columns only."""
     return state.where(~F.col("deleted")).select(*ORDER_COLUMNS)
-
-
-def dedup_changes(changes: DataFrame) -> DataFrame:
-    """One row per change sequence number (copies of a change are identical)."""
-    return changes.dropDuplicates(["change_seq"])

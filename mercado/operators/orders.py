@@ -104,7 +104,7 @@ def filter_negative_total(table: DataFrame) -> DataFrame:
 def dropped_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders the star join drops, with the first reason that applies.
 
-    Two left anti joins find unknown keys; each shuffles only the key column
+    Two left joins find unknown keys; each shuffles only the key column
     of the dimension, and the order side keeps its partitioning.
     """
     keys = orders.select("order_id", "customer_id", "product_id")

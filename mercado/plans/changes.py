@@ -1,161 +1,104 @@
 """Keeping the orders table, ``orders_clean`` and both summaries current from the change log.
 
-An :class:`OrderStore` is a folder of four bucketed Parquet tables:
-
-* ``orders_state``: order rows with the sequence number of the change that
-  last set them, and tombstones of deleted orders;
-* ``orders_clean``: the relational job's priced rows of the live orders;
-* ``partials_by_category`` and ``partials_by_city``: per bucket and group,
-  order count, exact revenue in cents and number of non-null totals.
-
-:func:`apply_changes` merges one batch of changes.  It rewrites only the
-buckets the batch touches: state rows by sequence number, then their
-``orders_clean`` rows, then their summary partials, each written with dynamic
-partition overwrite from a reliable checkpoint.  Every step is a function of
-the bucket's content, so rerunning a batch after a stop gives the same
-tables and never applies a change twice.  Published summaries sum the small
-partials tables.
+An :class:`OrderStore` is a Parquet table of order versions that only grows:
+every version holds the order's columns, the sequence number of the change
+that set it, a tombstone flag and its priced ``orders_clean`` rows.  Readers
+take the version with the greatest sequence number of each order.
+
+:func:`apply_changes` appends one version per changed order and touches
+nothing else, so a small batch is a small write at any table size.  A stop at
+any point loses nothing: versions already appended stay valid, and a rerun
+appends equal ones, of which readers see one.
+
+:func:`compact_if_grown` writes the newest versions to a new folder once old
+ones outnumber them.  Which folder counts, and how far the log was read, is
+one row of the small ``commits`` table, appended after everything it speaks
+of is complete.  One job at a time writes to a store.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from mercado import functions as mf
 from mercado import schemas
 from mercado.functions import read_clock
-from mercado.operators import changes, checks, orders
+from mercado.operators import changes, checks, orders, summaries
 from mercado.runtime import new_run_dir
 from mercado.sources.tables import read_source
 
-DEFAULT_BUCKETS = 32
+COMMIT = "number long, folder string, base_rows long, read_upto timestamp_ntz"
+# Compact when the store holds so many versions per order of its last compaction.
+VERSIONS_PER_ORDER = 2
 
 
-def session_buckets(spark: SparkSession) -> int:
-    """Bucket count for a new store: the session's shuffle partition count.
-
-    A session sized for its data (``spark.sql.shuffle.partitions`` set so a
-    shuffle partition fits a task) gives buckets of the same size.
-    """
-    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-@dataclass
+@dataclass(frozen=True)
 class OrderStore:
-    """Locations of the incrementally maintained tables.
-
-    The bucket count is fixed when the store is created and recorded in its
-    ``_layout``; :meth:`open` reads it back, so a store is never merged with
-    another count (orders would land in the wrong buckets).  Choose it so a
-    bucket holds about a gigabyte of state: the merge runs one task per
-    touched bucket.
-    """
+    """Where the order versions and their commits lie."""
 
     root: str
-    buckets: int = DEFAULT_BUCKETS
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def record_layout(self, spark: SparkSession) -> None:
-        spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").json(self.path("_layout"))
 
-    @classmethod
-    def open(cls, spark: SparkSession, root: str) -> OrderStore:
-        """An existing store, with the bucket count it was created with."""
-        layout = spark.read.schema("buckets int").json(f"{root.rstrip('/')}/_layout").first()
-        return cls(root, layout["buckets"])
+def last_commit(spark: SparkSession, store: OrderStore) -> Row | None:
+    """The newest commit, or None for a store that was never filled."""
+    try:
+        commits = spark.read.schema(COMMIT).parquet(store.path("commits"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return commits.orderBy(F.desc("number")).first()
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    # Only the bucket partitions present in df are replaced.
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+def _commit(spark: SparkSession, store: OrderStore, folder: str, base_rows: int, read_upto: dt.datetime | None) -> None:
+    last = last_commit(spark, store)
+    row = (last["number"] + 1 if last else 0, folder, base_rows, read_upto)
+    spark.createDataFrame([row], COMMIT).coalesce(1).write.mode("append").parquet(store.path("commits"))
 
 
-def _read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("bucket").isin(buckets))
+def _versions(spark: SparkSession, store: OrderStore) -> DataFrame:
+    return spark.read.parquet(store.path(last_commit(spark, store)["folder"]))
 
 
-def _bucket_markers(state: DataFrame, like: DataFrame) -> DataFrame:
-    """One all-NULL row per bucket of ``state``, shaped as ``like``.
+def _new_base(spark: SparkSession, store: OrderStore, versions: DataFrame, read_upto: dt.datetime | None) -> None:
+    folder = f"versions-{uuid.uuid4().hex}"
+    versions.write.parquet(store.path(folder))
+    _commit(spark, store, folder, spark.read.parquet(store.path(folder)).count(), read_upto)
 
-    Dynamic partition overwrite replaces only the buckets that receive rows;
-    the marker makes every rewritten bucket receive one, so a bucket whose
-    orders were all deleted is emptied instead of keeping stale rows.
-    Readers skip markers (their key is NULL).
-    """
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields if f.name != "bucket"]
-    return state.select("bucket").distinct().select(*nulls, "bucket")
 
-
-def _clean_rows(
-    state: DataFrame, customers: DataFrame, products: DataFrame, now: dt.datetime, buckets: int
+def _priced(
+    versions: DataFrame, customers: DataFrame | None, products: DataFrame | None, now: dt.datetime | None
 ) -> DataFrame:
-    live = state.where(~F.col("deleted")).select(*changes.ORDER_COLUMNS, "bucket")
-    clean = orders.build_orders_clean(live.drop("bucket"), customers, products, now)
-    rows = clean.withColumn("bucket", changes.bucket_of(F.col("order_id"), buckets))
-    return rows.unionByName(_bucket_markers(state, rows))
-
-
-def _partials(clean: DataFrame, key: str) -> DataFrame:
-    # Marker rows (NULL order_id) keep every rewritten bucket present, with a
-    # NULL key and zero orders, which the summary readers drop.
-    is_order = F.col("order_id").isNotNull()
-    return (
-        clean.where(F.col(key).isNotNull() | ~is_order)
-        .groupBy("bucket", F.when(is_order, F.col(key)).alias(key))
-        .agg(
-            F.count_if(is_order).cast("long").alias("total_orders"),
-            mf.sum_cents(F.col("total")).alias("cents"),
-            F.count("total").alias("n_totals"),
-        )
-    )
-
-
-def _rebuild_derived(
-    spark: SparkSession,
-    store: OrderStore,
-    state: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    now: dt.datetime,
-    buckets: list[int] | None = None,
-) -> None:
-    """Rewrite ``orders_clean`` of the buckets in ``state``, then their summary partials.
-
-    The partials are computed from ``orders_clean`` as written, so the priced
-    rows are computed once and the written table cuts the lineage.
-    """
-    _write_buckets(_clean_rows(state, customers, products, now, store.buckets), store.path("orders_clean"))
-    clean = spark.read.parquet(store.path("orders_clean"))
-    if buckets is not None:
-        clean = clean.where(F.col("bucket").isin(buckets))
-    _write_buckets(_partials(clean, "category"), store.path("partials_by_category"))
-    _write_buckets(_partials(clean, "city"), store.path("partials_by_city"))
+    """Attach ``clean``: the ``orders_clean`` rows of each live order (none if the star join drops it)."""
+    row = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ORDERS_CLEAN.fields])
+    if customers is None or products is None:
+        kind = f"array<{schemas.ORDERS_CLEAN.simpleString()}>"
+        return versions.withColumn("clean", F.lit(None).cast(kind))
+    clean = orders.build_orders_clean(changes.live_orders(versions), customers, products, now or read_clock())
+    return versions.join(clean.groupBy("order_id").agg(F.collect_list(row).alias("clean")), "order_id", "left")
 
 
 def bootstrap(
     spark: SparkSession,
     store: OrderStore,
     orders_df: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
+    customers: DataFrame | None = None,
+    products: DataFrame | None = None,
     now: dt.datetime | None = None,
 ) -> None:
-    """Create the store from the orders relation (a full load, done once)."""
-    store.record_layout(spark)
-    _write_buckets(changes.initial_state(orders_df, store.buckets), store.path("orders_state"))
-    state = spark.read.parquet(store.path("orders_state"))
-    _rebuild_derived(spark, store, state, customers, products, now or read_clock())
+    """Fill the store from the orders relation (a full load), replacing what it held.
+
+    Without ``customers`` and ``products`` the store keeps orders only.
+    """
+    _new_base(spark, store, _priced(changes.initial_state(orders_df), customers, products, now), None)
 
 
 def apply_changes(
@@ -165,65 +108,51 @@ def apply_changes(
     customers: DataFrame | None = None,
     products: DataFrame | None = None,
     now: dt.datetime | None = None,
-) -> int:
-    """Merge one batch of changes; return the number of buckets rewritten.
+) -> None:
+    """Merge one batch of changes by appending the newest version of each changed order."""
+    versions = _priced(changes.latest_changes(change_rows), customers, products, now)
+    versions.write.mode("append").parquet(store.path(last_commit(spark, store)["folder"]))
 
-    With ``customers`` and ``products`` given, ``orders_clean`` and the summary
-    partials of the touched buckets are rebuilt too.
-    """
-    latest = changes.latest_changes(change_rows, store.buckets).checkpoint()
-    # At most store.buckets small integers reach the driver.
-    touched = sorted(r["bucket"] for r in latest.select("bucket").distinct().collect())
-    if not touched:
-        return 0
-    current = _read_buckets(spark, store.path("orders_state"), touched)
-    merged = changes.merge_state(current, latest, store.buckets).checkpoint()
-    _write_buckets(merged, store.path("orders_state"))
-    if customers is not None and products is not None:
-        merged = _read_buckets(spark, store.path("orders_state"), touched)
-        _rebuild_derived(spark, store, merged, customers, products, now or read_clock(), touched)
-    return len(touched)
+
+def compact_if_grown(spark: SparkSession, store: OrderStore) -> bool:
+    """Leave outdated versions behind once they outnumber the current ones; tells whether it did."""
+    last, versions = last_commit(spark, store), _versions(spark, store)
+    # Without columns to read, the count comes from the Parquet footers.
+    if versions.count() <= VERSIONS_PER_ORDER * max(last["base_rows"], 1):
+        return False
+    _new_base(spark, store, changes.newest_versions(versions, {c: F.col(c) for c in versions.columns}), last["read_upto"])
+    return True
 
 
 def read_orders(spark: SparkSession, store: OrderStore) -> DataFrame:
     """The live orders table, shaped as ``shop_orders``."""
-    state = spark.read.parquet(store.path("orders_state"))
-    return changes.live_orders(state).select(
+    columns = {c: F.col(c) for c in [*changes.ORDER_COLUMNS, "deleted"]}
+    return changes.live_orders(changes.newest_versions(_versions(spark, store), columns)).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SHOP_ORDERS.fields]
     )
 
 
+def _read_clean(spark: SparkSession, store: OrderStore, columns: list[str]) -> DataFrame:
+    def wanted(row: Column) -> Column:
+        return F.struct(*[row[c].alias(c) for c in columns])
+
+    # Only the wanted fields are shuffled to find each order's newest version.
+    newest = changes.newest_versions(
+        _versions(spark, store), {"order_id": F.col("order_id"), "clean": F.transform("clean", wanted)}
+    )
+    return newest.select(F.inline("clean"))
+
+
 def read_orders_clean(spark: SparkSession, store: OrderStore) -> DataFrame:
-    clean = spark.read.parquet(store.path("orders_clean")).where(F.col("order_id").isNotNull())
-    return clean.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ORDERS_CLEAN.fields])
+    return _read_clean(spark, store, schemas.ORDERS_CLEAN.names)
 
 
 def read_summary_by_category(spark: SparkSession, store: OrderStore) -> DataFrame:
-    """Category summary from the partials: counts, exact revenue, half-even mean."""
-    p = spark.read.parquet(store.path("partials_by_category"))
-    agg = p.groupBy("category").agg(
-        F.sum("total_orders").cast("long").alias("total_orders"),
-        F.sum("cents").alias("cents"),
-        F.sum("n_totals").alias("n"),
-    )
-    return agg.where(F.col("total_orders") > 0).select(
-        "category",
-        "total_orders",
-        mf.cents_to_money(F.coalesce(F.col("cents"), F.lit(0).cast("long"))).alias("revenue"),
-        mf.mean_cents_half_even(F.col("cents"), F.col("n")).alias("avg_ticket"),
-    )
+    return summaries.summary_by_category(_read_clean(spark, store, ["category", "total"]))
 
 
 def read_summary_by_city(spark: SparkSession, store: OrderStore) -> DataFrame:
-    p = spark.read.parquet(store.path("partials_by_city"))
-    agg = p.groupBy("city").agg(
-        F.sum("total_orders").cast("long").alias("total_orders"), F.sum("cents").alias("cents")
-    )
-    return agg.where(F.col("total_orders") > 0).select(
-        "city",
-        "total_orders",
-        mf.cents_to_money(F.coalesce(F.col("cents"), F.lit(0).cast("long"))).alias("revenue"),
-    )
+    return summaries.summary_by_city(_read_clean(spark, store, ["city", "total"]))
 
 
 def check_not_empty(spark: SparkSession, store: OrderStore) -> list[tuple[str, int, bool]]:
@@ -231,74 +160,56 @@ def check_not_empty(spark: SparkSession, store: OrderStore) -> list[tuple[str, i
 
 
 def run_incremental(
-    spark: SparkSession, source_dir: str, store: OrderStore, now: dt.datetime | None = None
+    spark: SparkSession, source_dir: str, store: OrderStore, now: dt.datetime | None = None, priced: bool = True
 ) -> OrderStore:
-    """Bootstrap the store from the source orders, then merge the whole change log."""
-    customers = read_source(spark, source_dir, "shop_customers")
-    products = read_source(spark, source_dir, "shop_products")
-    bootstrap(spark, store, read_source(spark, source_dir, "shop_orders"), customers, products, now)
-    apply_changes(spark, store, read_source(spark, source_dir, "order_changes"), customers, products, now)
-    check_not_empty(spark, store)
+    """Merge the changes that arrived since the last run; the first run loads the orders relation.
+
+    The log is followed by arrival time, not by sequence number, so late
+    changes with lower numbers still count.  Rows with the last run's newest
+    arrival time, or with none, are merged again, which changes nothing.
+    """
+    dims = [read_source(spark, source_dir, name) for name in ("shop_customers", "shop_products")] if priced else []
+    if last_commit(spark, store) is None:
+        bootstrap(spark, store, read_source(spark, source_dir, "shop_orders"), *dims, now=now)
+    last = last_commit(spark, store)
+    log = read_source(spark, source_dir, "order_changes")
+    if last["read_upto"] is not None:
+        log = log.where(F.col("received_at").isNull() | (F.col("received_at") >= F.lit(last["read_upto"]).cast("timestamp_ntz")))
+    newest = log.agg(F.max("received_at")).first()[0]
+    apply_changes(spark, store, log, *dims, now=now)
+    _commit(spark, store, last["folder"], last["base_rows"], newest or last["read_upto"])
+    compact_if_grown(spark, store)
+    if priced:
+        check_not_empty(spark, store)
     return store
 
 
 # --- queries ----------------------------------------------------------------
 
 
-def _merged_store(spark: SparkSession, source_dir: str, derived: bool) -> OrderStore:
-    store = OrderStore(new_run_dir(spark, "order-store"), session_buckets(spark))
-    orders_df = read_source(spark, source_dir, "shop_orders")
-    if derived:
-        return run_incremental(spark, source_dir, store)
-    store.record_layout(spark)
-    _write_buckets(changes.initial_state(orders_df, store.buckets), store.path("orders_state"))
-    apply_changes(spark, store, read_source(spark, source_dir, "order_changes"))
-    return store
-
-
 def order_changes_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_orders(spark, _merged_store(spark, source_dir, derived=False))
+    store = OrderStore(new_run_dir(spark, "order-store"))
+    return read_orders(spark, run_incremental(spark, source_dir, store, priced=False))
 
 
 def relational_etl_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_orders_clean(spark, _merged_store(spark, source_dir, derived=True))
+    store = OrderStore(new_run_dir(spark, "order-store"))
+    return read_orders_clean(spark, run_incremental(spark, source_dir, store))
 
 
 def stream_ready_store(spark: SparkSession, source_dir: str, derived: bool) -> OrderStore:
-    """A store bootstrapped from the source orders, ready to take a change stream."""
-    store = OrderStore(new_run_dir(spark, "order-store"), session_buckets(spark))
-    customers = read_source(spark, source_dir, "shop_customers")
-    products = read_source(spark, source_dir, "shop_products")
-    orders_df = read_source(spark, source_dir, "shop_orders")
-    if derived:
-        bootstrap(spark, store, orders_df, customers, products)
-    else:
-        store.record_layout(spark)
-        _write_buckets(changes.initial_state(orders_df, store.buckets), store.path("orders_state"))
+    """A store filled from the source orders, ready to take a change stream."""
+    store = OrderStore(new_run_dir(spark, "order-store"))
+    dims = [read_source(spark, source_dir, name) for name in ("shop_customers", "shop_products")] if derived else []
+    bootstrap(spark, store, read_source(spark, source_dir, "shop_orders"), *dims)
     return store
 
 
 def relational_orders_from_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full relational job run on the merged orders, for comparison with the store."""
-    store = _merged_store(spark, source_dir, derived=False)
     return orders.build_orders_clean(
-        read_orders(spark, store),
+        order_changes_merge(spark, source_dir),
         read_source(spark, source_dir, "shop_customers"),
         read_source(spark, source_dir, "shop_products"),
         read_clock(),
     )
-
-
-__all__ = [
-    "OrderStore",
-    "apply_changes",
-    "bootstrap",
-    "order_changes_merge",
-    "read_orders",
-    "read_orders_clean",
-    "read_summary_by_category",
-    "read_summary_by_city",
-    "relational_etl_incremental",
-    "run_incremental",
-    "stream_ready_store",
-]

@@ -2,7 +2,7 @@
 
 * :func:`start_change_merge`: each micro-batch of changes is merged into an
   :class:`~mercado.plans.changes.OrderStore` (and, with the dimension tables
-  given, into its ``orders_clean`` and summary partials).  The merge keeps the
+  given, into its ``orders_clean`` rows).  The merge keeps the
   change with the greatest ``change_seq`` per order, so arrival order, late
   rows and a batch re-run after a restart all give the same tables.
 * :func:`start_change_dedup`: one copy of each change, appended through the
@@ -41,6 +41,7 @@ def start_change_merge(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         change_plan.apply_changes(spark, store, batch, customers, products)
+        change_plan.compact_if_grown(spark, store)
 
     return run_available(change_stream.writeStream.foreachBatch(merge_batch), checkpoint)
 

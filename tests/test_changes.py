@@ -5,15 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_result
 from mercado import schemas
-from mercado.operators import changes
 from mercado.plans import changes as change_plan
 from mercado.plans import changes_sql
 from mercado.runtime import new_run_dir
-from mercado.sources.tables import read_source
+from mercado.sources.tables import read_source, table_path
 
 D = dt.date(2024, 1, 1)
 T = dt.datetime(2024, 1, 1, 10, 0)
@@ -25,11 +25,9 @@ def change(seq, op, order_id, qty=1, status="pendiente"):
     return (seq, op, T, T, order_id, *image)
 
 
-def store_with(spark, orders_rows, buckets=4):
-    store = change_plan.OrderStore(new_run_dir(spark, "test-store"), buckets)
-    orders_df = spark.createDataFrame(orders_rows, schemas.SHOP_ORDERS)
-    store.record_layout(spark)
-    changes.initial_state(orders_df, buckets).write.partitionBy("bucket").parquet(store.path("orders_state"))
+def store_with(spark, orders_rows):
+    store = change_plan.OrderStore(new_run_dir(spark, "test-store"))
+    change_plan.bootstrap(spark, store, spark.createDataFrame(orders_rows, schemas.SHOP_ORDERS))
     return store
 
 
@@ -55,18 +53,15 @@ def test_reinsert_after_delete_and_repeated_batches(spark):
     )
     change_plan.apply_changes(spark, store, log)
     first = live(spark, store)
-    reopened = change_plan.OrderStore.open(spark, store.root)
-    assert reopened.buckets == store.buckets
-    change_plan.apply_changes(spark, reopened, log)
+    change_plan.apply_changes(spark, store, log)
     assert live(spark, store) == first == [(1, 1, 1, 4, P, D, "pendiente"), (9, 1, 1, 1, P, D, "pendiente")]
 
 
 def test_batches_in_any_order_equal_the_whole_log(spark, odd_dir):
     orders_df = read_source(spark, odd_dir, "shop_orders")
     log = read_source(spark, odd_dir, "order_changes")
-    store = change_plan.OrderStore(new_run_dir(spark, "test-store"), 8)
-    store.record_layout(spark)
-    changes.initial_state(orders_df, 8).write.partitionBy("bucket").parquet(store.path("orders_state"))
+    store = change_plan.OrderStore(new_run_dir(spark, "test-store"))
+    change_plan.bootstrap(spark, store, orders_df)
     part = F.pmod(F.xxhash64("change_seq", F.lit(3)), F.lit(3))
     for i in (2, 0, 1):
         change_plan.apply_changes(spark, store, log.where(part == i))
@@ -77,13 +72,13 @@ def test_batches_in_any_order_equal_the_whole_log(spark, odd_dir):
 
 
 def test_incremental_clean_rows_equal_a_full_rebuild(spark, odd_dir):
-    store = change_plan.run_incremental(spark, odd_dir, change_plan.OrderStore(new_run_dir(spark, "inc"), 8))
+    store = change_plan.run_incremental(spark, odd_dir, change_plan.OrderStore(new_run_dir(spark, "inc")))
     got = change_plan.read_orders_clean(spark, store).drop("processed_at").toPandas()
     want = change_plan.relational_orders_from_log(spark, odd_dir).drop("processed_at").toPandas()
     assert_same_rows(got, want)
 
 
-def test_deleting_every_order_of_a_bucket_empties_its_derived_rows(spark):
+def test_deleted_orders_leave_the_derived_rows(spark):
     customers = spark.createDataFrame(
         [(1, "Ana", "ana@example.com", "Cali")], "customer_id bigint, name string, email string, city string"
     )
@@ -91,7 +86,7 @@ def test_deleting_every_order_of_a_bucket_empties_its_derived_rows(spark):
         [(1, "Mouse", "Periféricos", decimal.Decimal("10.00"))],
         "product_id bigint, name string, category string, price decimal(10,2)",
     )
-    store = change_plan.OrderStore(new_run_dir(spark, "test-store"), 64)
+    store = change_plan.OrderStore(new_run_dir(spark, "test-store"))
     orders_df = spark.createDataFrame([(1, 1, 1, 2, P, D, "entregado"), (2, 1, 1, 1, P, D, "entregado")], schemas.SHOP_ORDERS)
     change_plan.bootstrap(spark, store, orders_df, customers, products)
     log = spark.createDataFrame([change(5, "delete", 1)], schemas.ORDER_CHANGES)
@@ -104,3 +99,48 @@ def test_deleting_every_order_of_a_bucket_empties_its_derived_rows(spark):
     change_plan.apply_changes(spark, store, spark.createDataFrame([change(6, "delete", 2)], schemas.ORDER_CHANGES), customers, products)
     assert change_plan.read_orders_clean(spark, store).count() == 0
     assert change_plan.read_summary_by_city(spark, store).count() == 0
+
+
+def test_a_stop_before_the_commit_and_a_second_load_change_nothing(spark, monkeypatch):
+    rows = [(i, 1, 1, 1, P, D, "entregado") for i in range(20)]
+    store = store_with(spark, rows)
+    change_plan.apply_changes(spark, store, spark.createDataFrame([change(1, "delete", 3)], schemas.ORDER_CHANGES))
+    before = live(spark, store)
+    assert len(before) == 19
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(change_plan, "_commit", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            change_plan.bootstrap(spark, store, spark.createDataFrame(rows, schemas.SHOP_ORDERS))
+    assert live(spark, store) == before
+    change_plan.bootstrap(spark, store, spark.createDataFrame(rows, schemas.SHOP_ORDERS))
+    assert live(spark, store) == sorted(rows)
+
+
+def test_a_second_run_appends_only_what_arrived_since(spark, tmp_path, odd_dir):
+    for name in ("shop_orders", "shop_customers", "shop_products"):
+        read_source(spark, odd_dir, name).write.parquet(table_path(str(tmp_path), name))
+    log, path = read_source(spark, odd_dir, "order_changes"), table_path(str(tmp_path), "order_changes")
+    log.write.parquet(path)
+    store = change_plan.run_incremental(spark, str(tmp_path), change_plan.OrderStore(str(tmp_path / "store")))
+    folder = store.path(change_plan.last_commit(spark, store)["folder"])
+    first = spark.read.parquet(folder).count()
+    # Arrives last, though its number is lower than those already merged.
+    late = (-5, "insert", T, dt.datetime(2100, 1, 1), 10**9, 1, 1, 1, P, D, "pendiente")
+    spark.createDataFrame([late], schemas.ORDER_CHANGES).write.mode("append").parquet(path)
+    change_plan.run_incremental(spark, str(tmp_path), store)
+    again = log.where(F.col("received_at").isNull() | (F.col("received_at") == log.agg(F.max("received_at")).first()[0]))
+    assert spark.read.parquet(folder).count() <= first + again.count() + 1
+    assert change_plan.read_orders(spark, store).where("order_id = 1000000000").count() == 1
+
+
+def test_compaction_keeps_the_newest_versions(spark):
+    store = store_with(spark, [(1, 1, 1, 1, P, D, "entregado"), (2, 1, 1, 1, P, D, "entregado")])
+    for seq in range(1, 4):
+        change_plan.apply_changes(spark, store, spark.createDataFrame([change(seq, "update", 1, qty=seq)], schemas.ORDER_CHANGES))
+    before = live(spark, store)
+    assert change_plan.compact_if_grown(spark, store) and not change_plan.compact_if_grown(spark, store)
+    assert live(spark, store) == before == [(1, 1, 1, 3, P, D, "pendiente"), (2, 1, 1, 1, P, D, "entregado")]
