@@ -41,6 +41,13 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # Where the vocabulary's byte pairs may not cross: contractions, words, numbers, marks, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 1 << 20
+SMALL_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
+
+
+@cache
+def _zstd() -> pa.Codec:
+    """Ids travel compressed."""
+    return pa.Codec("zstd", compression_level=9)
 
 
 @cache
@@ -117,7 +124,7 @@ def write_token_shards(docs: DataFrame, ranks: bytes, folder: str, tokens: int =
     Its columns are ``doc_id``, ``first_token`` and ``n_tokens`` (of the document),
     ``slot``, ``at`` (the place in the sequence), ``shard`` and ``byte_offset`` (of the sequence).
     """
-    packed = written(packed_sequences(docs, ranks, tokens), "sequences")
+    packed = written(packed_sequences(docs, ranks, tokens), "sequences", **SMALL_FILES)
     # One number per task that packed: how many sequences come before its own.
     counts = {r["part"]: r["count"] for r in packed.groupBy("part").count().collect()}
     total, before = sum(counts.values()), np.zeros(max(counts, default=0) + 1, dtype=np.int64)
@@ -128,10 +135,19 @@ def write_token_shards(docs: DataFrame, ranks: bytes, folder: str, tokens: int =
     def slot(part: pa.Array, number: pa.Array) -> pa.Array:
         return pa.array(slots(before[part.to_numpy()] + number.to_numpy(), total, key))
 
+    @F.arrow_udf("binary")
+    def smaller(ids: pa.Array) -> pa.Array:
+        return pa.array([_zstd().compress(x.as_buffer(), asbytes=True) for x in ids], pa.binary())
+
+    @F.arrow_udf("binary")
+    def whole(ids: pa.Array) -> pa.Array:
+        return pa.array([_zstd().decompress(x.as_buffer(), 2 * tokens, asbytes=True) for x in ids], pa.binary())
+
     stride = 2 * tokens + 1
     per_shard = max(1, SHARD_BYTES // stride)
     placed = packed.withColumn("slot", slot("part", "number")).withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
-    shards = placed.select("shard", "slot", "ids").repartitionById(max(1, -(-total // per_shard)), F.col("shard")).sortWithinPartitions("shard", "slot")
+    dealt = placed.select("shard", "slot", smaller("ids").alias("ids")).repartitionById(max(1, -(-total // per_shard)), F.col("shard"))
+    shards = dealt.withColumn("ids", whole("ids")).sortWithinPartitions("shard", "slot")
     shards.select("shard", F.col("ids").cast("string").alias("ids")).write.partitionBy("shard").option("lineSep", "\n").text(folder)
     where = placed.select("slot", "shard", (F.col("slot") % per_shard * stride).alias("byte_offset"), F.explode("pieces").alias("piece"))
     return where.select("piece.doc_id", "piece.first_token", "piece.n_tokens", "slot", "piece.at", "shard", "byte_offset")

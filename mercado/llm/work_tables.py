@@ -10,7 +10,7 @@ from mercado.runtime import new_run_dir
 BYTES_PER_BUCKET = 64 << 20
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write df to the shared work folder and read it back.
 
     That cuts its lineage: later steps survive lost executors without repeating
@@ -18,7 +18,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
