@@ -12,44 +12,63 @@ response is recorded rather than lost.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercado import schemas
 
 DEFAULT_TIMEOUT = 30.0
 
 
-def _fetch_one(url: str, timeout: float) -> tuple[int, str | None, str | None]:
+def _body(response) -> bytes | None:
+    """The bytes that came, also of a response that was cut off; None when there were none."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as response:
-            status = getattr(response, "status", None) or 200
-            return status, response.headers.get("Content-Type"), response.read().decode("utf-8", "replace")
-    except urllib.error.HTTPError as error:
-        body = error.read().decode("utf-8", "replace") if error.fp is not None else None
-        return error.code, error.headers.get("Content-Type") if error.headers else None, body
-    except (urllib.error.URLError, OSError, ValueError):
+        return response.read() or None
+    except http.client.IncompleteRead as error:
+        return error.partial or None
+
+
+def _fetch_one(opener: urllib.request.OpenerDirector, url: str | None, timeout: float) -> tuple[int, str | None, bytes | None]:
+    try:
+        try:
+            response = opener.open(url or "", timeout=timeout)
+        except urllib.error.HTTPError as error:
+            response = error
+        with response:
+            return getattr(response, "status", None) or 200, response.headers.get("Content-Type"), _body(response)
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError):
         # No response at all: status 0, no body.  The decoder quarantines it.
         return 0, None, None
 
 
-def fetch_endpoints(requests: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    """Fetch every request's URL; one row per response, shaped as ``feed_payloads``."""
+def fetch_endpoints(
+    requests: DataFrame, timeout: float = DEFAULT_TIMEOUT, handlers: Sequence[type[urllib.request.BaseHandler]] = ()
+) -> DataFrame:
+    """Fetch every request's URL; one row per request, shaped as ``feed_payloads``.
+
+    ``handlers`` are added to the ones that urllib opens URLs with.
+    """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        opener = urllib.request.build_opener(*handlers)
         for batch in batches:
             rows = []
             for payload_id, endpoint, url in zip(batch["payload_id"], batch["endpoint"], batch["url"]):
                 fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                status, content_type, body = _fetch_one(url, timeout)
+                status, content_type, body = _fetch_one(opener, url, timeout)
                 rows.append((payload_id, endpoint, fetched_at, status, content_type, body))
             yield pd.DataFrame(rows, columns=[f.name for f in schemas.FEED_PAYLOADS.fields])
 
-    return requests.select("payload_id", "endpoint", "url").mapInPandas(fetch, schemas.FEED_PAYLOADS)
+    # Bodies leave the task as bytes, so that none is lost to decoding.
+    as_bytes = ", ".join(f"{f.name} {'binary' if f.name == 'body' else f.dataType.simpleString()}" for f in schemas.FEED_PAYLOADS.fields)
+    fetched = requests.select("payload_id", "endpoint", "url").mapInPandas(fetch, as_bytes)
+    return fetched.withColumn("body", F.col("body").cast("string"))
 
 
 def endpoint_requests(spark: SparkSession, endpoints: dict[str, str], first_id: int = 1) -> DataFrame:

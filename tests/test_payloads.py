@@ -94,3 +94,11 @@ def test_fetch_keeps_every_response_as_delivered(spark, tmp_path):
     assert fetched["users"]["http_status"] == 0 and fetched["users"]["body"] is None
     decoded = payloads.decode_posts(payloads.parse_payloads(http.fetch_endpoints(requests, timeout=5)))
     assert sorted(r["id"] for r in decoded.collect()) == [1, 2]
+
+
+def test_fetch_keeps_bytes_that_are_not_utf8(spark, tmp_path):
+    # Made up for the test: a Latin-1 body.
+    (tmp_path / "posts.json").write_bytes('["año"]'.encode("latin-1"))
+    requests = http.endpoint_requests(spark, {"posts": (tmp_path / "posts.json").as_uri()})
+    body = http.fetch_endpoints(requests).select(F.col("body").cast("binary")).first()[0]
+    assert bytes(body) == '["año"]'.encode("latin-1")
