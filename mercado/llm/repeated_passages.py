@@ -21,10 +21,15 @@ Hash keys are exchanged as packed arrays, one row per batch and bucket.  Equal
 keys are merged within a batch first, so a passage that a third of all documents
 share reaches its bucket once per batch and not once per document.
 
-Rows without text have no words.  A row without ``doc_id`` counts as the last
-document.  Rows that share a ``doc_id`` count as one document: words at places
-marked in one of them are removed from each.  Columns other than ``doc_id`` and
+Rows without text have no words.  Rows without ``doc_id`` come after all others.
+Different texts that share a ``doc_id``, or have none, are documents of their own, in
+the order of a hash.  Rows that are equal in both count as one document: what
+occurs first in it stays in each of them.  Columns other than ``doc_id`` and
 ``text`` are ignored.
+
+A document's numbers are ``doc_id`` and that hash.  Anchors travel with one number
+only, the ``near`` that its rows are joined by: texts that share it get each other's
+anchors, which costs a look at more windows.
 """
 
 from __future__ import annotations
@@ -45,7 +50,8 @@ from mercado.sources.tables import read_table, table_path
 LAST_ID = 2**63 - 1
 
 PACKED = "bucket int, settled boolean, keys binary, docs binary, places binary, repeated binary"
-REPLIES = "bucket int, docs binary, places binary"
+REPLIES = "bucket int, near binary, text_keys binary, places binary"
+MARKS = "near long, text_keys binary, places binary"
 
 
 @dataclass(frozen=True)
@@ -129,6 +135,7 @@ class SparseSuffixes:
 
 def windows_around(anchors: np.ndarray, reach: int, starts: int) -> np.ndarray:
     """The window starts below ``starts`` with an anchor among their first ``reach`` positions."""
+    anchors = anchors[anchors < starts + reach]
     edges = np.zeros(starts + reach + 1, dtype=np.int64)
     np.add.at(edges, np.maximum(anchors - reach + 1, 0), 1)
     np.add.at(edges, anchors + 1, -1)
@@ -153,7 +160,7 @@ def word_places(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _groups(keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by key, then document and place; and where each run of equal keys begins."""
-    order = np.lexsort((places, docs, *keys.T[::-1]))
+    order = np.lexsort((places, *docs.T[::-1], *keys.T[::-1]))
     ordered = keys[order]
     new = np.ones(len(order), dtype=bool)
     new[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
@@ -163,7 +170,7 @@ def _groups(keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.
 def _later(order: np.ndarray, begins: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether each ordered row lies at another place than the first of its run."""
     firsts = np.repeat(order[begins], np.diff(np.append(begins, len(order))))
-    return (docs[order] != docs[firsts]) | (places[order] != places[firsts])
+    return (docs[order] != docs[firsts]).any(axis=1) | (places[order] != places[firsts])
 
 
 def _packed(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int, keep_first: bool) -> pa.RecordBatch:
@@ -197,7 +204,7 @@ def _packed(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int
             columns["repeated"].append(b"" if is_settled else repeated[rows[part]].tobytes())
 
     emit(firsts, keys[firsts, 0].astype(np.int64) % buckets, False)
-    emit(settled, docs[settled] % buckets, True)
+    emit(settled, _near(docs[settled]) % buckets, True)
     types = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
     return pa.record_batch([pa.array(v, t) for v, t in zip(columns.values(), types, strict=True)], list(columns))
 
@@ -208,30 +215,40 @@ def _by_bucket(numbers: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1) if len(order) else []
 
 
+def _near(docs: np.ndarray) -> np.ndarray:
+    """The number that rows are joined by: doc_id, or the hash where there is none."""
+    return np.where(docs[:, 0] == LAST_ID, docs[:, -1], docs[:, 0])
+
+
 def _replies(docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Places on their way back to their documents, a row for each bucket of documents."""
-    parts = _by_bucket(docs % buckets)
+    near = _near(docs)
+    parts = _by_bucket(near % buckets)
     return pa.record_batch(
         [
-            pa.array([int(docs[p[0]] % buckets) for p in parts], pa.int32()),
-            pa.array([docs[p].tobytes() for p in parts], pa.binary()),
+            pa.array([int(near[p[0]] % buckets) for p in parts], pa.int32()),
+            pa.array([near[p].tobytes() for p in parts], pa.binary()),
+            pa.array([docs[p, 1:].tobytes() for p in parts], pa.binary()),
             pa.array([places[p].tobytes() for p in parts], pa.binary()),
         ],
-        ["bucket", "docs", "places"],
+        ["bucket", "near", "text_keys", "places"],
     )
 
 
 def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document with all its places; a partition holds all of a document's replies."""
-    parts = [(np.frombuffer(r["docs"], np.int64), np.frombuffer(r["places"], np.int32)) for batch in batches for r in batch.to_pylist()]
+    """One row per joining number with all its places; a partition holds all of a number's replies."""
+    kinds = {"near": np.int64, "text_keys": np.int64, "places": np.int32}
+    parts = [[np.frombuffer(r[name], kind) for name, kind in kinds.items()] for batch in batches for r in batch.to_pylist()]
     if parts:
-        docs, places = (np.concatenate(x) for x in zip(*parts, strict=True))
-        ids, numbers = np.unique(docs, return_inverse=True)
-        rows = [places[p].tobytes() for p in _by_bucket(numbers)]
-        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(rows, pa.binary())], ["doc", "places"])
+        near, text_keys, places = (np.concatenate(x) for x in zip(*parts, strict=True))
+        text_keys = text_keys.reshape(len(near), -1)  # anchors have none
+        ids, numbers = np.unique(near, return_inverse=True)
+        rows = _by_bucket(numbers)
+        columns = [pa.array([x[p].tobytes() for p in rows], pa.binary()) for x in (text_keys, places)]
+        yield pa.record_batch([pa.array(ids, pa.int64()), *columns], ["near", "text_keys", "places"])
 
 
-def _repeats(packed: DataFrame, buckets: int, key_numbers: int, keep_first: bool) -> DataFrame:
+def _repeats(packed: DataFrame, buckets: int, key_numbers: int, doc_numbers: int, keep_first: bool) -> DataFrame:
     """The places of keys that occur more than once, by document.
 
     With keep_first the earliest place of each key stays out.
@@ -241,7 +258,7 @@ def _repeats(packed: DataFrame, buckets: int, key_numbers: int, keep_first: bool
         parts: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             for row in batch.to_pylist():
-                docs, places = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["places"], np.int32)
+                docs, places = np.frombuffer(row["docs"], np.int64).reshape(-1, doc_numbers), np.frombuffer(row["places"], np.int32)
                 if row["settled"]:
                     yield _replies(docs, places, buckets)
                 else:
@@ -259,11 +276,11 @@ def _repeats(packed: DataFrame, buckets: int, key_numbers: int, keep_first: bool
             yield _replies(docs[order[hit]], places[order[hit]], buckets)
 
     found = packed.repartitionById(buckets, F.col("bucket")).mapInArrow(settle, REPLIES)
-    return found.repartitionById(buckets, F.col("bucket")).mapInArrow(_by_document, "doc long, places binary")
+    return found.repartitionById(buckets, F.col("bucket")).mapInArrow(_by_document, MARKS)
 
 
-def _places(packed: bytes | None) -> np.ndarray:
-    return np.unique(np.frombuffer(packed or b"", np.int32)).astype(np.int64)
+def _places(packed: bytes | None, wanted: np.ndarray | slice = slice(None)) -> np.ndarray:
+    return np.unique(np.frombuffer(packed or b"", np.int32)[wanted]).astype(np.int64)
 
 
 def remove_repeated_passages(docs: DataFrame, rule: DifferenceCover | SparseSuffixes) -> DataFrame:
@@ -274,12 +291,13 @@ def remove_repeated_passages(docs: DataFrame, rule: DifferenceCover | SparseSuff
     that stay, joined by one space) and ``kept_sha256``.
     """
     width = rule.width
-    texts = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), F.col("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("text_key"), "text")
+    texts = texts.withColumn("near", F.coalesce(F.nullif("doc_id", F.lit(LAST_ID)), "text_key"))
     buckets = bucket_count(texts, "text")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc"].to_numpy()
+            ids = batch["near"].to_numpy()[:, None]
             found = [(ids[b.lo + rows], places, keys) for b in word_blocks(batch["text"]) for rows, places, keys in [rule.anchors(b)]]
             if found:
                 ids, places, keys = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -287,40 +305,41 @@ def remove_repeated_passages(docs: DataFrame, rule: DifferenceCover | SparseSuff
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, marks = batch["doc"].to_numpy(), batch["places"].to_pylist()
+            ids = np.column_stack([batch["doc_id"].fill_null(LAST_ID).to_numpy(), batch["text_key"].to_numpy()])
+            marks = batch["places"].to_pylist()
             found = []
             for block in word_blocks(batch["text"]):
                 for row in range(block.lo, block.hi):
                     a, b = block.first[row - block.lo : row - block.lo + 2]
                     if b - a >= width:
-                        anchored = _places(marks[row])
-                        starts = rule.candidates(b - a, anchored[anchored < b - a])
+                        starts = rule.candidates(b - a, _places(marks[row]))
                         words = block.hashes[a:b]
                         keys = np.hstack([halves(window_hashes(words, starts, width, base)) for base in (0, 1)])
-                        found.append((np.full(len(starts), ids[row]), starts, keys))
+                        found.append((np.tile(ids[row], (len(starts), 1)), starts, keys))
             if found:
                 ids, places, keys = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield _packed(keys, ids, places, buckets, keep_first=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks, rows = batch["places"].to_pylist(), []
-            for text, later in zip(batch["text"].to_pylist(), marks, strict=True):
-                rows.append(_without(text, _places(later), width))
+            rows = []
+            for text, own, keys, later in zip(*(batch[c].to_pylist() for c in ("text", "text_key", "text_keys", "places")), strict=True):
+                mine = np.frombuffer(keys or b"", np.int64) == own
+                rows.append(_without(text, _places(later, mine), width))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             types = [pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.string(), pa.string()]
             yield pa.record_batch(
-                [batch["doc"], *[pa.array(list(c), t) for c, t in zip(columns, types, strict=True)]],
-                ["doc", "n_words", "n_removed", "removed", "kept_text", "kept_sha256"],
+                [batch["doc_id"], *[pa.array(list(c), t) for c, t in zip(columns, types, strict=True)]],
+                ["doc_id", "n_words", "n_removed", "removed", "kept_text", "kept_sha256"],
             )
 
-    anchored = _repeats(texts.mapInArrow(anchors, PACKED), buckets, rule.key_numbers, keep_first=False)
-    full = texts.join(anchored.hint("shuffle_hash"), "doc").select("doc", "text", "places")
-    later = _repeats(full.mapInArrow(windows, PACKED), buckets, 3, keep_first=True)
-    done = texts.join(later.hint("shuffle_hash"), "doc", "left").select("doc", "text", "places").mapInArrow(
-        cut, "doc long, n_words long, n_removed long, removed array<array<long>>, kept_text string, kept_sha256 string"
+    # Both joins are by the same number, so that the texts are shuffled once.
+    anchored = _repeats(texts.mapInArrow(anchors, PACKED), buckets, rule.key_numbers, 1, keep_first=False)
+    full = texts.join(anchored.hint("shuffle_hash"), "near").select("doc_id", "text_key", "text", "places")
+    later = _repeats(full.mapInArrow(windows, PACKED), buckets, 3, 2, keep_first=True)
+    return texts.join(later.hint("shuffle_hash"), "near", "left").select("doc_id", "text_key", "text", "text_keys", "places").mapInArrow(
+        cut, "doc_id long, n_words long, n_removed long, removed array<array<long>>, kept_text string, kept_sha256 string"
     )
-    return done.select(F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), *done.columns[1:])
 
 
 def _without(text: str | None, starts: np.ndarray, width: int) -> tuple[int, int, list[list[int]], str, str]:

@@ -67,3 +67,17 @@ def test_odd_tables(spark):
         ("1", 0, []), ("1", 0, []), ("2", 30, [[1, 31]]), ("None", 30, [[0, 30]])
     ]
     assert {r.kept_text for r in out} == {text, "é", ""}
+
+
+@pytest.mark.parametrize("rule", [DifferenceCover(width=20), SparseSuffixes(width=50)])
+@pytest.mark.parametrize("shared_id", [None, 7, 2**63 - 1])
+def test_different_texts_without_an_id_of_their_own(spark, rule, shared_id):
+    some = lambda name, n: [f"{name}{i}" for i in range(n)]
+    passage, tail = some("p", 60), some("t", 60)
+    # The passage stands at the same place in two texts and at another in the third; a text's tail lies beyond the end of the others.
+    texts = [passage + some("a", 300) + tail, passage + some("b", 5), some("c", 30) + passage]
+    rows = [(shared_id, " ".join(words)) for words in texts] + [(5, " ".join(tail))]
+    out = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), rule).collect()
+    assert sorted(str(r.doc_id) for r in out) == sorted(str(i) for i, _ in rows)
+    assert sorted(w for r in out for w in r.kept_text.split()) == sorted({w for words in texts for w in words})
+    assert sum(r.n_removed for r in out) == 60 + 2 * 60
