@@ -19,8 +19,9 @@ is joined by its rarest shingles: sets that overlap enough to be linked have one
 those in common (prefix filtering), while copies that have been changed too much
 share only what all have.
 
-Rows without words have an empty set and no links.  Rows without ``doc_id`` are left
-out.  Rows that share a ``doc_id`` are judged each by its own text.
+Rows without words have an empty set and no links.  Rows without ``doc_id`` come after
+all others.  Rows that share a ``doc_id``, or have none, are judged each by its own text
+and come in the order of its hash.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ RATE = 20.0
 PERCENT = 75
 # Natural logarithm of how much less likely than the best estimate an overlap of PERCENT must be.
 HOPELESS = 20.0
-# Up to so many ids (16 MB) are sent to every executor; more are joined by a shuffle.
+# Up to so many ids (with their rows' keys, 24 MB) are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 _rng = np.random.default_rng(3)
@@ -112,7 +113,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [s.tobytes() for s in shingle_sets(batch["text"])]
-        yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], ["id", "shingles"])
+        yield pa.record_batch([batch["id"], pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +159,7 @@ def _joined_by_rare_shingles(sets: DataFrame) -> DataFrame:
     """
     rows = written(sets.mapInArrow(_exploded, "id long, component long, size long, shingle long"), "open-shingles")
     common = rows.groupBy("shingle").agg(F.count("*").alias("n"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("n", "shingle")))
+    by_rarity = F.sort_array(F.collect_set(F.struct("n", "shingle")))  # a set, as rows may be repeated
     ranked = written(rows.join(common, "shingle").groupBy("id", "component", "size").agg(by_rarity.alias("all")), "ranked-shingles")
 
     early = (F.col("size") - F.ceil(F.col("size") * PERCENT / 100 - 1e-6) + 1).cast("int")
@@ -171,7 +172,7 @@ def _joined_by_rare_shingles(sets: DataFrame) -> DataFrame:
 
 
 def similar_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Components of classes (``id``, ``n_shingles``, ``registers``) linked directly or through others."""
+    """Components of classes (``id``, ``first`` row, ``n_shingles``, ``registers``) linked directly or through others."""
     n_bands = REGISTERS // BAND_REGISTERS
     band = lambda i: F.xxhash64(i, F.substring("registers", i * 2 * BAND_REGISTERS + 1, F.lit(2 * BAND_REGISTERS)))
     bands = classes.select("id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(n_bands - 1)), band)).alias("band"))
@@ -179,9 +180,10 @@ def similar_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     members = written(bands.join(shared, "band"), "bands")
 
     ids = written(members.select("id").distinct(), "candidates")
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    texts = docs.select("doc_id", "text").join(wanted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-    sets = written(texts.mapInArrow(_sets, "id long, shingles binary"), "shingles")
+    rows = classes.join(ids, "id", "left_semi").select("id", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
+    wanted = F.broadcast(rows) if ids.count() <= BROADCAST_IDS else rows
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))
+    sets = written(texts.select("id", "text").mapInArrow(_sets, "id long, shingles binary"), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         sketched = _with_both(pairs, classes, {"registers": "registers", "n_shingles": "size"})
@@ -197,18 +199,21 @@ def similar_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (smallest linked doc_id), ``kept`` and ``text_key`` per document."""
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).filter("doc_id is not null")
+    """``doc_id``, ``n_shingles``, ``component_id`` (smallest linked doc_id), ``kept`` (the first row of its component) and ``text_key`` per document."""
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sketches = written(docs.mapInArrow(_sketches, "doc_id long, text_key long, n_shingles long, set_key binary, registers binary"), "sketches")
     filled = sketches.filter("n_shingles > 0")
+    row = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_key")
     classes = filled.groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")
+        F.min(row).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")
     )
-    classes = written(classes, "classes")
-    groups = classes.select("set_key", "id").join(similar_classes(docs, classes), "id", "left")
-    groups = groups.select("set_key", F.coalesce("component", "id").alias("component_id"))
-    labelled = sketches.join(groups, "set_key", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return labelled.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"), "text_key")
+    classes = written(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
+    placed = classes.select("set_key", "id", "first").join(similar_classes(docs, classes), "id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "id"))
+    firsts = placed.groupBy("component").agg(F.min("first").alias("lowest"))
+    groups = placed.join(firsts, "component").select("set_key", "lowest")
+    labelled = sketches.join(groups, "set_key", "left").withColumn("lowest", F.coalesce("lowest", row))
+    return labelled.select("doc_id", "n_shingles", F.col("lowest.doc_id").alias("component_id"), (row == F.col("lowest")).alias("kept"), "text_key")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

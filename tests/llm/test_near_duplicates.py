@@ -62,7 +62,19 @@ def test_odd_tables(spark):
     assert near_duplicate_groups(spark.createDataFrame([], schema)).collect() == []
     rows = [(None, "a b"), (3, "a b"), (3, "a b"), (2, "a B")]
     out = near_duplicate_groups(spark.createDataFrame(rows, schema)).collect()
-    assert sorted((r.doc_id, r.component_id) for r in out) == [(2, 2), (3, 2), (3, 2)]
+    assert sorted((str(r.doc_id), r.component_id, r.kept) for r in out) == [("2", 2, True), ("3", 2, False), ("3", 2, False), ("None", 2, False)]
+
+
+def test_different_texts_without_an_id_of_their_own(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (7, f"{a} more"), (7, b), (None, c), (None, f"{c} more"), (None, f"{b} more"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicate_groups(docs).join(docs.selectExpr("xxhash64(text) text_key", "text"), "text_key").collect()
+    got = {r.text: (r.component_id, r.kept) for r in found}
+    assert got.pop(c)[0] is got[f"{c} more"][0] is None
+    assert sum(r.kept for r in found if r.text.startswith("c")) == 1
+    del got[f"{c} more"]
+    assert got == {a: (1, True), f"{a} more": (1, False), b: (7, True), f"{b} more": (7, False), "alone": (None, True)}
 
 
 def test_registers_of_a_union_are_maxima():
