@@ -49,6 +49,6 @@ def test_feed_orders_scan_only_the_post_keys(spark, sf_dir, capsys):
 
 
 def test_latest_changes_combine_before_the_shuffle(spark, sf_dir, capsys):
-    plan = plan_text(changes.latest_changes(read_source(spark, sf_dir, "order_changes"), 8), capsys)
+    plan = plan_text(changes.latest_changes(read_source(spark, sf_dir, "order_changes")), capsys)
     assert "partial_max_by" in plan
     assert len(re.findall(r"(?<!Broadcast)Exchange \(", plan)) == 1
