@@ -50,6 +50,49 @@ def summary_by_city(orders_clean: DataFrame) -> DataFrame:
     )
 
 
+def shares(rows: DataFrame) -> DataFrame:
+    """What ``orders_clean`` rows add to the groups of both summaries: ``kind, value, orders, cents, priced``.
+
+    ``rows`` has ``category, city, total`` and ``sign``: 1 for rows that come, -1 for rows
+    that go.  Shares of several batches add up (:func:`add_shares`), so that a summary
+    follows its table without reading it again.
+    """
+    groups = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in ("category", "city")])
+    return add_shares(
+        rows.select(
+            F.inline(groups),
+            F.col("sign").cast("long").alias("orders"),
+            (mf.to_cents(F.coalesce("total", F.lit(0.0))) * F.col("sign")).alias("cents"),
+            F.when(F.col("total").isNotNull(), F.col("sign")).otherwise(0).cast("long").alias("priced"),
+        )
+    )
+
+
+def add_shares(parts: DataFrame) -> DataFrame:
+    """One row per group; groups that nothing is left of are gone."""
+    columns = ["orders", "cents", "priced"]
+    return parts.groupBy("kind", "value").agg(*[F.sum(c).alias(c) for c in columns]).where("orders <> 0 or cents <> 0 or priced <> 0")
+
+
+def _groups(shares_df: DataFrame, kind: str) -> DataFrame:
+    return shares_df.where((F.col("kind") == kind) & F.col("value").isNotNull())
+
+
+def category_summary_of_shares(shares_df: DataFrame) -> DataFrame:
+    """The category summary, as :func:`summary_by_category` computes it from the rows."""
+    ticket = mf.mean_cents_half_even(F.col("cents"), F.col("priced")).alias("avg_ticket")
+    return _groups(shares_df, "category").select(
+        F.col("value").alias("category"), F.col("orders").alias("total_orders"), _revenue(F.col("cents")).alias("revenue"), ticket
+    )
+
+
+def city_summary_of_shares(shares_df: DataFrame) -> DataFrame:
+    """The city summary, as :func:`summary_by_city` computes it from the rows."""
+    return _groups(shares_df, "city").select(
+        F.col("value").alias("city"), F.col("orders").alias("total_orders"), _revenue(F.col("cents")).alias("revenue")
+    )
+
+
 def city_category_revenue(orders_clean: DataFrame) -> DataFrame:
     """Per pair of non-null city and category: order count and exact revenue."""
     return (

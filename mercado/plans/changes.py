@@ -1,19 +1,21 @@
 """Keeping the orders table, ``orders_clean`` and both summaries current from the change log.
 
-An :class:`OrderStore` is a Parquet table of order versions that only grows:
-every version holds the order's columns, the sequence number of the change
-that set it, a tombstone flag and its priced ``orders_clean`` rows.  Readers
-take the version with the greatest sequence number of each order.
-
-:func:`apply_changes` appends one version per changed order and touches
-nothing else, so a small batch is a small write at any table size.  A stop at
-any point loses nothing: versions already appended stay valid, and a rerun
-appends equal ones, of which readers see one.
-
-:func:`compact_if_grown` writes the newest versions to a new folder once old
-ones outnumber them.  Which folder counts, and how far the log was read, is
-one row of the small ``commits`` table, appended after everything it speaks
-of is complete.  One job at a time writes to a store.
+An :class:`OrderStore` holds order versions: an order's columns, the sequence number of the
+change that set them, a tombstone flag and its priced ``orders_clean`` rows.  Readers take
+the version with the greatest sequence number of each order.
+
+:func:`apply_changes` adds a batch: one version per changed order, in folders by ranges of
+order ids, and the new state of the summaries.  For that it looks up what the changed
+orders had contributed, in their ranges only, takes it back and adds what they contribute
+now.  No batch reads or rewrites the whole store.
+
+A batch counts once its row in the ``batches`` log is there, which is appended last.  A stop
+at any point before leaves the store as it was.  A batch applied twice changes nothing, as
+only changes newer than the stored ones contribute.
+
+:func:`compact_if_grown` publishes a new generation of the store with the newest versions
+only, once old ones outnumber them or batches have piled up.  One job at a time writes to a
+store.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,48 +31,67 @@ from mercado import schemas
 from mercado.functions import read_clock
 from mercado.operators import changes, checks, orders, summaries
 from mercado.runtime import new_run_dir
+from mercado.sources import published
 from mercado.sources.tables import read_source
 
-COMMIT = "number long, folder string, base_rows long, read_upto timestamp_ntz"
-# Compact when the store holds so many versions per order of its last compaction.
+BATCH = "number long, name string, rows long, read_upto timestamp_ntz"
+VERSIONS = (
+    "order_id long, customer_id long, product_id long, quantity int, discount_pct decimal(5,2), order_date date, status string, "
+    f"applied_seq long, deleted boolean, clean array<{schemas.ORDERS_CLEAN.simpleString()}>, batch string, slot long"
+)
+SHARES = "kind string, value string, orders long, cents long, priced long"
+
+# Order ids in one folder of versions, and the files a large batch writes to it.
+ORDERS_PER_SLOT = 1_000_000
+FILES_PER_SLOT = 8
+# Compact when the store holds so many versions per order of its last compaction, or so many batches.
 VERSIONS_PER_ORDER = 2
+MOST_BATCHES = 32
 
 
 @dataclass(frozen=True)
 class OrderStore:
-    """Where the order versions and their commits lie."""
+    """Where the order versions and summaries lie."""
 
     root: str
 
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
 
+def _generation(spark: SparkSession, store: OrderStore) -> str:
+    folder = published.published_folder(spark, store.root)
+    if folder is None:
+        raise FileNotFoundError(f"the order store {store.root} was never filled")
+    return folder
 
-def last_commit(spark: SparkSession, store: OrderStore) -> Row | None:
-    """The newest commit, or None for a store that was never filled."""
-    try:
-        commits = spark.read.schema(COMMIT).parquet(store.path("commits"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return commits.orderBy(F.desc("number")).first()
 
+def _batches(spark: SparkSession, generation: str) -> list[Row]:
+    return published.read_log(spark, f"{generation}/batches", BATCH)
 
-def _commit(spark: SparkSession, store: OrderStore, folder: str, base_rows: int, read_upto: dt.datetime | None) -> None:
-    last = last_commit(spark, store)
-    row = (last["number"] + 1 if last else 0, folder, base_rows, read_upto)
-    spark.createDataFrame([row], COMMIT).coalesce(1).write.mode("append").parquet(store.path("commits"))
 
+def _versions(spark: SparkSession, generation: str, names: list[str]) -> DataFrame:
+    base = f"{generation}/orders"
+    return spark.read.schema(VERSIONS).option("basePath", base).parquet(*[f"{base}/batch={name}" for name in names])
 
-def _versions(spark: SparkSession, store: OrderStore) -> DataFrame:
-    return spark.read.parquet(store.path(last_commit(spark, store)["folder"]))
 
+def _stored_versions(spark: SparkSession, store: OrderStore) -> DataFrame:
+    generation = _generation(spark, store)
+    return _versions(spark, generation, [b["name"] for b in _batches(spark, generation)])
 
-def _new_base(spark: SparkSession, store: OrderStore, versions: DataFrame, read_upto: dt.datetime | None) -> None:
-    folder = f"versions-{uuid.uuid4().hex}"
-    versions.write.parquet(store.path(folder))
-    _commit(spark, store, folder, spark.read.parquet(store.path(folder)).count(), read_upto)
+
+def _write_versions(generation: str, name: str, versions: DataFrame) -> None:
+    slot = F.floor(F.col("order_id") / ORDERS_PER_SLOT).alias("slot")
+    rows = versions.select(*[c for c in versions.columns if c not in ("batch", "slot")], slot)
+    spread = rows.repartition("slot", F.pmod("order_id", F.lit(FILES_PER_SLOT)))
+    spread.write.partitionBy("slot").parquet(f"{generation}/orders/batch={name}")
+
+
+def _write_shares(generation: str, name: str, shares: DataFrame) -> None:
+    shares.coalesce(1).write.parquet(f"{generation}/shares/{name}")
+
+
+def read_shares(spark: SparkSession, store: OrderStore) -> DataFrame:
+    """The state of both summaries after the last batch."""
+    generation = _generation(spark, store)
+    return spark.read.schema(SHARES).parquet(f"{generation}/shares/{_batches(spark, generation)[-1]['name']}")
 
 
 def _priced(
@@ -86,6 +106,12 @@ def _priced(
     return versions.join(clean.groupBy("order_id").agg(F.collect_list(row).alias("clean")), "order_id", "left")
 
 
+def _signed(clean: str, sign: int) -> Column:
+    """What an order's ``orders_clean`` rows mean for the summaries, as they come (1) or go (-1)."""
+    parts = F.transform(clean, lambda r: F.struct(r["category"].alias("category"), r["city"].alias("city"), r["total"].alias("total"), F.lit(sign).alias("sign")))
+    return F.coalesce(parts, F.array().cast("array<struct<category:string,city:string,total:double,sign:int>>"))
+
+
 def bootstrap(
     spark: SparkSession,
     store: OrderStore,
@@ -98,7 +124,24 @@ def bootstrap(
 
     Without ``customers`` and ``products`` the store keeps orders only.
     """
-    _new_base(spark, store, _priced(changes.initial_state(orders_df), customers, products, now), None)
+    generation, name = published.new_version(store.root), uuid.uuid4().hex
+    _write_versions(generation, name, _priced(changes.initial_state(orders_df), customers, products, now))
+    written = _versions(spark, generation, [name])
+    _write_shares(generation, name, summaries.shares(written.select(F.inline(_signed("clean", 1)))))
+    published.append_log(spark, f"{generation}/batches", BATCH, name, written.count(), None)
+    published.switch_version(spark, store.root, generation)
+
+
+def _change_in_shares(spark: SparkSession, generation: str, earlier: list[str], name: str) -> DataFrame:
+    """What batch ``name`` adds to the summaries, less what its orders had added before."""
+    new = _versions(spark, generation, [name]).select("order_id", "applied_seq", "clean", "slot")
+    slots = [r["slot"] for r in new.select("slot").distinct().collect()]
+    before = _versions(spark, generation, earlier).where(F.col("slot").isin(slots)).join(new.select("order_id"), "order_id", "left_semi")
+    kept = {"order_id": F.col("order_id"), "old_seq": F.col("applied_seq"), "old": _signed("clean", -1)}
+    both = new.join(changes.newest_versions(before, kept), "order_id", "left")
+    newer = both.where(F.col("old_seq").isNull() | (F.col("applied_seq") > F.col("old_seq")))
+    gone = F.coalesce("old", F.array().cast("array<struct<category:string,city:string,total:double,sign:int>>"))
+    return summaries.shares(newer.select(F.inline(F.concat(_signed("clean", 1), gone))))
 
 
 def apply_changes(
@@ -108,55 +151,65 @@ def apply_changes(
     customers: DataFrame | None = None,
     products: DataFrame | None = None,
     now: dt.datetime | None = None,
+    read_upto: dt.datetime | None = None,
 ) -> None:
-    """Merge one batch of changes by appending the newest version of each changed order."""
-    versions = _priced(changes.latest_changes(change_rows), customers, products, now)
-    versions.write.mode("append").parquet(store.path(last_commit(spark, store)["folder"]))
+    """Merge one batch of changes: the newest version of each changed order, and the summaries that follow.
+
+    ``read_upto`` is kept with the batch as how far the log was read.
+    """
+    generation, name = _generation(spark, store), uuid.uuid4().hex
+    earlier = [b["name"] for b in _batches(spark, generation)]
+    _write_versions(generation, name, _priced(changes.latest_changes(change_rows), customers, products, now))
+    rows = _versions(spark, generation, [name]).count()
+    shares = read_shares(spark, store)
+    if rows and customers is not None and products is not None:
+        shares = summaries.add_shares(shares.union(_change_in_shares(spark, generation, earlier, name)))
+    _write_shares(generation, name, shares)
+    published.append_log(spark, f"{generation}/batches", BATCH, name, rows, read_upto)
 
 
 def compact_if_grown(spark: SparkSession, store: OrderStore) -> bool:
     """Leave outdated versions behind once they outnumber the current ones; tells whether it did."""
-    last, versions = last_commit(spark, store), _versions(spark, store)
-    # Without columns to read, the count comes from the Parquet footers.
-    if versions.count() <= VERSIONS_PER_ORDER * max(last["base_rows"], 1):
+    old = _generation(spark, store)
+    batches = _batches(spark, old)
+    if len(batches) <= MOST_BATCHES and sum(b["rows"] for b in batches) <= VERSIONS_PER_ORDER * max(batches[0]["rows"], 1):
         return False
-    _new_base(spark, store, changes.newest_versions(versions, {c: F.col(c) for c in versions.columns}), last["read_upto"])
+    versions = _versions(spark, old, [b["name"] for b in batches])
+    generation, name = published.new_version(store.root), uuid.uuid4().hex
+    _write_versions(generation, name, changes.newest_versions(versions, {c: F.col(c) for c in versions.columns}))
+    _write_shares(generation, name, read_shares(spark, store))
+    rows = _versions(spark, generation, [name]).count()
+    published.append_log(spark, f"{generation}/batches", BATCH, name, rows, batches[-1]["read_upto"])
+    published.switch_version(spark, store.root, generation)
     return True
 
 
 def read_orders(spark: SparkSession, store: OrderStore) -> DataFrame:
     """The live orders table, shaped as ``shop_orders``."""
     columns = {c: F.col(c) for c in [*changes.ORDER_COLUMNS, "deleted"]}
-    return changes.live_orders(changes.newest_versions(_versions(spark, store), columns)).select(
+    return changes.live_orders(changes.newest_versions(_stored_versions(spark, store), columns)).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SHOP_ORDERS.fields]
     )
 
 
-def _read_clean(spark: SparkSession, store: OrderStore, columns: list[str]) -> DataFrame:
-    def wanted(row: Column) -> Column:
-        return F.struct(*[row[c].alias(c) for c in columns])
-
-    # Only the wanted fields are shuffled to find each order's newest version.
-    newest = changes.newest_versions(
-        _versions(spark, store), {"order_id": F.col("order_id"), "clean": F.transform("clean", wanted)}
-    )
-    return newest.select(F.inline("clean"))
-
-
 def read_orders_clean(spark: SparkSession, store: OrderStore) -> DataFrame:
-    return _read_clean(spark, store, schemas.ORDERS_CLEAN.names)
+    newest = changes.newest_versions(_stored_versions(spark, store), {"clean": F.col("clean")})
+    return newest.select(F.inline("clean"))
 
 
 def read_summary_by_category(spark: SparkSession, store: OrderStore) -> DataFrame:
-    return summaries.summary_by_category(_read_clean(spark, store, ["category", "total"]))
+    return summaries.category_summary_of_shares(read_shares(spark, store))
 
 
 def read_summary_by_city(spark: SparkSession, store: OrderStore) -> DataFrame:
-    return summaries.summary_by_city(_read_clean(spark, store, ["city", "total"]))
+    return summaries.city_summary_of_shares(read_shares(spark, store))
 
 
 def check_not_empty(spark: SparkSession, store: OrderStore) -> list[tuple[str, int, bool]]:
-    return checks.enforce(checks.run_checks(read_orders_clean(spark, store), [checks.NOT_EMPTY]), "incremental load")
+    """Fail if ``orders_clean`` has no rows, as the stored summaries tell."""
+    by_category = read_shares(spark, store).where("kind = 'category'")
+    rows = by_category.agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("observed"))
+    return checks.enforce(rows.select(F.lit(checks.NOT_EMPTY).alias("check"), "observed", (F.col("observed") > 0).alias("passed")), "incremental load")
 
 
 def run_incremental(
@@ -169,15 +222,14 @@ def run_incremental(
     arrival time, or with none, are merged again, which changes nothing.
     """
     dims = [read_source(spark, source_dir, name) for name in ("shop_customers", "shop_products")] if priced else []
-    if last_commit(spark, store) is None:
+    if published.published_folder(spark, store.root) is None:
         bootstrap(spark, store, read_source(spark, source_dir, "shop_orders"), *dims, now=now)
-    last = last_commit(spark, store)
+    last = _batches(spark, _generation(spark, store))[-1]["read_upto"]
     log = read_source(spark, source_dir, "order_changes")
-    if last["read_upto"] is not None:
-        log = log.where(F.col("received_at").isNull() | (F.col("received_at") >= F.lit(last["read_upto"]).cast("timestamp_ntz")))
+    if last is not None:
+        log = log.where(F.col("received_at").isNull() | (F.col("received_at") >= F.lit(last).cast("timestamp_ntz")))
     newest = log.agg(F.max("received_at")).first()[0]
-    apply_changes(spark, store, log, *dims, now=now)
-    _commit(spark, store, last["folder"], last["base_rows"], newest or last["read_upto"])
+    apply_changes(spark, store, log, *dims, now=now, read_upto=newest or last)
     compact_if_grown(spark, store)
     if priced:
         check_not_empty(spark, store)

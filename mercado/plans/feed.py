@@ -3,8 +3,9 @@
 ``daily`` publishes twelve columns and a category summary of counts and
 revenue, and checks that ``pedidos`` is not empty.  ``full`` adds a
 ``processed_at`` text column, the average ticket, and a no-negative-total
-check.  Both check the staged rows before replacing any table, so a failed
-run leaves the earlier outputs in place, and check again on read-back.
+check.  Rows are written once, into the folder of a new version, and checked
+before readers are switched to it, so a failed run leaves the earlier outputs
+in place; the published table is checked again.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercado import schemas
 from mercado.functions import read_clock
 from mercado.operators import checks, orders, summaries
 from mercado.runtime import new_run_dir
-from mercado.sources import snapshot
+from mercado.sources import published, snapshot
 from mercado.sources.tables import read_source, read_table, replace_table
 
 PEDIDOS = "pedidos"
@@ -43,14 +44,12 @@ class FeedRun:
 
     target_dir: str
     variant: str
+    folder: str
     counts: dict[str, int] = field(default_factory=dict)
     checks: list[tuple[str, int, bool]] = field(default_factory=list)
 
     def path(self, name: str) -> str:
-        return f"{self.target_dir.rstrip('/')}/{name}"
-
-    def stage_path(self, name: str) -> str:
-        return f"{self.target_dir.rstrip('/')}/_stages/{name}"
+        return f"{self.folder}/{name}"
 
     @property
     def pedidos_schema(self):
@@ -78,33 +77,30 @@ def run_feed_job(
     """Run transform, load and validate of the ``daily`` or ``full`` feed job."""
     if variant not in ("daily", "full"):
         raise ValueError(f"unknown feed job variant: {variant}")
-    run = FeedRun(target_dir, variant)
-    post_counts = posts.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("id").isNull()).alias("rejected")
-    ).first()
-    run.counts["posts_extracted"] = post_counts["rows"]
-    run.counts["posts_rejected"] = post_counts["rejected"]
-    run.counts["users_extracted"] = users.count()
+    run = FeedRun(target_dir, variant, published.new_version(target_dir))
 
+    # Posts are counted in the pass that turns them into orders.
+    seen = Observation()
+    posts = posts.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("id").isNull()).alias("rejected"))
     pedidos = orders.build_pedidos(posts, users, seed)
     if variant == "full":
         pedidos = orders.with_processed_at(pedidos, now or read_clock())
-    replace_table(pedidos, run.stage_path("transform"))
-    staged = read_table(spark, run.stage_path("transform"), run.pedidos_schema)
-
+    replace_table(pedidos, run.path(PEDIDOS))
+    written = read_pedidos(spark, run)
     names = [checks.NOT_EMPTY] + ([checks.NO_NEGATIVE_TOTAL] if variant == "full" else [])
-    # The not-empty check observes the row count, so one pass gives both.
-    run.counts["transformed"] = checks.enforce(checks.run_checks(staged, names), f"feed {variant} transform")[0][1]
-
-    summary = (
-        summaries.feed_category_ticket(staged)
-        if variant == "full"
-        else summaries.feed_category_totals(staged)
-    )
-    replace_table(staged, run.path(PEDIDOS))
+    transformed = checks.enforce(checks.run_checks(written, names), f"feed {variant} transform")[0][1]
+    run.counts = {
+        "posts_extracted": seen.get["rows"],
+        "posts_rejected": seen.get["rejected"],
+        "users_extracted": users.count(),
+        "transformed": transformed,
+    }
+
+    summary = summaries.feed_category_ticket(written) if variant == "full" else summaries.feed_category_totals(written)
     replace_table(summary, run.path(RESUMEN_CATEGORIA))
+    published.switch_version(spark, target_dir, run.folder)
 
-    loaded = read_pedidos(spark, run)
+    loaded = published.read_published(spark, target_dir, PEDIDOS)
     run.checks = checks.enforce(checks.run_checks(loaded, names), f"feed {variant} load")
     run.counts["loaded"] = run.checks[0][1]
     return run
@@ -152,7 +148,9 @@ def feed_full_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_seeded_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders.seeded_orders(read_source(spark, source_dir, "feed_posts"))
+    """Seeded orders; the number of posts rejected for want of an id is observed as ``rejected_posts``."""
+    posts = read_source(spark, source_dir, "feed_posts")
+    return orders.seeded_orders(posts.observe("rejected_posts", F.count_if(F.col("id").isNull()).alias("rows")))
 
 
 def _distinct_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,14 +192,12 @@ def feed_repeated_posts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_snapshot_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily job's joined orders handed to the load stage as a JSON snapshot."""
-    run = fresh_run(spark, source_dir)
-    snapshot.write_snapshot(read_pedidos(spark, run), run.stage_path("snapshot_json"))
-    return snapshot.read_snapshot(spark, run.stage_path("snapshot_json"), schemas.PEDIDOS)
+    pedidos = read_pedidos(spark, fresh_run(spark, source_dir))
+    return snapshot.round_trip(spark, pedidos, new_run_dir(spark, "snapshot"))
 
 
 def feed_control_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir)
-    return summaries.control_total(read_table(spark, run.stage_path("transform"), schemas.PEDIDOS))
+    return summaries.control_total(read_pedidos(spark, fresh_run(spark, source_dir)))
 
 
 def feed_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:

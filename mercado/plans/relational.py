@@ -1,13 +1,10 @@
 """The relational job: star-join the shop relations into ``orders_clean`` and summaries.
 
-Stages, each handing its output to the next as a typed snapshot so that a
-lost executor never forces the whole chain to recompute:
-
-1. extract: orders ⋈ customers ⋈ products, the eleven-column order detail;
-2. transform: price, segment and calendar fields, checked before any table
-   is replaced;
-3. load: replace ``orders_clean``, ``summary_by_category`` and
-   ``summary_by_city``; read ``orders_clean`` back and check it again.
+1. extract and transform: orders ⋈ customers ⋈ products, priced, with segment and calendar
+   fields, written once into the folder of a new version and counted on the way;
+2. load: both summaries from the written rows, then all checks, then the switch to the new
+   version.  Until then readers see the earlier tables (:mod:`mercado.sources.published`);
+3. validate: the published ``orders_clean`` is checked again.
 
 The module also holds the report queries; each takes ``(spark, source_dir)``
 and returns a DataFrame.  Queries about the job's run (its checks, counts and
@@ -21,14 +18,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercado import schemas
 from mercado.functions import read_clock
 from mercado.operators import checks, orders, summaries
 from mercado.runtime import new_run_dir
-from mercado.sources import jdbc, snapshot
+from mercado.sources import jdbc, published, snapshot
 from mercado.sources.tables import read_source, read_table, replace_table
 
 ORDERS_CLEAN = "orders_clean"
@@ -42,14 +39,12 @@ class RelationalRun:
 
     target_dir: str
     now: dt.datetime
+    folder: str
     counts: dict[str, int] = field(default_factory=dict)
     checks: list[tuple[str, int, bool]] = field(default_factory=list)
 
     def path(self, name: str) -> str:
-        return f"{self.target_dir.rstrip('/')}/{name}"
-
-    def stage_path(self, name: str) -> str:
-        return f"{self.target_dir.rstrip('/')}/_stages/{name}"
+        return f"{self.folder}/{name}"
 
 
 def read_relations(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -67,59 +62,42 @@ def run_relational_job(
     target_dir: str,
     now: dt.datetime | None = None,
     check_negative: bool = False,
-    orders_df: DataFrame | None = None,
     database: tuple[str, dict[str, str]] | None = None,
     database_writers: int | None = None,
 ) -> RelationalRun:
     """Run extract, transform, load and validate; return the run's locations and counts.
 
     ``now`` is read once from the clock unless given, so every row of a run
-    carries the same ``processed_at``.  ``orders_df`` replaces the
-    ``shop_orders`` relation (the incremental job passes the merged orders).
-    With ``database`` given as ``(jdbc_url, options)``, the load also
-    replaces the three tables of the same names in that database, over at most
-    ``database_writers`` connections at once.
+    carries the same ``processed_at``.  With ``database`` given as
+    ``(jdbc_url, options)``, the load also replaces the three tables of the
+    same names in that database, over at most ``database_writers`` connections
+    at once.
     """
-    run = RelationalRun(target_dir, now or read_clock())
-    src_orders, customers, products = read_relations(spark, source_dir)
-    if orders_df is not None:
-        src_orders = orders_df
-
-    # extract
-    detail = orders.extract_order_detail(src_orders, customers, products)
-    replace_table(detail, run.stage_path("extract"))
-    detail = read_table(spark, run.stage_path("extract"), schemas.ORDER_DETAIL)
-    run.counts["extracted"] = detail.count()
-
-    # transform, staged and checked before anything is replaced
-    clean = orders.price_orders(detail, run.now)
-    replace_table(clean, run.stage_path("transform"))
-    staged = read_table(spark, run.stage_path("transform"), schemas.ORDERS_CLEAN)
+    run = RelationalRun(target_dir, now or read_clock(), published.new_version(target_dir))
+    rows = F.count(F.lit(1)).alias("rows")
+
+    # extract and transform
+    extracted, transformed = Observation(), Observation()
+    detail = orders.extract_order_detail(*read_relations(spark, source_dir)).observe(extracted, rows)
+    replace_table(orders.price_orders(detail, run.now).observe(transformed, rows), run.path(ORDERS_CLEAN))
+    clean = read_orders_clean(spark, run)
     names = [checks.NOT_EMPTY] + ([checks.NO_NEGATIVE_TOTAL] if check_negative else [])
-    # The not-empty check observes the row count, so one pass gives both.
-    run.counts["transformed"] = checks.enforce(checks.run_checks(staged, names), "relational transform")[0][1]
+    checks.enforce(checks.run_checks(clean, names), "relational transform")
+    run.counts = {"extracted": extracted.get["rows"], "transformed": transformed.get["rows"]}
 
     # load
-    replace_table(staged, run.path(ORDERS_CLEAN))
-    replace_table(summaries.summary_by_category(staged), run.path(SUMMARY_BY_CATEGORY))
-    replace_table(summaries.summary_by_city(staged), run.path(SUMMARY_BY_CITY))
-
+    replace_table(summaries.summary_by_category(clean), run.path(SUMMARY_BY_CATEGORY))
+    replace_table(summaries.summary_by_city(clean), run.path(SUMMARY_BY_CITY))
+    published.switch_version(spark, target_dir, run.folder)
     if database is not None:
         url, options = database
-        jdbc.load_relational_outputs(
-            {
-                ORDERS_CLEAN: read_orders_clean(spark, run),
-                SUMMARY_BY_CATEGORY: read_table(spark, run.path(SUMMARY_BY_CATEGORY), schemas.SUMMARY_BY_CATEGORY),
-                SUMMARY_BY_CITY: read_table(spark, run.path(SUMMARY_BY_CITY), schemas.SUMMARY_BY_CITY),
-            },
-            url,
-            options,
-        )
+        tables = {name: published.read_published(spark, target_dir, name) for name in (ORDERS_CLEAN, SUMMARY_BY_CATEGORY, SUMMARY_BY_CITY)}
+        jdbc.load_relational_outputs(tables, url, options, database_writers)
         from_db = jdbc.read_db_table(spark, url, ORDERS_CLEAN, options)
         checks.enforce(checks.run_checks(from_db, [checks.NOT_EMPTY]), "relational database load")
 
-    # validate the table as read back
-    loaded = read_orders_clean(spark, run)
+    # validate the table as readers see it
+    loaded = published.read_published(spark, target_dir, ORDERS_CLEAN)
     run.checks = checks.enforce(checks.run_checks(loaded, names), "relational load")
     run.counts["loaded"] = run.checks[0][1]
     return run
@@ -143,9 +121,10 @@ def relational_etl(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def relational_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The extract-stage snapshot that the transform stage reads."""
-    run = fresh_run(spark, source_dir)
-    return read_table(spark, run.stage_path("extract"), schemas.ORDER_DETAIL)
+    """The joined order detail, handed on as a typed table."""
+    path = new_run_dir(spark, "order-detail")
+    replace_table(orders.extract_order_detail(*read_relations(spark, source_dir)), path)
+    return read_table(spark, path, schemas.ORDER_DETAIL)
 
 
 def clean_plan(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
@@ -159,11 +138,15 @@ def clean_plan(spark: SparkSession, source_dir: str, now: dt.datetime | None = N
 
 
 def relational_summary_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.summary_by_category(clean_plan(spark, source_dir))
+    """The category summary alone, published as its own table."""
+    summary = summaries.summary_by_category(clean_plan(spark, source_dir))
+    return published.publish_table(summary, new_run_dir(spark, "summaries"), SUMMARY_BY_CATEGORY)
 
 
 def relational_summary_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.summary_by_city(clean_plan(spark, source_dir))
+    """The city summary alone, published as its own table."""
+    summary = summaries.summary_by_city(clean_plan(spark, source_dir))
+    return published.publish_table(summary, new_run_dir(spark, "summaries"), SUMMARY_BY_CITY)
 
 
 def relational_validate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,9 +181,8 @@ def relational_control_total(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def relational_snapshot_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """``orders_clean`` written as a JSON snapshot and read back with its declared schema."""
-    run = fresh_run(spark, source_dir)
-    snapshot.write_snapshot(read_orders_clean(spark, run), run.stage_path("snapshot_json"))
-    return snapshot.read_snapshot(spark, run.stage_path("snapshot_json"), schemas.ORDERS_CLEAN)
+    clean = read_orders_clean(spark, fresh_run(spark, source_dir))
+    return snapshot.round_trip(spark, clean, new_run_dir(spark, "snapshot"))
 
 
 def relational_city_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_result
 from mercado import schemas
+from mercado.operators import summaries
 from mercado.plans import changes as change_plan
 from mercado.plans import changes_sql
 from mercado.runtime import new_run_dir
@@ -112,7 +114,7 @@ def test_a_stop_before_the_commit_and_a_second_load_change_nothing(spark, monkey
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched:
-        patched.setattr(change_plan, "_commit", stopped)
+        patched.setattr(change_plan.published, "switch_version", stopped)
         with pytest.raises(KeyboardInterrupt):
             change_plan.bootstrap(spark, store, spark.createDataFrame(rows, schemas.SHOP_ORDERS))
     assert live(spark, store) == before
@@ -120,23 +122,71 @@ def test_a_stop_before_the_commit_and_a_second_load_change_nothing(spark, monkey
     assert live(spark, store) == sorted(rows)
 
 
+def landed(spark, folder, odd_dir):
+    """The odd tables in a folder of their own, whose log can grow."""
+    for name in ("shop_orders", "shop_customers", "shop_products", "order_changes"):
+        read_source(spark, odd_dir, name).write.parquet(table_path(folder, name))
+    return folder
+
+
 def test_a_second_run_appends_only_what_arrived_since(spark, tmp_path, odd_dir):
-    for name in ("shop_orders", "shop_customers", "shop_products"):
-        read_source(spark, odd_dir, name).write.parquet(table_path(str(tmp_path), name))
-    log, path = read_source(spark, odd_dir, "order_changes"), table_path(str(tmp_path), "order_changes")
-    log.write.parquet(path)
-    store = change_plan.run_incremental(spark, str(tmp_path), change_plan.OrderStore(str(tmp_path / "store")))
-    folder = store.path(change_plan.last_commit(spark, store)["folder"])
-    first = spark.read.parquet(folder).count()
+    source = landed(spark, str(tmp_path / "shop"), odd_dir)
+    log = read_source(spark, odd_dir, "order_changes")
+    store = change_plan.run_incremental(spark, source, change_plan.OrderStore(str(tmp_path / "store")))
     # Arrives last, though its number is lower than those already merged.
     late = (-5, "insert", T, dt.datetime(2100, 1, 1), 10**9, 1, 1, 1, P, D, "pendiente")
-    spark.createDataFrame([late], schemas.ORDER_CHANGES).write.mode("append").parquet(path)
-    change_plan.run_incremental(spark, str(tmp_path), store)
+    spark.createDataFrame([late], schemas.ORDER_CHANGES).write.mode("append").parquet(table_path(source, "order_changes"))
+    change_plan.run_incremental(spark, source, store)
     again = log.where(F.col("received_at").isNull() | (F.col("received_at") == log.agg(F.max("received_at")).first()[0]))
-    assert spark.read.parquet(folder).count() <= first + again.count() + 1
+    batches = change_plan._batches(spark, change_plan._generation(spark, store))
+    assert len(batches) == 3 and batches[-1]["rows"] <= again.count() + 1
     assert change_plan.read_orders(spark, store).where("order_id = 1000000000").count() == 1
 
 
+def assert_summaries_equal_a_recount(spark, store):
+    clean = change_plan.read_orders_clean(spark, store)
+    by_category, by_city = change_plan.read_summary_by_category(spark, store), change_plan.read_summary_by_city(spark, store)
+    assert_same_rows(by_category.toPandas(), summaries.summary_by_category(clean).toPandas())
+    assert_same_rows(by_city.toPandas(), summaries.summary_by_city(clean).toPandas())
+
+
+def test_stored_summaries_follow_every_batch_and_survive_a_stop(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(change_plan, "ORDERS_PER_SLOT", 3000)
+    dims = [read_source(spark, odd_dir, name) for name in ("shop_customers", "shop_products")]
+    log = read_source(spark, odd_dir, "order_changes")
+    part = F.pmod(F.xxhash64("change_seq", F.lit(5)), F.lit(3))
+    store = change_plan.OrderStore(new_run_dir(spark, "test-store"))
+    change_plan.bootstrap(spark, store, read_source(spark, odd_dir, "shop_orders"), *dims)
+    assert_summaries_equal_a_recount(spark, store)
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    for i in (1, 0, 2):
+        before = sorted(change_plan.read_shares(spark, store).collect(), key=repr)
+        with monkeypatch.context() as patched:
+            patched.setattr(change_plan.published, "append_log", stopped)
+            with pytest.raises(KeyboardInterrupt):
+                change_plan.apply_changes(spark, store, log.where(part == i), *dims)
+        assert sorted(change_plan.read_shares(spark, store).collect(), key=repr) == before
+        change_plan.apply_changes(spark, store, log.where(part == i), *dims)
+        assert_summaries_equal_a_recount(spark, store)
+    before = sorted(change_plan.read_shares(spark, store).collect(), key=repr)
+    change_plan.apply_changes(spark, store, log, *dims)
+    assert sorted(change_plan.read_shares(spark, store).collect(), key=repr) == before
+    assert_same_rows(change_plan.read_summary_by_category(spark, store).toPandas(), duckdb_result(odd_dir, changes_sql.SUMMARY_BY_CATEGORY))
+
+
+def test_a_batch_looks_up_only_the_ranges_of_its_orders(spark, monkeypatch, capsys):
+    monkeypatch.setattr(change_plan, "ORDERS_PER_SLOT", 10)
+    store = store_with(spark, [(i, 1, 1, 1, P, D, "entregado") for i in range(40)])
+    change_plan.apply_changes(spark, store, spark.createDataFrame([change(1, "update", 25)], schemas.ORDER_CHANGES))
+    generation = change_plan._generation(spark, store)
+    base, batch = (b["name"] for b in change_plan._batches(spark, generation))
+    change_plan._change_in_shares(spark, generation, [base], batch).explain()
+    assert re.search(r"PartitionFilters: \[[^]]*slot#\d+L (=|IN) \(?2\)?\]", capsys.readouterr().out)
+
+
 def test_compaction_keeps_the_newest_versions(spark):
     store = store_with(spark, [(1, 1, 1, 1, P, D, "entregado"), (2, 1, 1, 1, P, D, "entregado")])
     for seq in range(1, 4):

@@ -16,6 +16,7 @@ from mercado import functions as mf
 from mercado import schemas
 from mercado.operators import checks, summaries
 from mercado.plans import feed, relational, report
+from mercado.sources import published
 
 D = decimal.Decimal
 
@@ -104,7 +105,7 @@ def test_negative_total_fails_the_optional_check_and_keeps_old_tables(spark, sho
     with pytest.raises(checks.CheckFailed, match="no_negative_total"):
         relational.run_relational_job(spark, shop_dir, target, check_negative=True)
     # The failed run stopped before replacing anything.
-    assert spark.read.parquet(f"{target}/orders_clean").count() == 11
+    assert published.read_published(spark, target, "orders_clean").count() == 11
     got = [tuple(r) for r in relational.relational_negative_check(spark, shop_dir).collect()]
     assert got == [("no_negative_total", 1, False)]
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from mercado import schemas
 from mercado.plans import relational
+from mercado.runtime import new_run_dir
 from mercado.sources import snapshot
 
 
@@ -26,6 +27,6 @@ def test_round_trip_keeps_types_and_values(spark, tmp_path):
 def test_orders_clean_round_trip_is_exact(spark, odd_dir):
     run = relational.fresh_run(spark, odd_dir)
     clean = relational.read_orders_clean(spark, run)
-    back = snapshot.round_trip(spark, clean, run.stage_path("snapshot_test"))
+    back = snapshot.round_trip(spark, clean, new_run_dir(spark, "snapshot"))
     assert back.schema == schemas.ORDERS_CLEAN
     assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
