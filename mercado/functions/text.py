@@ -1,7 +1,10 @@
-"""Money text and fixed-width report lines."""
+"""Money text, fixed-width report lines, and spellings."""
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +22,17 @@ def pad_right(s: Column, width: int) -> Column:
 def pad_left(s: Column, width: int) -> Column:
     """Pad with spaces on the left to ``width`` code points; never cuts longer text."""
     return F.concat(F.repeat(F.lit(" "), F.greatest(F.lit(0), F.lit(width) - F.char_length(s))), s)
+
+
+# All characters with the Unicode property White_Space.
+_WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+def clean_spelling(text: str) -> str:
+    """Text with composed accents, no outer white space, and single spaces inside."""
+    return _WHITE_SPACE.sub(" ", unicodedata.normalize("NFC", text)).strip(" ")
+
+
+def spelling_key(clean: str) -> str:
+    """What clean spellings of the same value share, whatever their case."""
+    return unicodedata.normalize("NFC", clean.lower())

@@ -12,14 +12,20 @@ from compare import assert_same_rows, duckdb_result
 from mercado.plans import (
     changes,
     changes_sql,
+    customers,
+    customers_sql,
     feed,
     feed_sql,
+    history,
+    history_sql,
     reconciliation,
     reconciliation_sql,
     relational,
     relational_sql,
     report,
     report_sql,
+    spellings,
+    spellings_sql,
 )
 from mercado.streaming import changes as stream_changes
 from mercado.streaming import feed as stream_feed
@@ -69,6 +75,11 @@ CASES = {
     "total_formulas": (relational.total_formula_comparison, relational_sql.TOTAL_FORMULA_COMPARISON),
     "summary_reconciliation": (reconciliation.summary_reconciliation, reconciliation_sql.SUMMARY_RECONCILIATION),
     "order_changes_merge": (changes.order_changes_merge, changes_sql.ORDER_CHANGES_MERGE),
+    "order_history": (history.order_history, history_sql.ORDER_HISTORY),
+    "revenue_bridge": (history.relational_revenue_bridge, history_sql.REVENUE_BRIDGE),
+    "customer_retention": (customers.relational_customer_retention, customers_sql.RETENTION),
+    "customer_rfm": (customers.relational_customer_rfm, customers_sql.RFM),
+    "standard_spellings": (spellings.shop_standard_spellings, spellings_sql.STANDARD_SPELLINGS),
     "stream_feed_orders": (stream_feed.stream_feed_orders, feed_sql.PEDIDOS),
     "stream_category_totals": (stream_feed.stream_category_totals, feed_sql.DAILY_CATEGORY_SUMMARY),
     "stream_changes_merge": (stream_changes.stream_order_changes_merge, changes_sql.ORDER_CHANGES_MERGE),
@@ -78,7 +89,7 @@ CASES = {
 }
 
 # A few queries also run at sf0.01, where every value pool and segment occurs.
-SF_CASES = ["feed_daily_pedidos", "summary_by_category", "order_changes_merge", "report_lines"]
+SF_CASES = ["feed_daily_pedidos", "summary_by_category", "order_changes_merge", "report_lines", "order_history", "revenue_bridge", "customer_rfm", "standard_spellings"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
