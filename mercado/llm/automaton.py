@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass, field
+from operator import or_
 
 import numpy as np
 
@@ -121,10 +122,11 @@ class Automaton:
         return np.stack([(table[table[:, a]] == 0).all(axis=0) for a in range(256)])
 
 
-def compile_rules(patterns: list[tuple[str, bool]], anywhere: bool) -> Automaton:
+def compile_rules(patterns: list[tuple[str, bool]], anywhere: bool, backward: bool = False) -> Automaton:
     """Subset construction and minimisation of (pattern, fold case) rules.
 
-    With ``anywhere`` a match may begin at every byte, otherwise only at the first.
+    With ``anywhere`` a match may begin at every byte, otherwise only at the first.  With
+    ``backward`` texts are read from their end, and matches end where they begin.
     """
     nfa = _Nfa()
     start = nfa.state()
@@ -132,48 +134,81 @@ def compile_rules(patterns: list[tuple[str, bool]], anywhere: bool) -> Automaton
     for i, (pattern, fold_case) in enumerate(patterns):
         first = nfa.state()
         nfa.free[start].append(first)
-        ends[_Parser(nfa, pattern, fold_case).choice(first)] = i
-
-    def closed(states: set[int]) -> frozenset[int]:
-        found, left = set(states), list(states)
+        ends[_Parser(nfa, pattern, fold_case).choice(first)] = (i, first)
+    if backward:
+        nfa, ends = _reversed(nfa, start, ends)
+    accepting = {state: i for state, (i, _) in ends.items()}
+
+    # Sets of states are whole numbers with a bit for each.
+    def closed(state: int) -> int:
+        found, left = 1 << state, [state]
         while left:
-            for state in nfa.free[left.pop()]:
-                if state not in found:
-                    found.add(state)
-                    left.append(state)
-        return frozenset(found)
+            for after in nfa.free[left.pop()]:
+                if not found >> after & 1:
+                    found |= 1 << after
+                    left.append(after)
+        return found
 
     # Bytes that no pattern tells apart move alike; one of each kind is enough.
     sets = sorted({accepted for moves in nfa.moves for accepted, _ in moves}, key=sorted)
     kinds: dict[tuple[bool, ...], list[int]] = defaultdict(list)
     for byte in ALL_BYTES:
         kinds[tuple(byte in accepted for accepted in sets)].append(byte)
-
-    begin = closed({start})
-    numbers, subsets, rows = {begin: 0}, [begin], []
+    begin = closed(start)
+    steps = {}
+    for state, moves in enumerate(nfa.moves):
+        for number, members in enumerate(kinds.values()):
+            for accepted, to in moves:
+                if members[0] in accepted:
+                    steps.setdefault(state, [0] * len(kinds))[number] |= closed(to)
+
+    numbers, subsets, rows, accepts = {begin: 0}, [begin], [], []
     for subset in subsets:  # grows while it is read
-        row = np.zeros(256, dtype=np.int64)
-        for members in kinds.values():
-            reached = {to for state in subset for accepted, to in nfa.moves[state] if members[0] in accepted}
-            after = closed(reached | {start} if anywhere else reached)
-            if after not in numbers:
-                numbers[after] = len(subsets)
-                subsets.append(after)
-            row[members] = numbers[after]
+        states = [i for i, bit in enumerate(bin(subset)[:1:-1]) if bit == "1"]
+        accepts.append(sum({1 << accepting[s] for s in states if s in accepting}))
+        after = [begin if anywhere else 0] * len(kinds)
+        for state in states:
+            if state in steps:
+                after = list(map(or_, after, steps[state]))
+        row = []
+        for reached in after:
+            if reached not in numbers:
+                numbers[reached] = len(subsets)
+                subsets.append(reached)
+            row.append(numbers[reached])
         rows.append(row)
-    accepts = np.array([sum(1 << ends[s] for s in subset if s in ends) for subset in subsets])
-    return _minimal(np.stack(rows), accepts)
+    return _minimal(np.array(rows), np.array(accepts), list(kinds.values()))
+
 
+def _reversed(nfa: _Nfa, start: int, ends: dict[int, tuple[int, int]]) -> tuple[_Nfa, dict[int, tuple[int, int]]]:
+    """The automaton with all moves turned round; its start leads to where matches ended."""
+    turned = _Nfa([[] for _ in nfa.moves], [[] for _ in nfa.free])
+    for state, moves in enumerate(nfa.moves):
+        for accepted, to in moves:
+            turned.moves[to].append((accepted, state))
+        for to in nfa.free[state]:
+            if state != start:
+                turned.free[to].append(state)
+    turned.free[start] = list(ends)
+    return turned, {first: (i, end) for end, (i, first) in ends.items()}
 
-def _minimal(table: np.ndarray, accepts: np.ndarray) -> Automaton:
+
+def _minimal(table: np.ndarray, accepts: np.ndarray, kinds: list[list[int]]) -> Automaton:
     """Merge states that accept and move alike, by refining classes until none splits."""
-    _, group = np.unique(accepts, return_inverse=True)
+
+    def classes(rows: np.ndarray) -> np.ndarray:
+        seen: dict[bytes, int] = {}
+        return np.array([seen.setdefault(row.tobytes(), len(seen)) for row in rows])
+
+    group = classes(accepts[:, None])
     while True:
-        _, first, finer = np.unique(np.column_stack([group, group[table]]), axis=0, return_index=True, return_inverse=True)
-        finer = finer.ravel()
+        finer = classes(np.column_stack([group, group[table]]))
         if finer.max() == group.max():
             break
         group = finer
-    order = np.argsort(first != first[finer[0]], kind="stable")  # the start's class becomes number 0
-    number = np.argsort(order)
-    return Automaton(number[finer[table[first[order]]]].astype(np.int32).ravel(), accepts[first[order]])
+    # Classes are numbered as they appear, so the start's is number 0.
+    _, first = np.unique(finer, return_index=True)
+    moves = np.zeros((len(first), 256), np.int32)
+    for number, members in enumerate(kinds):
+        moves[:, members] = finer[table[first, number]][:, None]
+    return Automaton(moves.ravel(), accepts[first])

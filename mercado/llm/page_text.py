@@ -12,6 +12,8 @@ Null and empty pages give an empty text.  Repeated rows give repeated results.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -23,10 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mercado.llm.decision_tree import classify, fit_tree
 from mercado.sources.tables import read_table, table_path
 
-# A tag (quoted values may hold ">"), a comment, or a declaration.
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.DOTALL
-)
+_OPENING = re.compile(r"<(?:(!--)|([!?])|(/?)(?=[a-zA-Z]))")
+_TAG_NAME = re.compile(r"[^\s/>]*")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Elements whose content is no text of the page.
 _SILENT = {"script", "style", "title", "noscript", "template", "svg", "textarea", "select", "button", "iframe", "object"}
@@ -93,12 +93,55 @@ def _is_other_part(tag: str, attributes: str, in_article: bool) -> bool:
     return not _OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
+class TagEnds:
+    """Where the tags of a page end, known for every place from one pass back over the page.
+
+    A tag ends at the first ``>`` outside quotes, or at the first at all if quotes are left open.
+    """
+
+    def __init__(self, html: str) -> None:
+        self.places = [m.start() for m in re.finditer("[>\"']", html)]
+        self.first: list[int] = [-1] * (len(self.places) + 1)  # the next > from a place on
+        self.outside = self.first.copy()  # the next > outside quotes, for one who comes from outside
+        following = {'"': -1, "'": -1}
+        for i in range(len(self.places) - 1, -1, -1):
+            sign = html[self.places[i]]
+            if sign == ">":
+                self.first[i] = self.outside[i] = self.places[i]
+                continue
+            self.first[i] = self.first[i + 1]
+            closing = following[sign]
+            self.outside[i] = self.outside[closing + 1] if closing >= 0 else -1
+            following[sign] = i
+
+    def after(self, place: int, quotes: bool) -> int:
+        """Where the tag that is open at a place ends; -1 if it never does."""
+        i = bisect_left(self.places, place)
+        return self.outside[i] if quotes and self.outside[i] >= 0 else self.first[i]
+
+
+def _markup(html: str, ends: TagEnds, at: int) -> tuple[int, int, bool, str, str] | None:
+    """The next tag, comment or declaration: start, end, whether it closes, name and attributes."""
+    while found := _OPENING.search(html, at):
+        if found[1]:
+            end = html.find("-->", found.end())
+            return found.start(), end + 3 if end >= 0 else len(html), False, "", ""
+        at = found.end()
+        if ends.after(at, quotes=False) >= 0:
+            name = "" if found[2] else _TAG_NAME.match(html, at)[0]
+            end = ends.after(at + len(name), quotes=not found[2])
+            return found.start(), end + 1, bool(found[3]), name.lower(), html[at + len(name) : end]
+    return None
+
+
 def text_blocks(html: str) -> list[Block]:
     """The non-empty text blocks of a page, in page order."""
     blocks: list[Block] = []
     parts: list[tuple[str, bool, bool]] = [("", False, False)]  # open parts: tag, in an article, in another part
+    open_tags: Counter[str] = Counter()
     pieces: list[tuple[str, bool]] = []
     linked, heading, at = False, False, 0
+    ends = TagEnds(html)
 
     def close() -> None:
         words = unescape("".join(text for text, _ in pieces)).split()
@@ -107,35 +150,37 @@ def text_blocks(html: str) -> list[Block]:
             blocks.append(Block(" ".join(words), len(words), min(1.0, in_links / len(words)), parts[-1][1], parts[-1][2], heading))
         pieces.clear()
 
-    while found := _MARKUP.search(html, at):
-        pieces.append((html[at : found.start()], linked))
-        at = found.end()
-        tag = (found[2] or "").lower()
+    while found := _markup(html, ends, at):
+        start, after, closes, tag, attributes = found
+        pieces.append((html[at:start], linked))
+        at = after
         if not tag:
             continue
         if tag in _SILENT:
-            if not found[1] and not found[3].endswith("/"):
+            if not closes and not attributes.endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
             continue
         if tag in _INLINE:
             if tag == "a":
-                linked = not found[1]
+                linked = not closes
             elif tag == "br":
                 pieces.append((" ", linked))
             continue
         close()
         if tag in _HEADINGS:
-            heading = not found[1]
+            heading = not closes
         elif tag in _PARTS:
             heading = linked = False
-            if not found[1]:
+            if not closes:
                 _, in_article, in_other = parts[-1]
-                in_other = in_other or _is_other_part(tag, found[3], in_article)
+                in_other = in_other or _is_other_part(tag, attributes, in_article)
                 parts.append((tag, in_article or tag in ("article", "main"), in_other))
-            elif any(tag == open_tag for open_tag, _, _ in parts):
-                while parts.pop()[0] != tag:
-                    pass
+                open_tags[tag] += 1
+            elif open_tags[tag]:
+                while (left := parts.pop()[0]) != tag:
+                    open_tags[left] -= 1
+                open_tags[tag] -= 1
     pieces.append((html[at:], linked))
     close()
     return blocks

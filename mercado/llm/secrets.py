@@ -1,9 +1,11 @@
 """Secrets in texts, found by one automaton for all rules.
 
-All rules are compiled into one transition array, and every byte of every text is read
-once.  The automaton cannot carry anything across certain byte pairs (most ends of
-words), so texts are cut there and all pieces move on together, a byte at a time.  Only
-pieces in which a rule's end was reached are looked at again, for the exact spans.
+All rules are compiled into one transition array, which is sent to the tasks, and every
+byte of every text is read once.  The automaton cannot carry anything across certain byte
+pairs (most ends of words), so texts are cut there and all pieces move on together, a byte
+at a time.  Only pieces in which a rule's end was reached are looked at again, for the exact
+spans: read backward to mark where matches begin, then forward from there.  So the time grows
+with the length of a text and no faster, whatever it holds.
 
 Texts that are null or empty have no secrets.  Repeated rows give repeated results.
 """
@@ -53,66 +55,92 @@ RULES = (
 BASE_KINDS = ("assign", "access", "hex")
 
 
-@cache
-def _compiled() -> tuple[Automaton, np.ndarray, list[Automaton]]:
-    patterns = [(rule.pattern, rule.fold_case) for rule in RULES]
-    combined = compile_rules(patterns, anywhere=True)
-    return combined, combined.boundaries(), [compile_rules([p], anywhere=False) for p in patterns]
-
-
-def flagged_pieces(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
-    """(start, end, rules) of the pieces of many texts in which rules reach their end."""
-    automaton, boundary, _ = _compiled()
-    cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[2:] = boundary[data[:-1], data[1:]] if len(data) > 1 else False
-    cut[offsets] = True
-    edges = np.flatnonzero(cut)
-    starts, sizes = edges[:-1], np.diff(edges)
-    order = np.argsort(-sizes, kind="stable")
-    starts, sizes = starts[order], sizes[order]
-    active = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0] if len(sizes) else 0), side="right")
-    states = np.zeros(len(starts), dtype=np.int32)
-    seen = np.zeros(len(starts), dtype=np.int64)
-    for step, n in enumerate(active.tolist()):
-        states[:n] = automaton.moves[(states[:n] << 8) + data[starts[:n] + step]]
-        ended = automaton.accepts[states[:n]]
-        if ended.any():
-            seen[:n] |= ended
-    found = np.flatnonzero(seen)
-    return list(zip(starts[found].tolist(), (starts + sizes)[found].tolist(), seen[found].tolist(), strict=True))
-
-
-def _matches(rule: int, piece: bytes) -> Iterator[tuple[int, int]]:
-    """Leftmost longest matches of a rule that do not overlap; short ones are used up, then dropped."""
-    automaton = _compiled()[2][rule]
-    begin = 0
-    while begin < len(piece):
-        state, end = 0, 0
-        for at in range(begin, len(piece)):
-            state = int(automaton.moves[(state << 8) + piece[at]])
-            if automaton.accepts[state]:
-                end = at + 1
-            elif (automaton.moves[state << 8 : (state + 1) << 8] == state).all():
-                break  # nothing leads on from here
-        if end:
+# Below so many pieces at once, each is read by itself.
+FEW_PIECES = 16
+
+
+@dataclass(frozen=True)
+class Scanner:
+    """The rules' common automaton, and for each rule those that find where its matches begin and end."""
+
+    combined: Automaton
+    boundary: np.ndarray
+    begins: list[Automaton]
+    ends: list[Automaton]
+
+    def flagged_pieces(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
+        """(start, end, rules) of the pieces of many texts in which rules reach their end."""
+        moves, accepts = self.combined.moves, self.combined.accepts
+        cut = np.zeros(len(data) + 1, dtype=bool)
+        cut[2:] = self.boundary[data[:-1], data[1:]] if len(data) > 1 else False
+        cut[offsets] = True
+        edges = np.flatnonzero(cut)
+        starts, sizes = edges[:-1], np.diff(edges)
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes = starts[order], sizes[order]
+        together = int(sizes[FEW_PIECES]) if len(sizes) > FEW_PIECES else 0
+        active = len(sizes) - np.searchsorted(sizes[::-1], np.arange(together), side="right")
+        states = np.zeros(len(starts), dtype=np.int32)
+        seen = np.zeros(len(starts), dtype=np.int64)
+        for step, n in enumerate(active.tolist()):
+            states[:n] = moves[(states[:n] << 8) + data[starts[:n] + step]]
+            ended = accepts[states[:n]]
+            if ended.any():
+                seen[:n] |= ended
+        for i in range(min(FEW_PIECES, len(starts))):
+            passed = _states(self.combined, data[starts[i] + together : starts[i] + sizes[i]].tobytes(), int(states[i]))
+            seen[i] |= np.bitwise_or.reduce(accepts[np.unique(passed)])
+        found = np.flatnonzero(seen)
+        return list(zip(starts[found].tolist(), (starts + sizes)[found].tolist(), seen[found].tolist(), strict=True))
+
+    def matches(self, number: int, piece: bytes) -> Iterator[tuple[int, int]]:
+        """Leftmost longest matches of a rule that do not overlap; short ones are used up, then dropped."""
+        rule, automaton = RULES[number], self.ends[number]
+        backward = _states(self.begins[number], piece[::-1], 0)[::-1]
+        moves, accepts = memoryview(automaton.moves), automaton.accepts.tolist()
+        dead = (automaton.moves.reshape(-1, 256) == np.arange(len(accepts))[:, None]).all(axis=1).tolist()
+        end = 0
+        for begin in np.flatnonzero(self.begins[number].accepts[backward]).tolist():
+            if begin < end:
+                continue
+            state = 0
+            for at in range(begin, len(piece)):
+                state = moves[(state << 8) + piece[at]]
+                if accepts[state]:
+                    end = at + 1
+                elif dead[state]:
+                    break  # nothing leads on from here
             value = piece[begin:end]
-            if RULES[rule].value_only:
+            if rule.value_only:
                 value = value[min(i for i in map(value.find, b":=") if i >= 0) + 1 :].lstrip(b" ").lstrip(b"\"'")
-            if len(value) >= RULES[rule].at_least:
+            if len(value) >= rule.at_least:
                 yield begin, end
-        begin = end or begin + 1
 
 
-def find_secrets(texts: pa.Array) -> Iterator[list[tuple[int, int, int]]]:
+def _states(automaton: Automaton, text: bytes, state: int) -> np.ndarray:
+    """The state after each byte of a text."""
+    moves = memoryview(automaton.moves)
+    return np.fromiter((state := moves[(state << 8) + byte] for byte in text), np.int32, len(text))
+
+
+@cache
+def compiled_scanner() -> Scanner:
+    patterns = [(rule.pattern, rule.fold_case) for rule in RULES]
+    combined = compile_rules(patterns, anywhere=True)
+    begins = [compile_rules([p], anywhere=True, backward=True) for p in patterns]
+    return Scanner(combined, combined.boundaries(), begins, [compile_rules([p], anywhere=False) for p in patterns])
+
+
+def find_secrets(texts: pa.Array, scanner: Scanner) -> Iterator[list[tuple[int, int, int]]]:
     """(start, rule, end) of each text's secrets in code points, in order."""
     for lo, hi, data, offsets in text_blocks(texts):
         spans: list[list[tuple[int, int, int]]] = [[] for _ in range(hi - lo)]
-        for start, end, rules in flagged_pieces(data, offsets):
+        for start, end, rules in scanner.flagged_pieces(data, offsets):
             row = int(np.searchsorted(offsets, start, side="right")) - 1
             piece = data[start:end].tobytes()
             for rule in range(len(RULES)):
                 if rules >> rule & 1:
-                    spans[row] += [(start + a, rule, start + b) for a, b in _matches(rule, piece)]
+                    spans[row] += [(start + a, rule, start + b) for a, b in scanner.matches(rule, piece)]
         for row, found in enumerate(spans):
             if found:
                 points = np.concatenate([[0], np.cumsum((data[offsets[row] : offsets[row + 1]] & 0xC0) != 0x80)])
@@ -123,9 +151,11 @@ def find_secrets(texts: pa.Array) -> Iterator[list[tuple[int, int, int]]]:
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets`` (kind, start, end in code points; end exclusive) of each document."""
 
+    scanner = compiled_scanner()
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [[{"kind": RULES[rule].kind, "start": a, "end": b} for a, rule, b in found] for found in find_secrets(batch["text"])]
+            rows = [[{"kind": RULES[rule].kind, "start": a, "end": b} for a, rule, b in found] for found in find_secrets(batch["text"], scanner)]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.record_batch([batch["doc_id"], pa.array(rows, kind)], ["doc_id", "secrets"])
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from mercado.llm.page_text import extract_text, main_text
 
 ARTICLE = "<article><header><h1>Big &amp; <i>small</i></h1></header><p>One\n two&nbsp;three<br>four<p>Five.<ul><li>Six <a href=x>seven</a></li></ul>{}</article>"
@@ -33,6 +37,13 @@ def test_broken_markup():
     assert main_text("<article><p>&#233;&eacute;&unknown; &amp") == "éé&unknown; &"
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a", "<!", "<a \"'>", "<p x='", "<div></ul>", "</script", "<!--", '<i class="', "&", "<a href=x>y"])
+def test_time_grows_with_the_length_only(part):
+    begin = time.process_time()
+    main_text("<article><p>Begin. " + part * (3_000_000 // len(part)))
+    assert time.process_time() - begin < 40
+
+
 def test_odd_rows(spark):
     schema = "page_id long, url string, html string, text string"
     rows = [(1, None, None, "x"), (None, "u", "", "x"), (2, "u", ARTICLE.format(""), "x"), (2, "u", ARTICLE.format(""), "x")]
