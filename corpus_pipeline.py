@@ -51,9 +51,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     mixed = mix_sources(docs).groupBy("doc_id", "text_key").agg(F.avg("copies").alias("copies"))
     mixed = written(mixed.filter("copies > 0"), "mix")
     # Rows repeated whole have one average, which chance makes whole numbers of.
-    copies = F.floor(F.col("copies") + F.rand(4)).cast("int")
-    taken = docs.join(mixed, _same_row(docs, mixed)).select(*(docs[c] for c in docs.columns), copies.alias("taken"))
-    return taken.filter("taken > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), "taken")).alias("copy")).drop("copy")
+    copies = F.floor(mixed["copies"] + F.rand(4)).cast("int")
+    # The document travels as one column, so that none of its own can clash.
+    document = F.struct(*[docs[c].alias(c) for c in docs.columns]).alias("document")
+    taken = docs.join(mixed, _same_row(docs, mixed)).select(document, copies.alias("copies"))
+    return taken.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")
 
 
 def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -134,7 +134,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from up to TRAINING_ROWS labelled documents outside the held-out third.
 
-    The rows are chosen by a hash of their id, so every run learns from the same ones.
+    The rows are chosen by a hash of their id, so every run learns from the same ones.  Of
+    documents that share an id one is learned from.
     A text reaches the session as its n-gram shares, 128 KB at most.
     """
     known = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1) & ~held_out())
@@ -146,7 +147,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
             columns = [pa.array([x[i].tobytes() for x in found], pa.binary()) for i in (0, 1)]
             yield pa.record_batch([*columns, batch["quality"], batch["doc_id"]], ["buckets", "shares", "quality", "doc_id"])
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", F.col("quality").cast("int").alias("quality"), "doc_id")
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    texts = labelled.select("text", F.col("quality").cast("int").alias("quality"), "doc_id")
     rows = texts.mapInArrow(shares, "buckets binary, shares binary, quality int, doc_id long").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["buckets"], r["shares"]))
     return train([(np.frombuffer(r["buckets"], np.uint16), np.frombuffer(r["shares"], np.float16), r["quality"]) for r in rows])

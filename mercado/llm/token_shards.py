@@ -101,18 +101,18 @@ def packed_sequences(docs: DataFrame, ranks: bytes, tokens: int) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 own, done = token_ids(tokenizer, text.as_py() or ""), 0
-                while done < len(own):
-                    n = min(len(own) - done, tokens - used)
-                    ids[used : used + n] = own[done : done + n]
-                    pieces.append({"doc_id": doc_id, "first_token": done, "at": used, "n_tokens": n})
+                marked = np.append(own, np.uint16(end_mark)) if len(own) else own
+                while done < len(marked):
+                    n = min(len(marked) - done, tokens - used)
+                    ids[used : used + n] = marked[done : done + n]
+                    if done < len(own):
+                        pieces.append({"doc_id": doc_id, "first_token": done, "at": used, "n_tokens": min(n, len(own) - done)})
                     done, used = done + n, used + n
-                    if done == len(own) and used < tokens:
-                        used += 1  # the end mark is there already
                     if used == tokens:
                         yield full()
                         number, used, pieces = number + 1, 0, []
                         ids[:] = end_mark
-        if pieces:
+        if used:
             yield full()
 
     return docs.select("doc_id", "text").mapInArrow(pack, f"part int, number long, ids binary, pieces array<{piece}>")

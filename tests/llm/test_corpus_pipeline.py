@@ -33,3 +33,14 @@ def test_mix_repeats_and_drops_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     taken = Counter(r.source for r in pipeline.mixed_sources(spark, docs, "").collect())
     assert taken == {"a": 500, "b": 300, "c": 300}
+
+
+def test_stages_take_clashing_columns_and_empty_tables(spark, odd_dir):
+    extra = {"taken": 1, "copy": 2, "copies": 3, "text_key": 4, "document": 5}
+    schema = ", ".join(["doc_id long, text string, source string", *(f"{name} int" for name in extra)])
+    docs = spark.createDataFrame([(i, f"{i} " + "word " * 10, "a", *extra.values()) for i in range(50)], schema)
+    mixed = pipeline.mixed_sources(spark, docs, odd_dir)
+    assert mixed.columns == docs.columns
+    assert {tuple(r)[3:] for r in mixed.collect()} == {tuple(extra.values())}
+    for _, stage in pipeline.STAGES:
+        assert stage(spark, docs.limit(0), odd_dir).collect() == []

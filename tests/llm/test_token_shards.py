@@ -45,6 +45,17 @@ def test_round_trip(spark, tmp_path, monkeypatch):
         assert tokenizer.decode([x for _, ids in found for x in ids]) == (text or "")
 
 
+@pytest.mark.parametrize("tokens", [2, 4, 5])
+def test_every_text_is_closed_by_an_end_mark(spark, tokens):
+    texts = ["one two three four", "one", "", "one two three", "one two three four five six seven eight"]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    ranks = t.vocabulary()
+    tokenizer, end = t.encoding(ranks), len(ranks.splitlines())
+    want = [x for text in texts if text for x in [*t.token_ids(tokenizer, text).tolist(), end]]
+    packed = sorted(t.packed_sequences(docs, ranks, tokens).collect(), key=lambda r: r.number)
+    assert np.concatenate([np.frombuffer(r.ids, "<u2") for r in packed]).tolist() == want + [end] * (-len(want) % tokens)
+
+
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert t.write_token_shards(docs, t.vocabulary(), str(tmp_path / "none")).collect() == []
