@@ -11,6 +11,7 @@ orders; one user writes a tenth of the posts).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -265,20 +266,37 @@ def seeded_orders(posts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return enrich_orders(order_keys(accepted_posts(posts)), seed)
 
 
-def join_users_left(orders: DataFrame, users: DataFrame) -> DataFrame:
+def heavy_users(posts: DataFrame, tasks: int) -> list[int]:
+    """Users who write more posts than one of so many tasks should join; fewer than ``tasks``."""
+    counts = posts.where(F.col("id").isNotNull() & F.col("userId").isNotNull()).groupBy("userId").agg(F.count(F.lit(1)).alias("posts"))
+    share = counts.agg(F.sum("posts") / F.lit(tasks)).first()[0]
+    return [] if share is None else [r["userId"] for r in counts.where(F.col("posts") > share).collect()]
+
+
+def join_users_left(orders: DataFrame, users: DataFrame, heavy: Sequence[int] = (), ways: int = 16) -> DataFrame:
     """Left join to the user dimension, NULL-safe on the user id.
 
     A NULL user id matches users with a NULL id; repeated users multiply
     orders; an unmatched order keeps one row with NULL ``nombre`` and ``email``.
+
+    Adaptive execution splits skewed keys of batch joins, but not of streams.  There the
+    orders of ``heavy`` users are dealt over so many ``ways``, each with its own copy of
+    these users.
     """
     dim = user_dimension(users).withColumnRenamed("user_id", "_uid")
-    joined = orders.join(dim, orders["user_id"].eqNullSafe(dim["_uid"]), "left")
-    return joined.drop("_uid")
+    if not heavy:
+        return orders.join(dim, orders["user_id"].eqNullSafe(dim["_uid"]), "left").drop("_uid")
+    dealt = F.pmod(F.xxhash64("order_id"), F.lit(ways)).cast("int")
+    orders = orders.withColumn("_way", F.when(F.col("user_id").isin(*heavy), dealt).otherwise(0))
+    copies = F.when(F.col("_uid").isin(*heavy), F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(F.lit(0)))
+    dim = dim.withColumn("_copy", F.explode(copies))
+    same = orders["user_id"].eqNullSafe(dim["_uid"]) & (orders["_way"] == dim["_copy"])
+    return orders.join(dim, same, "left").drop("_uid", "_way", "_copy")
 
 
-def build_pedidos(posts: DataFrame, users: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def build_pedidos(posts: DataFrame, users: DataFrame, seed: int = DEFAULT_SEED, heavy: Sequence[int] = ()) -> DataFrame:
     """The twelve-column ``pedidos`` rows of the feed jobs."""
-    return join_users_left(seeded_orders(posts, seed), users)
+    return join_users_left(seeded_orders(posts, seed), users, heavy)
 
 
 def with_processed_at(pedidos: DataFrame, now: dt.datetime) -> DataFrame:

@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,9 +40,14 @@ def start_feed_orders(
     pedidos_path: str,
     checkpoint: str,
     seed: int = orders.DEFAULT_SEED,
+    heavy: Sequence[int] = (),
 ) -> StreamingQuery:
-    """Append the ``pedidos`` rows of each arriving batch of posts."""
-    pedidos = orders.build_pedidos(posts_stream, users, seed)
+    """Append the ``pedidos`` rows of each arriving batch of posts.
+
+    ``heavy`` names users with very many posts (:func:`mercado.operators.orders.heavy_users`
+    finds them in earlier posts), whose orders are spread over tasks.
+    """
+    pedidos = orders.build_pedidos(posts_stream, users, seed, heavy)
     writer = pedidos.writeStream.format("parquet").option("path", pedidos_path).outputMode("append")
     return run_available(writer, checkpoint)
 
@@ -105,11 +112,13 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _feed_orders_run(spark: SparkSession, source_dir: str) -> StreamRun:
     run = StreamRun.fresh(spark, "feed-orders")
+    landed = read_source(spark, source_dir, "feed_posts")
     start_feed_orders(
         read_source_stream(spark, source_dir, "feed_posts"),
         read_source(spark, source_dir, "feed_users"),
         run.table(PEDIDOS),
         run.checkpoint(PEDIDOS),
+        heavy=orders.heavy_users(landed, int(spark.conf.get("spark.sql.shuffle.partitions"))),
     )
     return run
 

@@ -96,6 +96,22 @@ def test_fetch_keeps_every_response_as_delivered(spark, tmp_path):
     assert sorted(r["id"] for r in decoded.collect()) == [1, 2]
 
 
+def test_endpoints_as_a_source_keep_errors_and_have_a_partition_each(spark, tmp_path):
+    good = tmp_path / "posts.json"
+    good.write_text(POSTS_OK, encoding="utf-8")
+    table = http.read_endpoints(spark, {"posts": good.as_uri(), "users": (tmp_path / "missing.json").as_uri()}, timeout=5)
+    rows = table.select("*", F.spark_partition_id().alias("part")).collect()
+    assert sorted((r.endpoint, r.http_status, r.body) for r in rows) == [("posts", 200, POSTS_OK), ("users", 0, None)]
+    assert len({r.part for r in rows}) == 2
+
+
+def test_fetch_hands_responses_on_before_the_last_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(http, "BYTES_AT_ONCE", 1)
+    (tmp_path / "posts.json").write_text(POSTS_OK, encoding="utf-8")
+    requests = http.endpoint_requests(spark, {str(i): (tmp_path / "posts.json").as_uri() for i in range(5)})
+    assert [r.body for r in http.fetch_endpoints(requests.coalesce(1), timeout=5).collect()] == [POSTS_OK] * 5
+
+
 def test_fetch_keeps_bytes_that_are_not_utf8(spark, tmp_path):
     # Made up for the test: a Latin-1 body.
     (tmp_path / "posts.json").write_bytes('["año"]'.encode("latin-1"))
