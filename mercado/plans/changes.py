@@ -91,7 +91,11 @@ def _write_shares(generation: str, name: str, shares: DataFrame) -> None:
 def read_shares(spark: SparkSession, store: OrderStore) -> DataFrame:
     """The state of both summaries after the last batch."""
     generation = _generation(spark, store)
-    return spark.read.schema(SHARES).parquet(f"{generation}/shares/{_batches(spark, generation)[-1]['name']}")
+    return _shares(spark, generation, _batches(spark, generation)[-1])
+
+
+def _shares(spark: SparkSession, generation: str, batch: Row) -> DataFrame:
+    return spark.read.schema(SHARES).parquet(f"{generation}/shares/{batch['name']}")
 
 
 def _priced(
@@ -128,7 +132,7 @@ def bootstrap(
     _write_versions(generation, name, _priced(changes.initial_state(orders_df), customers, products, now))
     written = _versions(spark, generation, [name])
     _write_shares(generation, name, summaries.shares(written.select(F.inline(_signed("clean", 1)))))
-    published.append_log(spark, f"{generation}/batches", BATCH, name, written.count(), None)
+    published.append_log(spark, f"{generation}/batches", BATCH, [], name, written.count(), None)
     published.switch_version(spark, store.root, generation)
 
 
@@ -158,14 +162,14 @@ def apply_changes(
     ``read_upto`` is kept with the batch as how far the log was read.
     """
     generation, name = _generation(spark, store), uuid.uuid4().hex
-    earlier = [b["name"] for b in _batches(spark, generation)]
+    batches = _batches(spark, generation)
     _write_versions(generation, name, _priced(changes.latest_changes(change_rows), customers, products, now))
     rows = _versions(spark, generation, [name]).count()
-    shares = read_shares(spark, store)
+    shares = _shares(spark, generation, batches[-1])
     if rows and customers is not None and products is not None:
-        shares = summaries.add_shares(shares.union(_change_in_shares(spark, generation, earlier, name)))
+        shares = summaries.add_shares(shares.union(_change_in_shares(spark, generation, [b["name"] for b in batches], name)))
     _write_shares(generation, name, shares)
-    published.append_log(spark, f"{generation}/batches", BATCH, name, rows, read_upto)
+    published.append_log(spark, f"{generation}/batches", BATCH, batches, name, rows, read_upto)
 
 
 def compact_if_grown(spark: SparkSession, store: OrderStore) -> bool:
@@ -177,9 +181,9 @@ def compact_if_grown(spark: SparkSession, store: OrderStore) -> bool:
     versions = _versions(spark, old, [b["name"] for b in batches])
     generation, name = published.new_version(store.root), uuid.uuid4().hex
     _write_versions(generation, name, changes.newest_versions(versions, {c: F.col(c) for c in versions.columns}))
-    _write_shares(generation, name, read_shares(spark, store))
+    _write_shares(generation, name, _shares(spark, old, batches[-1]))
     rows = _versions(spark, generation, [name]).count()
-    published.append_log(spark, f"{generation}/batches", BATCH, name, rows, batches[-1]["read_upto"])
+    published.append_log(spark, f"{generation}/batches", BATCH, [], name, rows, batches[-1]["read_upto"])
     published.switch_version(spark, store.root, generation)
     return True
 

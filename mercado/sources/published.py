@@ -30,9 +30,8 @@ def read_log(spark: SparkSession, path: str, schema: str) -> list[Row]:
     return sorted(rows, key=lambda r: r["number"])
 
 
-def append_log(spark: SparkSession, path: str, schema: str, *values) -> None:
-    """Append one row with the next number; it appears whole or not at all."""
-    log = read_log(spark, path, schema)
+def append_log(spark: SparkSession, path: str, schema: str, log: list[Row], *values) -> None:
+    """Append one row after those of ``log``, as last read; it appears whole or not at all."""
     row = (log[-1]["number"] + 1 if log else 0, *values)
     spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
 
@@ -44,7 +43,8 @@ def new_version(root: str) -> str:
 
 def switch_version(spark: SparkSession, root: str, folder: str) -> None:
     """Let readers see the tables in ``folder`` from now on."""
-    append_log(spark, f"{root.rstrip('/')}/versions", VERSION, folder.rsplit("/", 1)[1])
+    versions = f"{root.rstrip('/')}/versions"
+    append_log(spark, versions, VERSION, read_log(spark, versions, VERSION), folder.rsplit("/", 1)[1])
 
 
 def published_folder(spark: SparkSession, root: str) -> str | None:
