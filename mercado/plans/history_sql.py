@@ -19,7 +19,7 @@ FROM numbered WHERE op <> 'delete'
 """
 
 
-def _totals(orders: str) -> str:
+def order_totals(orders: str) -> str:
     """order_id, category and total in cents of each orders_clean row over the given orders."""
     return f"""
 SELECT o.order_id, p.category, coalesce(round_even((o.quantity * p.price::DOUBLE
@@ -30,7 +30,7 @@ JOIN shop_products p ON o.product_id = p.product_id
 
 
 REVENUE_BRIDGE = f"""
-WITH before AS ({_totals("shop_orders")}), after AS ({_totals(f"({changes_sql.ORDER_CHANGES_MERGE})")}),
+WITH before AS ({order_totals("shop_orders")}), after AS ({order_totals(f"({changes_sql.ORDER_CHANGES_MERGE})")}),
 pairs AS (
   SELECT coalesce(b.category, a.category) AS category, b.cents AS b, a.cents AS a
   FROM before b FULL JOIN after a ON b.order_id = a.order_id AND b.category = a.category

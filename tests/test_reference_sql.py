@@ -18,6 +18,8 @@ from mercado.plans import (
     feed_sql,
     history,
     history_sql,
+    products,
+    products_sql,
     reconciliation,
     reconciliation_sql,
     relational,
@@ -79,6 +81,7 @@ CASES = {
     "revenue_bridge": (history.relational_revenue_bridge, history_sql.REVENUE_BRIDGE),
     "customer_retention": (customers.relational_customer_retention, customers_sql.RETENTION),
     "customer_rfm": (customers.relational_customer_rfm, customers_sql.RFM),
+    "also_bought": (products.relational_also_bought, products_sql.ALSO_BOUGHT),
     "standard_spellings": (spellings.shop_standard_spellings, spellings_sql.STANDARD_SPELLINGS),
     "stream_feed_orders": (stream_feed.stream_feed_orders, feed_sql.PEDIDOS),
     "stream_category_totals": (stream_feed.stream_category_totals, feed_sql.DAILY_CATEGORY_SUMMARY),
@@ -89,7 +92,7 @@ CASES = {
 }
 
 # A few queries also run at sf0.01, where every value pool and segment occurs.
-SF_CASES = ["feed_daily_pedidos", "summary_by_category", "order_changes_merge", "report_lines", "order_history", "revenue_bridge", "customer_rfm", "standard_spellings"]
+SF_CASES = ["feed_daily_pedidos", "summary_by_category", "order_changes_merge", "report_lines", "order_history", "revenue_bridge", "customer_rfm", "also_bought", "standard_spellings"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
