@@ -6,19 +6,23 @@ pivot is beyond the plane halfway between both, so the distance to that plane
 decides.  Clustered vectors meet few cells, unrelated ones meet all; no link is lost.
 
 A cell is split into blocks of ``BLOCK_ROWS`` residents, so a crowded one is shared by
-many tasks.  Each block compares its residents with the vectors that visit it in
-three steps:
+many tasks.  Each block compares its residents with the vectors that visit it, in two
+passes:
 
-1. Both sides are rounded to 8-bit integers, whose products are exact.
-2. The length of what rounding cut off bounds how far a product can be off.
-3. Only pairs that may reach the threshold within that bound are computed in double
-   precision, and those that reach it are links.
+1. Vectors travel as 8-bit integers, whose products are exact.  Each comes with the length
+   of what rounding cut off from it, which bounds how far its products can be off.  The
+   pass keeps the residents and visitors that may have a link.
+2. Only those travel in double precision.  Pairs that reach the threshold whatever the
+   error are links, those that miss it are none, and the others are computed exactly.
 
 Equal vectors are one class with a weight, and a block hands on one link per vector
 and not every pair, so dense groups cost no more rows than they have members.
 
 Vectors that are null, zero, or hold null or non-finite components have no links, nor
-have vectors of different lengths with each other.  Rows without ``vec_id`` are left out.
+have vectors of different lengths with each other.  Every row stays.  Rows that are equal in
+``vec_id`` and vector count as one vector; different vectors may share a ``vec_id`` or have
+none, and each has its own links.  A group without any ``vec_id`` has no ``component_id``,
+and all its rows are kept.
 """
 
 from __future__ import annotations
@@ -38,6 +42,7 @@ COSINE = 0.9
 BLOCK_ROWS = 8192
 MOST_PIVOTS = 1024
 VISITORS_AT_ONCE = 2048
+PAIRS_AT_ONCE = 65536
 
 
 def _unit_rows(packed: list[bytes]) -> np.ndarray:
@@ -45,26 +50,37 @@ def _unit_rows(packed: list[bytes]) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1)[:, None]
 
 
-def _rounded(rows: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """Rows as 8-bit integers, their common scale, and the longest error of a row.
+def _rounded(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows as 8-bit integers, and the scale and the length of the error of each."""
+    scale = np.abs(rows).max(axis=1, keepdims=True) / 127
+    whole = np.rint(rows / scale)
+    return whole.astype(np.int8), np.hstack([scale, np.linalg.norm(rows - whole * scale, axis=1, keepdims=True)])
+
 
-    The integers are kept as single-precision numbers, which hold their products and
-    sums exactly and multiply fastest.
+def _possible_pairs(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers of all pairs that may reach the cosine, and whether they surely do.
+
+    Single-precision numbers hold 8-bit products and their sums exactly, and multiply fastest.
     """
-    scale = float(np.abs(rows).max()) / 127
-    whole = np.rint(rows / scale)
-    return whole.astype(np.float32), scale, float(np.linalg.norm(rows - whole * scale, axis=1).max())
+    (whole_a, (scale_a, error_a)), (whole_b, (scale_b, error_b)) = (a[0], a[1].T), (b[0], b[1].T)
+    most = whole_a.astype(np.float32) @ whole_b.T.astype(np.float32)
+    most *= scale_a.astype(np.float32)[:, None]
+    most *= scale_b.astype(np.float32)
+    error_a = error_a + 1.2e-7 * (whole_a.shape[1] + 8)  # for the scaling, and sums beyond 2**24
+    error_b = error_b * (1 + error_a.max(initial=0))
+    most += error_a.astype(np.float32)[:, None]
+    most += error_b.astype(np.float32)
+    at_a, at_b = np.nonzero(most >= np.float32(cosine))
+    return at_a, at_b, most[at_a, at_b] - 2 * (error_a[at_a] + error_b[at_b]) >= cosine
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of all pairs of unit rows with at least the given cosine."""
-    (whole_a, scale_a, error_a), (whole_b, scale_b, error_b) = _rounded(a), _rounded(b)
-    bound = error_a * (1 + error_b) + error_b + 1.2e-7 * (a.shape[1] + 1)  # the last part is for sums beyond 2**24
-    at_a, at_b = np.nonzero(whole_a @ whole_b.T >= np.float32((cosine - bound) / (scale_a * scale_b) - 1))
-    if len(at_a) > len(a) * len(b) // 20:  # dense groups are cheaper as a whole product
-        return np.nonzero(a @ b.T >= cosine)
-    keep = np.concatenate([np.einsum("ij,ij->i", a[at_a[i : i + 65536]], b[at_b[i : i + 65536]]) >= cosine for i in range(0, len(at_a), 65536)] or [np.zeros(0, bool)])
-    return at_a[keep], at_b[keep]
+    at_a, at_b, linked = _possible_pairs(_rounded(a), _rounded(b), cosine)
+    unsure = np.flatnonzero(~linked)
+    for part in np.split(unsure, range(PAIRS_AT_ONCE, len(unsure), PAIRS_AT_ONCE)):
+        linked[part] = np.einsum("ij,ij->i", a[at_a[part]], b[at_b[part]]) >= cosine
+    return at_a[linked], at_b[linked]
 
 
 def _visits(rows: np.ndarray, pivots: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -76,37 +92,72 @@ def _visits(rows: np.ndarray, pivots: np.ndarray, cosine: float) -> tuple[np.nda
     return home, ahead <= np.sqrt(1 - cosine**2) * apart[home] + 1e-9
 
 
-def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
-    """Link counts and connecting links of a block's residents; they arrive before its visitors."""
-    groups: dict[int, list[list]] = {}
-    ready: dict[int, tuple] = {}
-    schema = ["a", "b", "links"]
+def _meetings(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+    """The residents and visitors of each block that may have a link there; residents arrive first."""
+
+    def met(block: int, visits: int, ids: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(ids), pa.array([block] * len(ids), pa.int32()), pa.array([visits] * len(ids), pa.int32())], ["id", "block", "visits"])
+
+    home: list[tuple[np.ndarray, ...]] = []
+    current, own, rows, bounds, linked = None, *[np.zeros(0)] * 4
     for batch in batches:
         for row in batch.to_pylist():
             ids = np.frombuffer(row["ids"], np.int64)
-            rows = np.frombuffer(row["rows"], np.float64).reshape(len(ids), -1)
-            block = row["block"]
+            part = ids, np.frombuffer(row["rows"], np.int8).reshape(len(ids), -1), np.frombuffer(row["bounds"]).reshape(-1, 2)
+            if row["block"] != current:
+                if current is not None:
+                    yield met(current, 0, own[linked])
+                current, home, own, linked = row["block"], [], np.zeros(0, np.int64), np.zeros(0, bool)
             if row["visits"] == 0:
-                groups.setdefault(block, []).append([ids, rows])
+                home.append(part)
+                continue
+            if home:
+                own, rows, bounds = (np.concatenate(x) for x in zip(*home, strict=True))
+                linked, home = np.zeros(len(own), bool), []
+            if not len(own):  # a block that no vector was dealt to
                 continue
-            if block not in ready:
-                own, unit = (np.concatenate(x) for x in zip(*groups.pop(block), strict=True))
-                ready[block] = own, unit, np.arange(len(own)), np.zeros(len(own), np.int64)
-            own, unit, labels, links = ready[block]
-            weights = np.frombuffer(row["weights"], np.int64)
             for i in range(0, len(ids), VISITORS_AT_ONCE):
-                visitor, resident = linked_pairs(rows[i : i + VISITORS_AT_ONCE], unit, cosine)
-                visitor += i
-                other = ids[visitor] != own[resident]
+                some = slice(i, i + VISITORS_AT_ONCE)
+                visitor, resident, _ = _possible_pairs((part[1][some], part[2][some]), (rows, bounds), cosine)
+                other = ids[some][visitor] != own[resident]
+                linked[resident[other]] = True
+                yield met(current, 1, ids[some][np.unique(visitor[other])])
+    if current is not None:
+        yield met(current, 0, own[linked])
+
+
+def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+    """Link counts and connecting links of each block's residents; they arrive before its visitors."""
+    schema = ["a", "b", "links"]
+    home: list[tuple[np.ndarray, ...]] = []
+    current, own, unit, labels, links = None, *[np.zeros(0, np.int64)] * 4
+    for batch in batches:
+        blocks, visits, ids, weights = (batch[name].to_numpy() for name in ("block", "visits", "id", "weight"))
+        ends = np.flatnonzero(np.diff(blocks) | np.diff(visits)) + 1
+        for at in np.split(np.arange(len(ids)), ends) if len(ids) else []:
+            rows = _unit_rows(batch["vector"].slice(at[0], len(at)).to_pylist())
+            if blocks[at[0]] != current:
+                if current is not None:
+                    yield pa.record_batch([own, own[labels], links], schema)
+                current, home, own, labels, links = blocks[at[0]], [], *[np.zeros(0, np.int64)] * 3
+            if visits[at[0]] == 0:
+                home.append((ids[at], rows))
+                continue
+            if home:
+                own, unit = (np.concatenate(x) for x in zip(*home, strict=True))
+                labels, links, home = np.arange(len(own)), np.zeros(len(own), np.int64), []
+            for some in np.split(at, range(VISITORS_AT_ONCE, len(at), VISITORS_AT_ONCE)):
+                visitor, resident = linked_pairs(rows[some - at[0]], unit, cosine)
+                other = ids[some][visitor] != own[resident]
                 visitor, resident = visitor[other], resident[other]
-                np.add.at(links, resident, weights[visitor])
+                np.add.at(links, resident, weights[some][visitor])
                 begins = np.flatnonzero(np.diff(visitor, prepend=-1))
                 for part in np.split(resident, begins[1:]) if len(begins) else []:
                     joined = np.unique(labels[part])
                     if len(joined) > 1:
                         labels[np.isin(labels, joined)] = joined[0]
-                yield pa.record_batch([ids[visitor[begins]], own[resident[begins]], np.zeros(len(begins), np.int64)], schema)
-    for own, _, labels, links in ready.values():
+                yield pa.record_batch([ids[some][visitor[begins]], own[resident[begins]], np.zeros(len(begins), np.int64)], schema)
+    if current is not None:
         yield pa.record_batch([own, own[labels], links], schema)
 
 
@@ -131,25 +182,29 @@ def _class_links(classes: DataFrame, cosine: float) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, weights, rows = batch["id"].to_numpy(), batch["weight"].to_numpy(), _unit_rows(batch["vector"].to_pylist())
+            ids, rows = batch["id"].to_numpy(), _unit_rows(batch["vector"].to_pylist())
+            whole, bounds = _rounded(rows)
             home, meets = _visits(rows, pivots, cosine)
             block = begin[home] + ids % np.maximum(parts[home], 1)
             chosen = [(b, 0, np.flatnonzero(block == b)) for b in np.unique(block)]
             chosen += [(b, 1, np.flatnonzero(meets[:, c])) for c in range(len(pivots)) for b in range(begin[c], begin[c + 1])]
             for b, visits, at in chosen:
                 if len(at):
-                    columns = [[int(b)], [visits], [ids[at].tobytes()], [weights[at].tobytes()], [rows[at].tobytes()]]
+                    columns = [[int(b)], [visits], [ids[at].tobytes()], [whole[at].tobytes()], [bounds[at].tobytes()]]
                     types = [pa.int32(), pa.int32(), *[pa.binary()] * 3]
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["block", "visits", "ids", "weights", "rows"])
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["block", "visits", "ids", "rows", "bounds"])
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(int(begin[-1]), F.col("block")).sortWithinPartitions("block", "visits")
 
-    dealt = classes.mapInArrow(deal, "block int, visits int, ids binary, weights binary, rows binary")
-    blocks = dealt.repartitionById(int(begin[-1]), F.col("block")).sortWithinPartitions("block", "visits")
-    return blocks.mapInArrow(lambda batches: _compare(batches, cosine), "a long, b long, links long")
+    dealt = by_block(classes.mapInArrow(deal, "block int, visits int, ids binary, rows binary, bounds binary"))
+    met = written(dealt.mapInArrow(lambda batches: _meetings(batches, cosine), "id long, block int, visits int"), "vector-meetings")
+    return by_block(met.join(classes, "id")).mapInArrow(lambda batches: _compare(batches, cosine), "a long, b long, links long")
 
 
 def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for the columns ``vec_id`` and ``embedding``."""
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter("vec_id is not null")
+    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,8 +217,9 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             yield pa.record_batch([batch["vec_id"], pa.array(rows, pa.binary())], ["vec_id", "vector"])
 
     rows = written(vectors.mapInArrow(packed, "vec_id long, vector binary"), "vectors")
-    classes = rows.filter("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("weight"))
-    classes = written(classes, "vector-classes")
+    same = rows.filter("vector is not null").groupBy("vector")
+    classes = same.agg(F.min("vec_id").alias("low"), F.count_distinct(F.struct("vec_id")).alias("weight"))
+    classes = written(classes.withColumn("id", F.monotonically_increasing_id()), "vector-classes")
     lengths = [r[0] for r in classes.select(F.octet_length("vector")).distinct().collect()]
     found = None
     for length in lengths:
@@ -174,13 +230,16 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     found = written(found, "vector-links")
     labels = connected_components(found.select("a", "b"))
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
-    groups = classes.join(counts, "id", "left").join(labels, "id", "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
+    members = classes.join(counts, "id", "left").join(labels, "id", "left").select(
+        "vector", "low", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")
     )
+    members = written(members, "vector-groups")
+    lowest = members.groupBy("component").agg(F.min("low").alias("component_id"))
+    groups = members.join(lowest, "component").select("vector", "n_links", "component_id", F.lit(True).alias("grouped"))
     out = rows.join(groups, "vector", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.when(F.col("grouped"), F.col("component_id")).otherwise(F.col("vec_id")).alias("component_id")
     )
-    return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

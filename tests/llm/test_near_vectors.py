@@ -32,5 +32,23 @@ def test_matches_all_pairs(spark, monkeypatch, block_rows):
     assert got == brute_force(rows)
 
 
+def test_rows_that_share_an_id_or_have_none(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (None, [0.1, 1.0]), (None, [-1.0, 0.0]), (None, None), (3, [0.0, -1.0]), (3, [0.0, -1.0])]
+    got = near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    want = [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 1, 1, False), (None, 0, None, True), (None, 0, None, True), (3, 0, 3, True), (3, 0, 3, True)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
+@pytest.mark.parametrize("size", [2, 64, 1500])
+def test_links_are_decided_as_in_double_precision(size):
+    rng = np.random.default_rng(size)
+    centre = rng.normal(size=size) * rng.choice([0.01, 1, 30], size)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1)[:, None]
+    a, b = (unit(centre + rng.normal(size=(n, size)) * np.linalg.norm(centre) / size**0.5 * 0.33) for n in (300, 200))
+    exact = np.array([[x @ y for y in b] for x in a])
+    assert (np.abs(exact - 0.9) < 0.01).sum() > 100  # many pairs that rounding alone can't decide
+    assert set(zip(*near_vectors.linked_pairs(a, b, 0.9), strict=True)) == set(zip(*np.nonzero(exact >= 0.9), strict=True))
+
+
 def test_empty_table(spark):
     assert near_vectors.near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
