@@ -10,6 +10,8 @@ beyond ASCII.
 4. A phrase's lists, each moved back by the anchor's offset in the phrase, are
    intersected: only a start that all of them share can be an occurrence.
 5. The index keeps the words around a phrase's rarest anchor; they must equal the phrase.
+6. The same lists, intersected with some play, give passages that were edited: the anchors
+   stand nearly as in the phrase.
 
 Everything is DataFrame functions.  The words to look for are sent to the executors in
 blocks of about ``BLOCK_WORDS``, each with a pass over the documents, so memory stays
@@ -36,6 +38,8 @@ ANCHORS = 3
 BLOCK_WORDS = 200_000
 # A document is contaminated when at least one in so many of its words is hit.
 CONTAMINATED_ONE_IN = 20
+# By how many words the anchors of an edited passage may be moved against each other.
+SLACK = 2
 
 
 def words(text: str) -> Column:
@@ -108,9 +112,11 @@ def proximity_matches(index: DataFrame, anchored: DataFrame, slack: int) -> Data
     """
     start = F.col("place") - F.col("offset")
     cell = F.floor(start / (slack + 1))
-    moved = index.join(anchored, "term").select("doc_id", "text_key", "phrase_id", "n_lists", "rank", F.explode(F.array(cell, cell + 1)).alias("cell"))
-    near = moved.groupBy("doc_id", "text_key", "phrase_id", "cell").agg(F.count_distinct("rank").alias("n"), F.first("n_lists").alias("n_lists"))
-    return near.filter("n = n_lists").select("doc_id", "text_key", "phrase_id").distinct()
+    moved = index.join(anchored, "term").select(
+        "doc_id", "text_key", "phrase_id", "n_lists", F.expr("shiftleft(1, rank)").alias("list"), F.explode(F.array(cell, cell + 1)).alias("cell")
+    )
+    near = moved.groupBy("doc_id", "text_key", "phrase_id", "cell").agg(F.bit_or("list").alias("lists"), F.first("n_lists").alias("n_lists"))
+    return near.filter("lists = shiftleft(1, n_lists) - 1").select("doc_id", "text_key", "phrase_id").distinct()
 
 
 def _covered(spans: str) -> Column:
@@ -123,29 +129,41 @@ def _covered(spans: str) -> Column:
     return F.aggregate(spans, nothing, add, lambda done: done["n"])
 
 
-def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_hit`` (words inside a phrase), ``items`` (sorted), ``contaminated`` and ``text_key`` per document."""
+def contamination(docs: DataFrame, items: DataFrame, slack: int | None = None) -> DataFrame:
+    """The benchmark passages of each document, one row per row of ``docs``.
+
+    ``doc_id``, ``n_words``, ``n_hit`` (words inside a phrase), ``items`` (sorted),
+    ``contaminated``, ``text_key`` and ``near_items``: the items with a phrase that stands in
+    the document exactly or, with ``slack`` given, nearly (:func:`proximity_matches`).  Near
+    matches have no part in the other columns.
+    """
     docs = docs.select("doc_id", "text")
     wanted = phrases(items)
     anchored = anchors(docs, wanted)
-    found = phrase_matches(anchor_index(docs, anchored), anchored).join(wanted.select("phrase_id", "items"), "phrase_id")
-    hits = found.groupBy("doc_id", "text_key").agg(
-        _covered(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("n_hit"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-    ).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "n_hit", "items")
+    index = anchor_index(docs, anchored)
+    found = phrase_matches(index, anchored)
+    if slack is not None:
+        found = found.unionByName(proximity_matches(index, anchored, slack), allowMissingColumns=True)
+    exact = F.col("start").isNotNull()
+    listed = lambda held: F.sort_array(F.array_distinct(F.flatten(F.collect_set(held))))
+    hits = found.join(wanted.select("phrase_id", "items"), "phrase_id").groupBy("doc_id", "text_key").agg(
+        _covered(F.sort_array(F.collect_set(F.when(exact, F.struct("start", "end"))))).alias("n_hit"),
+        listed(F.when(exact, F.col("items"))).alias("items"), listed("items").alias("near_items"),
+    ).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "n_hit", "items", "near_items")
     sizes = _identified(docs).select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
+    filled = lambda name: F.coalesce(name, F.array().cast("array<string>")).alias(name)
     return sizes.join(written(hits, "hits"), same, "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        ((n_hit > 0) & (CONTAMINATED_ONE_IN * n_hit >= F.col("n_words"))).alias("contaminated"), "text_key",
+        "doc_id", "n_words", n_hit.alias("n_hit"), filled("items"),
+        ((n_hit > 0) & (CONTAMINATED_ONE_IN * n_hit >= F.col("n_words"))).alias("contaminated"), "text_key", filled("near_items"),
     )
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with its words that stand in benchmark passages."""
-    found = contamination(read_table(spark, table_path(sf_dir, "documents")), read_table(spark, table_path(sf_dir, "benchmark")))
+    """Every document with its words that stand in benchmark passages, and the items it nearly holds."""
+    found = contamination(read_table(spark, table_path(sf_dir, "documents")), read_table(spark, table_path(sf_dir, "benchmark")), SLACK)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "near_items",
     )

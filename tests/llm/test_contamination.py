@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -35,7 +36,7 @@ def test_matches_every_phrase_at_every_place(spark):
     docs += [(100 + i, f"{some(30)}, {text} {some(9)}") for i, (_, text) in enumerate(items)]
     docs += [(7, None), (7, ""), (None, items[3][1]), (None, None), (8, "B," * 500), (9, "rare words alone"), (9, "rare words alone")]
     table = spark.createDataFrame([("", i, t, "") for i, t in docs], DOCS).repartition(4)
-    got = c.contamination(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = c.contamination(table, spark.createDataFrame(items, "item_id long, text string"), slack=c.SLACK).collect()
     key = lambda r: (r[0] is None, r[0] or 0, *map(str, r[1:]))
     assert sorted((tuple(r[:5]) for r in got), key=key) == sorted([(i, *brute_force(t, items)) for i, t in docs], key=key)
 
@@ -47,6 +48,18 @@ def test_proximity(spark):
     anchored = c.anchors(docs, c.phrases(items))
     near = c.proximity_matches(c.anchor_index(docs, anchored), anchored, slack=2)
     assert {r.doc_id for r in near.collect()} == {0, 1}
+    found = {r.doc_id: (r.n_hit, r.items, r.near_items) for r in c.contamination(docs, items, slack=2).collect()}
+    assert found == {0: (6, ["1"], ["1"]), 1: (0, [], ["1"]), 2: (0, [], [])}
+
+
+def test_query_lists_items_by_their_digest(spark, tmp_path):
+    items = [(9, "nine little words"), (10, "ten other words"), (11, "never found")]
+    docs = [(1, "here are nine little words, and TEN other words"), (2, "nothing here"), (3, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    got = {tuple(r[:6]) for r in c.contaminated_documents(spark, str(tmp_path)).collect()}
+    assert got == {(1, 9, 6, 2, digest("10,9"), True), (2, 2, 0, 0, digest(""), False), (3, 0, 0, 0, digest(""), False)}
 
 
 def test_empty_tables(spark):
