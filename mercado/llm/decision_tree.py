@@ -23,8 +23,11 @@ def _impurity(labels: np.ndarray) -> float:
     return len(labels) * share * (1 - share)
 
 
-def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> Node:
-    """Split where that lowers the Gini impurity most; ties go to the first column and lowest limit."""
+def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6, smallest: int = 1) -> Node:
+    """Split where that lowers the Gini impurity most; ties go to the first column and lowest limit.
+
+    No side of a split has fewer than ``smallest`` rows.
+    """
     leaf = Node(int(labels.mean() >= 0.5))
     if depth == 0 or _impurity(labels) == 0:
         return leaf
@@ -33,12 +36,14 @@ def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> Node:
         values = np.unique(rows[:, column])
         for limit in (values[1:] + values[:-1]) / 2:
             low = rows[:, column] <= limit
+            if min(low.sum(), (~low).sum()) < smallest:
+                continue
             best = min(best, (round(_impurity(labels[low]) + _impurity(labels[~low]), 9), column, float(limit)))
     _, column, limit = best
     if column < 0:
         return leaf
     low = rows[:, column] <= limit
-    return Node(leaf.label, column, limit, fit_tree(rows[low], labels[low], depth - 1), fit_tree(rows[~low], labels[~low], depth - 1))
+    return Node(leaf.label, column, limit, fit_tree(rows[low], labels[low], depth - 1, smallest), fit_tree(rows[~low], labels[~low], depth - 1, smallest))
 
 
 def classify(tree: Node, row: tuple[float, ...]) -> int:

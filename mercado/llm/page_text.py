@@ -2,9 +2,13 @@
 
 A page is cut into a flat list of text blocks at its block-level tags.  Each block is
 described by its word count and the share of its words inside links, the same for the
-blocks before and after it, and whether it lies in an article, in a part named for
-something else (a menu, an advert, reader comments) and is a heading.  A decision tree
-fitted to the labelled rows below tells main text from the rest.
+blocks beside it, the text nearby, and whether it is a heading.  A decision tree fitted to
+the labelled pages below tells main text from the rest.
+
+One more feature says how the page itself marks the block: as part of an article, or of
+something named otherwise (a menu, an advert, reader comments).  Where a page has such marks
+they settle what word counts cannot, such as a list of links inside an article or a long
+comment; pages without them are judged by their text alone.
 
 Null and empty pages give an empty text.  Repeated rows give repeated results.
 """
@@ -17,6 +21,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,35 +46,49 @@ _OTHER_NAMES = set(
     "replies related recommended share sharing social newsletter subscribe signup login search contentinfo complementary copyright legal".split()
 )
 
-# Labelled blocks: words, link share, the same for the block before and after, in an
-# article, in another part, heading; then 1 for main text.
-LABELLED_BLOCKS = np.array([
-    # Articles marked as such: long and short paragraphs, headings, lists of links.
-    [80, 0.0, 60, 0.0, 90, 0.0, 1, 0, 0, 1], [4, 0.0, 60, 0.0, 90, 0.0, 1, 0, 0, 1], [1, 0.0, 3, 0.0, 2, 0.0, 1, 0, 0, 1],
-    [9, 0.0, 12, 0.0, 40, 0.0, 1, 0, 1, 1], [2, 0.0, 1, 1.0, 2, 0.0, 1, 0, 1, 1], [12, 0.0, 0, 0.0, 0, 0.0, 1, 0, 0, 1],
-    [30, 0.4, 50, 0.0, 10, 0.0, 1, 0, 0, 1], [5, 1.0, 40, 0.0, 40, 0.0, 1, 0, 0, 1], [3, 1.0, 3, 1.0, 8, 0.0, 1, 0, 0, 1],
-    [5, 0.0, 60, 0.0, 1, 1.0, 1, 0, 0, 1], [2, 0.0, 4, 0.0, 2, 1.0, 1, 0, 0, 1], [14, 0.0, 1, 1.0, 3, 1.0, 1, 0, 1, 1],
-    [8, 0.3, 2, 1.0, 1, 1.0, 1, 0, 0, 1], [3, 0.5, 30, 0.0, 5, 1.0, 1, 0, 0, 1], [1, 1.0, 2, 1.0, 1, 1.0, 1, 0, 0, 1],
-    [4, 0.0, 3, 0.0, 9, 0.0, 1, 0, 1, 1], [6, 0.0, 3, 0.0, 4, 0.0, 1, 0, 0, 1], [5, 0.0, 0, 0.0, 5, 0.0, 1, 0, 0, 1],
-    [3, 0.0, 2, 1.0, 40, 0.0, 1, 0, 1, 1], [4, 0.8, 3, 0.0, 6, 0.9, 1, 0, 0, 1], [20, 0.9, 30, 0.2, 4, 0.0, 1, 0, 0, 1],
-    [25, 0.1, 1, 1.0, 9, 0.0, 1, 0, 0, 1], [7, 0.0, 90, 0.0, 8, 0.0, 1, 0, 0, 1], [150, 0.0, 9, 0.0, 0, 0.0, 1, 0, 0, 1],
-    # Other parts, in an article or not: adverts, comments, menus, notices, footers.
-    [8, 0.0, 1, 1.0, 10, 0.0, 0, 1, 0, 0], [60, 0.0, 1, 1.0, 40, 0.0, 0, 1, 0, 0], [40, 0.0, 80, 0.0, 30, 0.0, 1, 1, 0, 0],
-    [5, 0.0, 80, 0.0, 60, 0.0, 1, 1, 0, 0], [1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0, 0], [3, 0.0, 0, 0.0, 1, 1.0, 0, 1, 1, 0],
-    [12, 0.1, 90, 0.0, 0, 0.0, 0, 1, 0, 0], [120, 0.0, 50, 0.0, 50, 0.0, 0, 1, 0, 0], [2, 0.0, 70, 0.0, 40, 0.0, 1, 1, 1, 0],
-    [30, 0.9, 90, 0.0, 5, 1.0, 1, 1, 0, 0],
-    # Pages without such marks: text is long, has few links and stands beside other text.
-    [70, 0.0, 50, 0.0, 60, 0.0, 0, 0, 0, 1], [40, 0.1, 8, 0.0, 60, 0.1, 0, 0, 0, 1], [25, 0.0, 2, 1.0, 45, 0.0, 0, 0, 0, 1],
-    [22, 0.0, 60, 0.0, 3, 1.0, 0, 0, 0, 1], [30, 0.0, 50, 0.0, 2, 1.0, 0, 0, 0, 1],
-    [50, 0.0, 50, 0.0, 2, 0.0, 0, 0, 0, 1], [28, 0.1, 40, 0.0, 3, 0.0, 0, 0, 0, 1], [65, 0.0, 2, 0.0, 0, 0.0, 0, 0, 0, 1], [6, 0.0, 50, 0.0, 60, 0.0, 0, 0, 0, 1], [3, 0.0, 45, 0.0, 30, 0.0, 0, 0, 0, 1],
-    [7, 0.0, 2, 1.0, 50, 0.0, 0, 0, 1, 1], [5, 0.0, 40, 0.0, 45, 0.0, 0, 0, 1, 1], [90, 0.2, 3, 1.0, 2, 1.0, 0, 0, 0, 1],
-    [45, 0.0, 2, 0.0, 1, 1.0, 0, 0, 0, 1], [50, 0.0, 3, 0.0, 50, 0.0, 0, 0, 0, 1], [35, 0.0, 6, 0.0, 5, 0.0, 0, 0, 0, 1], [120, 0.0, 4, 0.0, 30, 0.0, 0, 0, 0, 1],
-    [2, 1.0, 2, 1.0, 1, 1.0, 0, 0, 0, 0], [12, 1.0, 10, 1.0, 14, 1.0, 0, 0, 0, 0], [40, 0.9, 5, 1.0, 3, 1.0, 0, 0, 0, 0],
-    [4, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0, 0], [6, 0.0, 3, 0.5, 0, 0.0, 0, 0, 0, 0], [3, 0.0, 1, 1.0, 2, 0.0, 0, 0, 1, 0],
-    [8, 0.6, 60, 0.0, 2, 1.0, 0, 0, 0, 0], [5, 0.0, 2, 0.0, 4, 1.0, 0, 0, 0, 0], [25, 0.7, 60, 0.0, 4, 1.0, 0, 0, 0, 0],
-    [3, 0.0, 0, 0.0, 4, 0.0, 0, 0, 0, 0], [5, 0.0, 3, 0.0, 2, 0.0, 0, 0, 0, 0], [9, 0.0, 4, 0.0, 3, 0.0, 0, 0, 0, 0],
-    [4, 0.0, 3, 0.0, 2, 0.0, 0, 0, 1, 0], [2, 0.0, 6, 0.0, 0, 0.0, 0, 0, 0, 0], [6, 0.0, 5, 1.0, 5, 0.0, 0, 0, 0, 0],
-])
+# Labelled pages, made up after common layouts.  Parts of a page stand between bars, those of
+# the main text after a star.  A block is its word count, with the share of its words inside
+# links after a colon and an h if it is a heading.
+LABELLED_PAGES = """
+1:1 1:1 2:1 1:1 1:1 | 8 | * 9h 52 80 3 44:.1 61 7 38 | 14
+2:1 1:1 1:1 | 6 | * 12h 9 70 | 11:.1
+1:1 1:1 1:1 2:1 | 11 | * 5h 4 | 9
+1:1 2:1 1:1 1:1 | 5 | * 7h 33 2 1 6 48 5 | 17
+3:1 1:1 1:1 | 9 | * 8h 120 | 12
+1:1 1:1 | * 6h 25 90 12 110 4h 60 75 1 | 2h 6:1 8:1 7:1 5:1 | 8:.2
+2 1:1 1:1 1:1 | * 10h 3 64 81:.1 5h 40 6 7 5 9 58 | 3:1 4:1 3:1 | 12:.2
+4:.5 1:1 2:1 1:1 1:1 | 14 | * 11h 140 95 210 33 | 6
+1:1 1:1 1:1 1:1 | * 3h 18 22 5h 30 4 6 3 8 41 | 2:1 2:1 1:1 | 7
+2:1 2:1 2:1 | * 8h 45 66 52 70 | 2h 2:1 24 1:1 2:1 31 1:1 2:1 12 1:1 | 10:.1
+1:1 1:1 2:1 | * 14h 5 88 47 | 1h 1:1 9 1:1 1:1 40 1:1 1:1 18 1:1 | 3:1 2:1 1:1 5
+1:1 1:1 | 22:.1 1:1 | * 7h 37 55 8 62 | 3h 9:1 12:1 8:1 | 5 2:1
+2:1 1:1 3:1 | * 6h 10 15:.2 8 50:.3 20 | 4 | 3:1 1:1 2:1
+5 | 1:1 1:1 1:1 | * 4h 2 6 5 7 3 8 4 6 2 5 7 | 13
+1:1 2:1 1:1 1:1 | 7 | * 13h 16 | 15
+* 60 45 80 12 30
+* 5h 70 3 40
+1:1 1:1 1:1 | * 9h 150 6 3 90 1 2 35 | 10
+2:1 1:1 1:1 2:1 1:1 | 3 | * 2h 1 | 12
+1:1 1:1 2:1 1:1 | 12 | * 10h 28 19 4 | 8
+3 1:1 1:1 | 6:1 9:1 7:1 10:1 8:1 | * 9h 75 50 | 4h 5:1 6:1 | 9
+1:1 1:1 1:1 | 10 | * 8h 1 95 2 1 3 | 16
+"""
+
+# Pages that only their own marks tell apart: articles with lists of links or little text,
+# and long adverts and comments.
+MARKED_PAGES = """
+1:1 1:1 2:1 | 90 | * 7h 60 3:1 4:1 2:1 5:1 48 6:.8 33 | 60 1:1 45 1:1 | 11
+2:1 1:1 | 8 40 | * 6h 2:1 1:1 3:1 2:1 4:1 | 1h 30 55 120 | 70
+* 3:1h 30:.7 25:.9 8:1 | 50 | * 9 4 1 | 35 2h 80 | 6
+1:1 1:1 1:1 | 70 2h 35 | * 7h 3:1 6 2:1 9 4:1 12 3:1 5 2:1 | 45 3h 60 5 | 31
+2:1 1:1 | 3h 50 40 | * 5h 12:1 15 8:1 4 20:1 2 9:1 7 5:1 1 6:1 | 100 6 | * 3 | 9h 33 28
+1:1 60 1:1 | * 4 3 6 | 2h 44 52 1 38 | * 8h 4:1 14 4:1 3 6:1 2 | 3:1 2:1 75
+"""
+
+# Blocks on each side whose text outside links is counted together.
+NEARBY = 4
+# Labelled blocks that each answer of the tree rests on, at least.
+SMALLEST = 4
 
 
 @dataclass
@@ -186,22 +205,48 @@ def text_blocks(html: str) -> list[Block]:
     return blocks
 
 
-_TREE = fit_tree(LABELLED_BLOCKS[:, :-1], LABELLED_BLOCKS[:, -1])
+def block_rows(blocks: list[Block]) -> list[tuple[float, ...]]:
+    """What the tree is asked about each block of a page.
+
+    Words and link share of the block, the one before and the one after, the words outside
+    links of the blocks nearby on each side, and how the page marks the block.
+    """
+    edge = Block("", 0, 0.0, False, False, False)
+    plain = list(accumulate((b.words * (1 - b.link_share) for b in blocks), initial=0.0))
+    rows = []
+    for i, (before, block, after) in enumerate(zip([edge, *blocks], blocks, [*blocks[1:], edge], strict=False)):
+        rows.append((
+            block.words, block.link_share, before.words, before.link_share, after.words, after.link_share,
+            plain[i] - plain[max(i - NEARBY, 0)], plain[min(i + 1 + NEARBY, len(blocks))] - plain[i + 1],
+            block.heading, -1 if block.in_other_part else int(block.in_article),
+        ))
+    return rows
+
+
+def labelled_rows() -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of the labelled pages, without marks and with them, and those of the marked pages."""
+    rows, labels = [], []
+    for pages, markings in ((LABELLED_PAGES, ((False, False), (True, False), (False, True), (True, True))), (MARKED_PAGES, ((True, True),))):
+        for page in pages.strip().splitlines():
+            parts = [(part.strip().startswith("*"), part.strip("* ").split()) for part in page.split("|")]
+            for article, others in markings:
+                blocks = []
+                for main, sizes in parts:
+                    for size in sizes:
+                        words, _, share = size.rstrip("h").partition(":")
+                        blocks.append(Block("", int(words), float(share or 0), article and main, others and not main, size.endswith("h")))
+                        labels.append(int(main))
+                rows += block_rows(blocks)
+    return np.array(rows, dtype=float), np.array(labels)
+
+
+_TREE = fit_tree(*labelled_rows(), depth=10, smallest=SMALLEST)
 
 
 def main_text(html: str | None) -> str:
     """The blocks that the tree takes for main text, each on a paragraph of its own."""
     blocks = text_blocks(html or "")
-    edge = Block("", 0, 0.0, False, False, False)
-    kept = []
-    for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge], strict=False):
-        row = (
-            block.words, block.link_share, before.words, before.link_share, after.words, after.link_share,
-            block.in_article, block.in_other_part, block.heading,
-        )
-        if classify(_TREE, row):
-            kept.append(block.text)
-    return "\n\n".join(kept)
+    return "\n\n".join(block.text for block, row in zip(blocks, block_rows(blocks), strict=True) if classify(_TREE, row))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 import pytest
 
 from mercado.llm.page_text import extract_text, main_text
+from mercado.sources.tables import read_table, table_path
 
 ARTICLE = "<article><header><h1>Big &amp; <i>small</i></h1></header><p>One\n two&nbsp;three<br>four<p>Five.<ul><li>Six <a href=x>seven</a></li></ul>{}</article>"
 TEXT = "Big & small\n\nOne two three four\n\nFive.\n\nSix seven"
@@ -30,6 +32,31 @@ def test_page_without_marked_parts():
     assert main_text(page) == "\n\n".join(["A heading here", text.strip(), text.strip(), "Short one.", text.strip()])
 
 
+def test_page_without_marks_and_with_reader_comments():
+    text = "This sentence stands for a paragraph of the text. " * 5
+    menu = "".join(f"<div><a href={i}>Entry</a></div>" for i in range(5))
+    comments = "".join(f"<div><a href=u{i}>Reader</a></div><div>I have read this text twice and liked it.</div><div><a href=r>Reply</a></div>" for i in range(4))
+    main = ["A heading here", text.strip(), "Short one.", text.strip(), "Two words.", text.strip()]
+    article = f"<h1>{main[0]}</h1>" + "".join(f"<p>{t}</p>" for t in main[1:])
+    page = f"<body>{menu}<div>Buy this now, it is cheap.</div><div>{article}</div>{comments}<div>&copy; 2020 Somebody</div>"
+    assert main_text(page) == "\n\n".join(main)
+
+
+def test_pages_lose_no_text_with_their_marks(spark, sf_dir):
+    marks = re.compile(r"<(/?)(?:article|main|nav|aside|footer|header|form|section)\b[^>]*>")
+    names = re.compile(r"""\s(?:class|id|role)=(?:"[^"]*"|[^\s>]+)""")
+    pages = [r.html or "" for r in read_table(spark, table_path(sf_dir, "pages")).select("html").collect()]
+    same = [main_text(names.sub("", marks.sub(r"<\1div>", html))) == main_text(html) for html in pages]
+    assert sum(same) >= 0.95 * len(pages)
+
+
+def test_marks_settle_what_word_counts_cannot():
+    links = "<ul><li><a href=a>One source</a><li><a href=b>Another</a></ul>"
+    comment = "<p>" + "I have read this text twice. " * 20 + "</p>"
+    page = f"<article><p>Brief.</p>{links}<aside>{comment}</aside></article><div class=comments>{comment * 3}</div>"
+    assert main_text(page) == "Brief.\n\nOne source\n\nAnother"
+
+
 def test_broken_markup():
     assert main_text('<article><p title="a > b">x < y &lt; z</article>') == "x < y < z"
     assert main_text("<article><p>a<script>never closed <p>b") == "a"
