@@ -5,9 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows, duckdb_result
 from mercado import schemas
+from mercado.plans import feed_sql
+from mercado.plans import payloads as payload_plans
 from mercado.sources import http, payloads
 
 T = dt.datetime(2024, 5, 1, 12, 0, 0, 123456)
@@ -118,3 +124,38 @@ def test_fetch_keeps_bytes_that_are_not_utf8(spark, tmp_path):
     requests = http.endpoint_requests(spark, {"posts": (tmp_path / "posts.json").as_uri()})
     body = http.fetch_endpoints(requests).select(F.col("body").cast("binary")).first()[0]
     assert bytes(body) == '["año"]'.encode("latin-1")
+
+
+def decoded_records(folder):
+    """(endpoint, payload_id, record) of every usable record of the saved responses, read by the json module."""
+    for row in pq.read_table(f"{folder}/feed_payloads.parquet").to_pylist():
+        try:
+            records = json.loads(row["body"]) if row["http_status"] == 200 and row["body"] else None
+        except ValueError:
+            records = None
+        if isinstance(records, list) and all(isinstance(r, dict) for r in records):
+            yield from ((row["endpoint"], row["payload_id"], r) for r in records if type(r.get("id")) is int)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_daily_job_on_saved_responses(spark, odd_dir, sf_dir, tmp_path, folder):
+    source = odd_dir if folder == "odd" else sf_dir
+    found = list(decoded_records(source))
+    posts = [{"id": r["id"], "userId": r.get("userId")} for endpoint, _, r in found if endpoint == "posts"]
+    users = [{k: r.get(k) for k in ("id", "name", "email")} for endpoint, _, r in found if endpoint == "users"]
+    assert posts and users
+    pq.write_table(pa.Table.from_pylist(posts, pa.schema({"id": pa.int64(), "userId": pa.int64()})), tmp_path / "feed_posts.parquet")
+    pq.write_table(pa.Table.from_pylist(users, pa.schema({"id": pa.int64(), "name": pa.string(), "email": pa.string()})), tmp_path / "feed_users.parquet")
+    got = payload_plans.feed_daily_from_payloads(spark, source).toPandas()
+    assert_same_rows(got, duckdb_result(str(tmp_path), feed_sql.PEDIDOS))
+
+
+def test_posts_and_users_of_saved_responses(spark, sf_dir):
+    found = list(decoded_records(sf_dir))
+    key = lambda row: repr(row)
+    posts = payload_plans.feed_payload_posts(spark, sf_dir).select("payload_id", "id", "userId", "title", "body").collect()
+    want = [(p, *map(r.get, ("id", "userId", "title", "body"))) for endpoint, p, r in found if endpoint == "posts"]
+    assert sorted(map(tuple, posts), key=key) == sorted(want, key=key)
+    users = payload_plans.feed_payload_users(spark, sf_dir).select("payload_id", "id", "name", "email", "city").collect()
+    want = [(p, *map(r.get, ("id", "name", "email")), (r.get("address") or {}).get("city")) for endpoint, p, r in found if endpoint == "users"]
+    assert sorted(map(tuple, users), key=key) == sorted(want, key=key)
