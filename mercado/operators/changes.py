@@ -48,13 +48,18 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def newest_versions(versions: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """The given columns of each order's version with the greatest sequence number.
+def per_order(versions: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """``order_id`` and aggregates over the stored versions of each order, of which a batch adds one.
 
-    Versions of one order are reduced map-side, like its changes.
+    As most orders have a single version, combining before the shuffle would only sort
+    all that a task scans; so versions are shuffled first and sorted in small partitions.
     """
-    row = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return versions.groupBy("order_id").agg(F.max_by(row, F.col("applied_seq")).alias("v")).select("v.*")
+    return versions.repartition("order_id").groupBy("order_id").agg(*[value.alias(name) for name, value in values.items()])
+
+
+def newest_versions(versions: DataFrame, columns: list[str], recency: Column) -> DataFrame:
+    """The given columns of each order's version with the greatest ``recency``."""
+    return per_order(versions, {"v": F.max_by(F.struct(*columns), recency)}).select("v.*")
 
 
 def live_orders(state: DataFrame) -> DataFrame:

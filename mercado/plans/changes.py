@@ -1,13 +1,20 @@
 """Keeping the orders table, ``orders_clean`` and both summaries current from the change log.
 
-An :class:`OrderStore` holds order versions: an order's columns, the sequence number of the
-change that set them, a tombstone flag and its priced ``orders_clean`` rows.  Readers take
-the version with the greatest sequence number of each order.
+An :class:`OrderStore` holds three tables that batches are added to:
 
-:func:`apply_changes` adds a batch: one version per changed order, in folders by ranges of
-order ids, and the new state of the summaries.  For that it looks up what the changed
-orders had contributed, in their ranges only, takes it back and adds what they contribute
-now.  No batch reads or rewrites the whole store.
+* ``orders``: order versions, which are an order's columns, the sequence number of the change
+  that set them and a tombstone flag.  The version with the greatest number counts.
+* ``clean``: the priced ``orders_clean`` rows of these versions, numbered by ``place``.  These
+  wide rows are written once, where the star join leaves them, and never shuffled again.
+* ``parts``: what each of these rows adds to the summaries, and its place.
+
+``orders`` and ``parts`` lie in folders by ranges of order ids.  Readers of ``orders_clean``
+find the places of outdated rows from these two narrow tables and skip them in ``clean``.
+
+:func:`apply_changes` adds a batch: one version per changed order, its priced rows, and the
+new state of the summaries.  For that it looks up what the changed orders had contributed, in
+their ranges only, takes it back and adds what they contribute now.  No batch reads or
+rewrites the whole store.
 
 A batch counts once its row in the ``batches`` log is there, which is appended last.  A stop
 at any point before leaves the store as it was.  A batch applied twice changes nothing, as
@@ -26,19 +33,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mercado import schemas
 from mercado.functions import read_clock
-from mercado.operators import changes, checks, orders, summaries
+from mercado.operators import changes, checks, marked_rows, orders, summaries
 from mercado.runtime import new_run_dir
 from mercado.sources import published
 from mercado.sources.tables import read_source
 
 BATCH = "number long, name string, rows long, read_upto timestamp_ntz"
-VERSIONS = (
-    "order_id long, customer_id long, product_id long, quantity int, discount_pct decimal(5,2), order_date date, status string, "
-    f"applied_seq long, deleted boolean, clean array<{schemas.ORDERS_CLEAN.simpleString()}>, batch string, slot long"
-)
+TABLES = {
+    "orders": "order_id long, customer_id long, product_id long, quantity int, discount_pct decimal(5,2), order_date date, "
+    "status string, applied_seq long, deleted boolean, batch string, slot long",
+    "clean": StructType([*schemas.ORDERS_CLEAN.fields]).add("place", "long").add("batch", "string"),
+    "parts": "order_id long, category string, city string, total double, place long, batch string, slot long",
+}
 SHARES = "kind string, value string, orders long, cents long, priced long"
 
 # Order ids in one folder of versions, and the files a large batch writes to it.
@@ -67,21 +77,35 @@ def _batches(spark: SparkSession, generation: str) -> list[Row]:
     return published.read_log(spark, f"{generation}/batches", BATCH)
 
 
-def _versions(spark: SparkSession, generation: str, names: list[str]) -> DataFrame:
-    base = f"{generation}/orders"
-    return spark.read.schema(VERSIONS).option("basePath", base).parquet(*[f"{base}/batch={name}" for name in names])
+def _names(batches: list[Row]) -> list[str]:
+    return [b["name"] for b in batches]
 
 
-def _stored_versions(spark: SparkSession, store: OrderStore) -> DataFrame:
-    generation = _generation(spark, store)
-    return _versions(spark, generation, [b["name"] for b in _batches(spark, generation)])
+def _stored(spark: SparkSession, generation: str, table: str, names: list[str]) -> DataFrame:
+    """Rows that the named batches wrote to ``table``; ``turn`` says which of them, counted from 1."""
+    base = f"{generation}/{table}"
+    rows = spark.read.schema(TABLES[table]).option("basePath", base).parquet(*[f"{base}/batch={name}" for name in names])
+    return rows.withColumn("turn", F.array_position(F.array(*[F.lit(name) for name in names]), F.col("batch")))
+
+
+def _recency() -> Column:
+    """Orders the versions of an order; a change that came again does not replace its first copy."""
+    return F.struct(F.col("applied_seq"), -F.col("turn"))
+
+
+def _write_by_slot(generation: str, table: str, name: str, rows: DataFrame) -> None:
+    slotted = rows.withColumn("slot", F.floor(F.col("order_id") / ORDERS_PER_SLOT))
+    spread = slotted.repartition("slot", F.pmod("order_id", F.lit(FILES_PER_SLOT)))
+    spread.write.partitionBy("slot").option("compression", "zstd").parquet(f"{generation}/{table}/batch={name}")
 
 
-def _write_versions(generation: str, name: str, versions: DataFrame) -> None:
-    slot = F.floor(F.col("order_id") / ORDERS_PER_SLOT).alias("slot")
-    rows = versions.select(*[c for c in versions.columns if c not in ("batch", "slot")], slot)
-    spread = rows.repartition("slot", F.pmod("order_id", F.lit(FILES_PER_SLOT)))
-    spread.write.partitionBy("slot").parquet(f"{generation}/orders/batch={name}")
+def _write_clean(spark: SparkSession, generation: str, name: str, clean: DataFrame) -> None:
+    """Write ``orders_clean`` rows and, from the written ones, their parts in the summaries."""
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ORDERS_CLEAN.fields]
+    placed = clean.select(*columns, F.monotonically_increasing_id().alias("place"))
+    placed.write.option("compression", "zstd").parquet(f"{generation}/clean/batch={name}")
+    written = _stored(spark, generation, "clean", [name])
+    _write_by_slot(generation, "parts", name, written.select("order_id", "category", "city", "total", "place"))
 
 
 def _write_shares(generation: str, name: str, shares: DataFrame) -> None:
@@ -98,22 +122,24 @@ def _shares(spark: SparkSession, generation: str, batch: Row) -> DataFrame:
     return spark.read.schema(SHARES).parquet(f"{generation}/shares/{batch['name']}")
 
 
-def _priced(
-    versions: DataFrame, customers: DataFrame | None, products: DataFrame | None, now: dt.datetime | None
-) -> DataFrame:
-    """Attach ``clean``: the ``orders_clean`` rows of each live order (none if the star join drops it)."""
-    row = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ORDERS_CLEAN.fields])
+def _write_batch(
+    spark: SparkSession,
+    generation: str,
+    name: str,
+    versions: DataFrame,
+    customers: DataFrame | None,
+    products: DataFrame | None,
+    now: dt.datetime | None,
+) -> int:
+    """Write order versions and the ``orders_clean`` rows of the live ones (none without dimensions); counts the versions."""
+    _write_by_slot(generation, "orders", name, versions)
+    written = _stored(spark, generation, "orders", [name])
     if customers is None or products is None:
-        kind = f"array<{schemas.ORDERS_CLEAN.simpleString()}>"
-        return versions.withColumn("clean", F.lit(None).cast(kind))
-    clean = orders.build_orders_clean(changes.live_orders(versions), customers, products, now or read_clock())
-    return versions.join(clean.groupBy("order_id").agg(F.collect_list(row).alias("clean")), "order_id", "left")
-
-
-def _signed(clean: str, sign: int) -> Column:
-    """What an order's ``orders_clean`` rows mean for the summaries, as they come (1) or go (-1)."""
-    parts = F.transform(clean, lambda r: F.struct(r["category"].alias("category"), r["city"].alias("city"), r["total"].alias("total"), F.lit(sign).alias("sign")))
-    return F.coalesce(parts, F.array().cast("array<struct<category:string,city:string,total:double,sign:int>>"))
+        clean = spark.createDataFrame([], schemas.ORDERS_CLEAN)
+    else:
+        clean = orders.build_orders_clean(changes.live_orders(written), customers, products, now or read_clock())
+    _write_clean(spark, generation, name, clean)
+    return written.count()
 
 
 def bootstrap(
@@ -129,23 +155,24 @@ def bootstrap(
     Without ``customers`` and ``products`` the store keeps orders only.
     """
     generation, name = published.new_version(store.root), uuid.uuid4().hex
-    _write_versions(generation, name, _priced(changes.initial_state(orders_df), customers, products, now))
-    written = _versions(spark, generation, [name])
-    _write_shares(generation, name, summaries.shares(written.select(F.inline(_signed("clean", 1)))))
-    published.append_log(spark, f"{generation}/batches", BATCH, [], name, written.count(), None)
+    rows = _write_batch(spark, generation, name, changes.initial_state(orders_df), customers, products, now)
+    parts = _stored(spark, generation, "parts", [name])
+    _write_shares(generation, name, summaries.shares(parts.withColumn("sign", F.lit(1))))
+    published.append_log(spark, f"{generation}/batches", BATCH, [], name, rows, None)
     published.switch_version(spark, store.root, generation)
 
 
 def _change_in_shares(spark: SparkSession, generation: str, earlier: list[str], name: str) -> DataFrame:
     """What batch ``name`` adds to the summaries, less what its orders had added before."""
-    new = _versions(spark, generation, [name]).select("order_id", "applied_seq", "clean", "slot")
-    slots = [r["slot"] for r in new.select("slot").distinct().collect()]
-    before = _versions(spark, generation, earlier).where(F.col("slot").isin(slots)).join(new.select("order_id"), "order_id", "left_semi")
-    kept = {"order_id": F.col("order_id"), "old_seq": F.col("applied_seq"), "old": _signed("clean", -1)}
-    both = new.join(changes.newest_versions(before, kept), "order_id", "left")
-    newer = both.where(F.col("old_seq").isNull() | (F.col("applied_seq") > F.col("old_seq")))
-    gone = F.coalesce("old", F.array().cast("array<struct<category:string,city:string,total:double,sign:int>>"))
-    return summaries.shares(newer.select(F.inline(F.concat(_signed("clean", 1), gone))))
+    slots = [r["slot"] for r in _stored(spark, generation, "orders", [name]).select("slot").distinct().collect()]
+    names = [*earlier, name]
+    touched, turn, last = F.col("slot").isin(slots), F.col("turn"), len(names)
+    versions = _stored(spark, generation, "orders", names).where(touched)
+    before = F.when(turn < last, _recency())
+    turns = changes.per_order(versions, {"old": F.max_by("turn", before), "new": F.max_by("turn", _recency())})
+    parts = _stored(spark, generation, "parts", names).where(touched)
+    moved = parts.join(turns.where(F.col("new") == last), "order_id").where((turn == F.col("new")) | (turn == F.col("old")))
+    return summaries.shares(moved.withColumn("sign", F.when(turn == last, 1).otherwise(-1)))
 
 
 def apply_changes(
@@ -163,11 +190,10 @@ def apply_changes(
     """
     generation, name = _generation(spark, store), uuid.uuid4().hex
     batches = _batches(spark, generation)
-    _write_versions(generation, name, _priced(changes.latest_changes(change_rows), customers, products, now))
-    rows = _versions(spark, generation, [name]).count()
+    rows = _write_batch(spark, generation, name, changes.latest_changes(change_rows), customers, products, now)
     shares = _shares(spark, generation, batches[-1])
     if rows and customers is not None and products is not None:
-        shares = summaries.add_shares(shares.union(_change_in_shares(spark, generation, [b["name"] for b in batches], name)))
+        shares = summaries.add_shares(shares.union(_change_in_shares(spark, generation, _names(batches), name)))
     _write_shares(generation, name, shares)
     published.append_log(spark, f"{generation}/batches", BATCH, batches, name, rows, read_upto)
 
@@ -178,11 +204,13 @@ def compact_if_grown(spark: SparkSession, store: OrderStore) -> bool:
     batches = _batches(spark, old)
     if len(batches) <= MOST_BATCHES and sum(b["rows"] for b in batches) <= VERSIONS_PER_ORDER * max(batches[0]["rows"], 1):
         return False
-    versions = _versions(spark, old, [b["name"] for b in batches])
     generation, name = published.new_version(store.root), uuid.uuid4().hex
-    _write_versions(generation, name, changes.newest_versions(versions, {c: F.col(c) for c in versions.columns}))
+    versions = _stored(spark, old, "orders", _names(batches))
+    columns = [*changes.ORDER_COLUMNS, "applied_seq", "deleted"]
+    _write_by_slot(generation, "orders", name, changes.newest_versions(versions, columns, _recency()))
+    _write_clean(spark, generation, name, _current_clean(spark, old, _names(batches)))
     _write_shares(generation, name, _shares(spark, old, batches[-1]))
-    rows = _versions(spark, generation, [name]).count()
+    rows = _stored(spark, generation, "orders", [name]).count()
     published.append_log(spark, f"{generation}/batches", BATCH, [], name, rows, batches[-1]["read_upto"])
     published.switch_version(spark, store.root, generation)
     return True
@@ -190,15 +218,27 @@ def compact_if_grown(spark: SparkSession, store: OrderStore) -> bool:
 
 def read_orders(spark: SparkSession, store: OrderStore) -> DataFrame:
     """The live orders table, shaped as ``shop_orders``."""
-    columns = {c: F.col(c) for c in [*changes.ORDER_COLUMNS, "deleted"]}
-    return changes.live_orders(changes.newest_versions(_stored_versions(spark, store), columns)).select(
+    generation = _generation(spark, store)
+    versions = _stored(spark, generation, "orders", _names(_batches(spark, generation)))
+    return changes.live_orders(changes.newest_versions(versions, [*changes.ORDER_COLUMNS, "deleted"], _recency())).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SHOP_ORDERS.fields]
     )
 
 
+def _current_clean(spark: SparkSession, generation: str, names: list[str]) -> DataFrame:
+    """The ``orders_clean`` rows of each order's newest version."""
+    clean = _stored(spark, generation, "clean", names)
+    if len(names) > 1:
+        versions = _stored(spark, generation, "orders", names)
+        turns = changes.per_order(versions, {"new": F.max_by("turn", _recency())})
+        parts = _stored(spark, generation, "parts", names).select("order_id", "turn", "place")
+        clean = marked_rows.without(clean, parts.join(turns, "order_id").where(F.col("turn") != F.col("new")))
+    return clean.select(*schemas.ORDERS_CLEAN.fieldNames())
+
+
 def read_orders_clean(spark: SparkSession, store: OrderStore) -> DataFrame:
-    newest = changes.newest_versions(_stored_versions(spark, store), {"clean": F.col("clean")})
-    return newest.select(F.inline("clean"))
+    generation = _generation(spark, store)
+    return _current_clean(spark, generation, _names(_batches(spark, generation)))
 
 
 def read_summary_by_category(spark: SparkSession, store: OrderStore) -> DataFrame:
