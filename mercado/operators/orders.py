@@ -32,8 +32,12 @@ def join_products(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def extract_order_detail(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The joined eleven-column order detail with the order date as 'YYYY-MM-DD' text."""
-    joined = join_products(join_customers(orders, customers), products)
+    """The joined eleven-column order detail with the order date as 'YYYY-MM-DD' text.
+
+    Customers come last: their names and addresses are most of a row, and so are not shuffled.
+    """
+    with_customer = orders.where(F.col("customer_id").isNotNull())
+    joined = join_customers(join_products(with_customer, products), customers)
     return joined.select(
         "order_id",
         "customer",

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercado import schemas
-from mercado.operators import marked_rows
+from mercado.operators import marked_rows, orders
 from mercado.plans import changes as change_plan
 from mercado.runtime import new_run_dir
 
@@ -61,3 +61,13 @@ def test_clean_rows_are_read_without_a_shuffle_of_their_own(spark, store, capsys
     assert sorted((r["order_id"], r["quantity"]) for r in clean.collect()) == [(0, 1), (1, 4), (2, 1)]
     moved = shuffled(plan_text(clean, capsys))
     assert moved and all(columns <= {"order_id", "applied_seq", "turn", "batch", "place", "chunk", "_groupingexpression", "bit_or", "buf"} for columns in moved), moved
+
+
+def test_names_and_addresses_join_last(spark, dims, capsys):
+    orders_df = spark.createDataFrame([(1, 1, 1, 1, P, D, "entregado")], schemas.SHOP_ORDERS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = shuffled(plan_text(orders.extract_order_detail(orders_df, *dims), capsys))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(moved) == 4 and not any({"email", "quantity"} <= columns for columns in moved), moved
