@@ -71,3 +71,12 @@ def test_names_and_addresses_join_last(spark, dims, capsys):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(moved) == 4 and not any({"email", "quantity"} <= columns for columns in moved), moved
+
+
+def test_summaries_look_up_the_parts_of_changed_orders_only(spark, store, capsys):
+    generation = change_plan._generation(spark, store)
+    base, batch = (b["name"] for b in change_plan._batches(spark, generation))
+    change = change_plan._change_in_shares(spark, generation, [base], batch)
+    assert sorted(tuple(r)[1:] for r in change.collect()) == [("Cali", 0, 2850, 0), ("Periféricos", 0, 2850, 0)]
+    moved = [columns for columns in shuffled(plan_text(change, capsys)) if "order_id" in columns]
+    assert moved and all(columns <= {"order_id", "applied_seq", "turn", "category", "city", "total"} for columns in moved), moved
