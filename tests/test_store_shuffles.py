@@ -80,3 +80,19 @@ def test_summaries_look_up_the_parts_of_changed_orders_only(spark, store, capsys
     assert sorted(tuple(r)[1:] for r in change.collect()) == [("Cali", 0, 2850, 0), ("Periféricos", 0, 2850, 0)]
     moved = [columns for columns in shuffled(plan_text(change, capsys)) if "order_id" in columns]
     assert moved and all(columns <= {"order_id", "applied_seq", "turn", "category", "city", "total"} for columns in moved), moved
+
+
+def test_a_batch_reads_its_changes_once(spark, dims):
+    store = change_plan.OrderStore(new_run_dir(spark, "test-store"))
+    change_plan.bootstrap(spark, store, spark.createDataFrame([(1, 1, 1, 1, P, D, "entregado")], schemas.SHOP_ORDERS), *dims)
+    log = spark.createDataFrame([(i, "update", T, T, 1, 1, 1, i, P, D, "pendiente") for i in range(1, 51)], schemas.ORDER_CHANGES)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    change_plan.apply_changes(spark, store, log.mapInArrow(counted, schemas.ORDER_CHANGES), *dims)
+    assert [tuple(r) for r in change_plan.read_summary_by_city(spark, store).collect()] == [("Cali", 1, 475.0)]
+    assert read.value == 50
