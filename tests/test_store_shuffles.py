@@ -96,3 +96,16 @@ def test_a_batch_reads_its_changes_once(spark, dims):
     change_plan.apply_changes(spark, store, log.mapInArrow(counted, schemas.ORDER_CHANGES), *dims)
     assert [tuple(r) for r in change_plan.read_summary_by_city(spark, store).collect()] == [("Cali", 1, 475.0)]
     assert read.value == 50
+
+
+def assert_versions_are_sorted_after_their_shuffle(plan: str) -> None:
+    """A task that scans files gets many more order versions than one that reads a shuffle."""
+    tree = plan.split("\n\n")[0]
+    above, below = tree.split("Exchange", 1)
+    assert "Sort" in above and "Sort" not in below, tree
+
+
+def test_merged_orders_are_sorted_after_their_shuffle(spark, store, capsys):
+    merged = change_plan.read_orders(spark, store)
+    assert_versions_are_sorted_after_their_shuffle(plan_text(merged, capsys))
+    assert sorted((r["order_id"], r["quantity"]) for r in merged.collect()) == [(0, 1), (1, 4), (2, 1)]
