@@ -13,6 +13,8 @@ from mercado import schemas
 from mercado.operators import marked_rows, orders
 from mercado.plans import changes as change_plan
 from mercado.runtime import new_run_dir
+from mercado.streaming.changes import start_change_merge
+from mercado.streaming.runner import read_stream
 
 D, T, P = dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 10, 0), decimal.Decimal("5.00")
 
@@ -109,3 +111,16 @@ def test_merged_orders_are_sorted_after_their_shuffle(spark, store, capsys):
     merged = change_plan.read_orders(spark, store)
     assert_versions_are_sorted_after_their_shuffle(plan_text(merged, capsys))
     assert sorted((r["order_id"], r["quantity"]) for r in merged.collect()) == [(0, 1), (1, 4), (2, 1)]
+
+
+def test_streamed_orders_are_sorted_after_their_shuffle(spark, tmp_path, capsys):
+    store = change_plan.OrderStore(new_run_dir(spark, "test-store"))
+    change_plan.bootstrap(spark, store, spark.createDataFrame([(1, 1, 1, 1, P, D, "entregado")], schemas.SHOP_ORDERS))
+    landing = str(tmp_path / "changes")
+    for seq in (2, 1):
+        log = spark.createDataFrame([(seq, "update", T, T, 1, 1, 1, 10 * seq, P, D, "pendiente")], schemas.ORDER_CHANGES)
+        log.coalesce(1).write.mode("append").parquet(landing)
+        start_change_merge(spark, read_stream(spark, landing, schemas.ORDER_CHANGES, 1), store, str(tmp_path / "checkpoint"))
+    merged = change_plan.read_orders(spark, store)
+    assert_versions_are_sorted_after_their_shuffle(plan_text(merged, capsys))
+    assert [r["quantity"] for r in merged.collect()] == [20]
