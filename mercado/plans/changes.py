@@ -164,13 +164,14 @@ def bootstrap(
 
 def _change_in_shares(spark: SparkSession, generation: str, earlier: list[str], name: str) -> DataFrame:
     """What batch ``name`` adds to the summaries, less what its orders had added before."""
-    slots = [r["slot"] for r in _stored(spark, generation, "orders", [name]).select("slot").distinct().collect()]
+    changed = _stored(spark, generation, "orders", [name])
+    slots = [r["slot"] for r in changed.select("slot").distinct().collect()]
     names = [*earlier, name]
     touched, turn, last = F.col("slot").isin(slots), F.col("turn"), len(names)
     versions = _stored(spark, generation, "orders", names).where(touched)
     before = F.when(turn < last, _recency())
     turns = changes.per_order(versions, {"old": F.max_by("turn", before), "new": F.max_by("turn", _recency())})
-    parts = _stored(spark, generation, "parts", names).where(touched)
+    parts = marked_rows.sieve(_stored(spark, generation, "parts", names).where(touched), changed, "order_id")
     moved = parts.join(turns.where(F.col("new") == last), "order_id").where((turn == F.col("new")) | (turn == F.col("old")))
     return summaries.shares(moved.withColumn("sign", F.when(turn == last, 1).otherwise(-1)))
 

@@ -124,3 +124,36 @@ def test_streamed_orders_are_sorted_after_their_shuffle(spark, tmp_path, capsys)
     merged = change_plan.read_orders(spark, store)
     assert_versions_are_sorted_after_their_shuffle(plan_text(merged, capsys))
     assert [r["quantity"] for r in merged.collect()] == [20]
+
+
+def test_a_sieve_keeps_all_wanted_keys(spark):
+    keys = [0, 1, 63, 64, 4095, 4096, 123_456_789, 2**40 + 5, -3]
+    rows = spark.createDataFrame([(k, turn) for k in [*keys, 2, 4097, 5_000_000, None] for turn in (1, 2)], "order_id long, turn long")
+    wanted = spark.createDataFrame([(k,) for k in [*keys, keys[0], None]], "order_id long")
+    assert sorted(marked_rows.sieve(rows, wanted, "order_id").collect()) == sorted((k, turn) for k in keys for turn in (1, 2))
+    far = spark.createDataFrame([(1 + marked_rows.SIEVE_MARKS, 1)], "order_id long, turn long")
+    assert marked_rows.sieve(far, wanted, "order_id").count() == 1
+    assert marked_rows.sieve(rows, wanted.where("false"), "order_id").count() == 0
+
+
+def shuffled_unsieved(plan: str, column: str) -> list[str]:
+    """The shuffles of ``column`` that no sieve comes before; fails if it is never shuffled."""
+    tree = plan.split("\n\n")[0]
+    found = [k for k, columns in re.findall(r"^\((\d+)\) Exchange\s*\nInput \[\d+\]: \[(.*)\]$", plan, re.M) if re.search(rf"\b{column}#", columns) and "order_id#" in columns]
+    assert found, plan
+    return [k for k in found if "BroadcastHashJoin" not in re.split(rf"\bExchange \({k}\)", tree)[1].split("Exchange")[0]]
+
+
+def plan_of_change(spark, store, capsys) -> str:
+    """How the summaries' change is computed when tables are too large to be sent to every task."""
+    generation = change_plan._generation(spark, store)
+    base, batch = (b["name"] for b in change_plan._batches(spark, generation))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return plan_text(change_plan._change_in_shares(spark, generation, [base], batch), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_summaries_shuffle_the_parts_of_changed_orders_only(spark, store, capsys):
+    assert shuffled_unsieved(plan_of_change(spark, store, capsys), "category") == []
