@@ -168,7 +168,7 @@ def _change_in_shares(spark: SparkSession, generation: str, earlier: list[str],
     slots = [r["slot"] for r in changed.select("slot").distinct().collect()]
     names = [*earlier, name]
     touched, turn, last = F.col("slot").isin(slots), F.col("turn"), len(names)
-    versions = _stored(spark, generation, "orders", names).where(touched)
+    versions = marked_rows.sieve(_stored(spark, generation, "orders", names).where(touched), changed, "order_id")
     before = F.when(turn < last, _recency())
     turns = changes.per_order(versions, {"old": F.max_by("turn", before), "new": F.max_by("turn", _recency())})
     parts = marked_rows.sieve(_stored(spark, generation, "parts", names).where(touched), changed, "order_id")

@@ -157,3 +157,7 @@ def plan_of_change(spark, store, capsys) -> str:
 
 def test_summaries_shuffle_the_parts_of_changed_orders_only(spark, store, capsys):
     assert shuffled_unsieved(plan_of_change(spark, store, capsys), "category") == []
+
+
+def test_summaries_shuffle_the_versions_of_changed_orders_only(spark, store, capsys):
+    assert shuffled_unsieved(plan_of_change(spark, store, capsys), "applied_seq") == []
